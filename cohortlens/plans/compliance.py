@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_PROTOCOL, StudyClock, StudyProtocol
-from cohortlens.operators import arms, gamified, traditional
+from cohortlens.operators import arms, gamified, preview, traditional
 from cohortlens.plans.context import REPORT_CLOCK, prepare
 from cohortlens.sources.gameplay import normalize_gameplay
 from cohortlens.sources.portal import ingest_portal_sessions
@@ -94,3 +94,9 @@ def behind_all_arms(spark: SparkSession, data_dir: str, clock: StudyClock = REPO
 def exclude_test_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return arms.exclude_test_accounts(read_table(spark, data_dir, "gameplay_log"), read_table(spark, data_dir, "portal_sessions"))
+
+
+def preview_table(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """The first ``n`` gameplay sheet rows and the sheet's dimensions."""
+    prepare(spark)
+    return preview.preview_table(read_table(spark, data_dir, "gameplay_log"), "sheet_row", n)

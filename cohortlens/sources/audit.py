@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import StudyClock
-from cohortlens.functions.times import log_minute_time
+from cohortlens.functions.times import log_minute_time, utc_date
 from cohortlens.sources.tables import require_columns
 
 AUDIT_TEXT_FIELDS = ("timestamp", "username", "action", "details", "record")
@@ -40,3 +40,57 @@ def scan_audit_log(raw: DataFrame, clock: StudyClock, lookback_days: int = 200)
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in AUDIT_TEXT_FIELDS],
         F.col("log_ts"),
     )
+
+
+LOG_TABLE_COLUMNS = ("log_id", "log_ts", "log_date", "username", "ip", "action", "details", "record")
+
+
+def log_table_rows(raw: DataFrame) -> DataFrame:
+    """Audit-log rows shaped for the log table, one per ``log_id``."""
+    logged = with_log_time(raw)
+    ip = F.col("ip") if "ip" in raw.columns else F.lit(None).cast("string")
+    return logged.select(
+        F.col("log_id").cast("long").alias("log_id"),
+        "log_ts",
+        utc_date(F.col("log_ts")).alias("log_date"),
+        "username",
+        ip.alias("ip"),
+        "action",
+        "details",
+        "record",
+    ).dropDuplicates(["log_id"])
+
+
+def merge_audit_log(spark, raw: DataFrame, table_path: str) -> None:
+    """Upsert landed audit-log rows into the log table at ``table_path``,
+    keyed on ``log_id`` and partitioned by ``log_date``.
+
+    Entries with a given ``log_id`` are identical, so the upsert reduces to
+    inserting the keys the table does not hold yet; merging the same export
+    again inserts nothing. Only the table partitions whose dates occur in
+    the incoming rows are read (dynamic partition pruning through the
+    semi-join on ``log_date``), and new rows are appended as new files, so
+    existing files are never rewritten while they are being read.
+    """
+    incoming = log_table_rows(raw)
+    try:
+        existing = spark.read.parquet(table_path).select("log_date", "log_id")
+    except Exception as err:
+        # A table that does not exist yet starts empty.
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        existing = None
+    if existing is not None:
+        touched = existing.join(incoming.select("log_date").distinct(), existing["log_date"].eqNullSafe(F.col("log_date")), "left_semi")
+        incoming = incoming.join(
+            touched.alias("t"),
+            incoming["log_date"].eqNullSafe(F.col("t.log_date")) & (incoming["log_id"] == F.col("t.log_id")),
+            "left_anti",
+        )
+    # One task per date writes one file per date partition for this merge.
+    rows = incoming.select(*LOG_TABLE_COLUMNS).repartition("log_date")
+    rows.write.mode("append").partitionBy("log_date").parquet(table_path)
+
+
+def read_log_table(spark, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(*LOG_TABLE_COLUMNS)

@@ -26,9 +26,12 @@ def _named_cell(header: Column, row: Column, name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(row, idx))
 
 
-def grid_rows(grids: DataFrame, columns: Sequence[str] = RESPONSE_COLUMNS, values: str = "values") -> DataFrame:
+def grid_rows(
+    grids: DataFrame, columns: Sequence[str] = RESPONSE_COLUMNS, values: str = "values", raw_cell: int | None = None
+) -> DataFrame:
     """Data rows of every grid: ``fetch_id, row_number`` (1 after the header)
-    and one column per name in ``columns`` matched against the header.
+    and one column per name in ``columns`` matched against the header; with
+    ``raw_cell``, also ``_raw_cell``, the cell at that 1-based position.
 
     Short rows give null for missing cells; cells past the header are
     dropped; null or header-only grids give no rows.
@@ -43,6 +46,11 @@ def grid_rows(grids: DataFrame, columns: Sequence[str] = RESPONSE_COLUMNS, value
         "fetch_id",
         F.col("_pos").cast("int").alias("row_number"),
         *[_named_cell(F.col("_header"), F.col("_row"), c).alias(c) for c in columns],
+        *(
+            [F.when(F.size("_header") >= raw_cell, F.try_element_at(F.col("_row"), F.lit(raw_cell))).alias("_raw_cell")]
+            if raw_cell
+            else []
+        ),
     )
 
 
