@@ -81,11 +81,12 @@ def merge_audit_log(spark, raw: DataFrame, table_path: str) -> None:
             raise
         existing = None
     if existing is not None:
-        touched = existing.join(incoming.select("log_date").distinct(), existing["log_date"].eqNullSafe(F.col("log_date")), "left_semi")
+        dates = incoming.select(F.col("log_date").alias("d")).distinct()
+        touched = existing.join(dates, existing["log_date"].eqNullSafe(dates["d"]), "left_semi").select(
+            F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id")
+        )
         incoming = incoming.join(
-            touched.alias("t"),
-            incoming["log_date"].eqNullSafe(F.col("t.log_date")) & (incoming["log_id"] == F.col("t.log_id")),
-            "left_anti",
+            touched, incoming["log_date"].eqNullSafe(touched["t_date"]) & (incoming["log_id"] == touched["t_id"]), "left_anti"
         )
     # One task per date writes one file per date partition for this merge.
     rows = incoming.select(*LOG_TABLE_COLUMNS).repartition("log_date")
