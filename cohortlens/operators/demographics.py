@@ -33,15 +33,18 @@ def race_label(df: DataFrame) -> Column:
 def demographic_profile(records: DataFrame, clock: StudyClock, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
     """One row per screening row: ``export_pos, record_id, race, ethnicity, sex, age``."""
     screening = records.filter(F.col("redcap_event_name") == protocol.screening_event)
+    # Rows sharing an export position are copies, so the first row's values are
+    # well defined; min_by keeps this a hash aggregation with a partial step.
     first_screen = screening.groupBy("record_id").agg(
-        F.min(F.struct(F.col("export_pos"), _text(records, "gender_identity").alias("g"), _text(records, "interview_age").alias("b"))).alias(
-            "f"
-        )
+        F.struct(
+            F.min_by(_text(records, "gender_identity"), "export_pos").alias("g"),
+            F.min_by(_text(records, "interview_age"), "export_pos").alias("b"),
+        ).alias("f")
     )
     first_enrol = (
         records.filter(F.col("redcap_event_name") == protocol.enrollment_event)
         .groupBy("record_id")
-        .agg(F.min(F.struct(F.col("export_pos"), _text(records, "demo_ethnicity").alias("e"))).alias("w"))
+        .agg(F.struct(F.min_by(_text(records, "demo_ethnicity"), "export_pos").alias("e")).alias("w"))
     )
     birth = iso_date_prefix(F.col("f.b"))
     age = F.floor(F.datediff(F.lit(clock.today), birth) / F.lit(365.25)).cast("long")

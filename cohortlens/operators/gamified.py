@@ -51,17 +51,14 @@ def short_sessions(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOC
 def first_anchor_row(gameplay: DataFrame) -> DataFrame:
     """Each participant's first week-1, session-1 game by sheet row (any turns):
     ``id, sheet_row, start_trial, end_trial`` (start + 7 days)."""
+    # min / min_by keep primitive buffers, so this is a hash aggregation with a
+    # map-side partial step; rows sharing a sheet row are copies of one another.
     first = (
         gameplay.filter((F.col("week") == 1.0) & (F.col("session") == 1.0))
         .groupBy("id")
-        .agg(F.min(F.struct("sheet_row", "ts")).alias("a"))
-    )
-    return first.select(
-        "id",
-        F.col("a.sheet_row").alias("sheet_row"),
-        F.col("a.ts").alias("start_trial"),
-        add_days(F.col("a.ts"), 7).alias("end_trial"),
+        .agg(F.min("sheet_row").alias("sheet_row"), F.min_by("ts", "sheet_row").alias("start_trial"))
     )
+    return first.select("id", "sheet_row", "start_trial", add_days(F.col("start_trial"), 7).alias("end_trial"))
 
 
 def week_grid(anchors: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
