@@ -10,24 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE_START = r"^(\d{4})-(\d{2})-(\d{2})"
-
-
-def _utc(year: Column, month: Column, day: Column, hour=None, minute=None, second=None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp(
-        year.cast("int"),
-        month.cast("int"),
-        day.cast("int"),
-        (hour if hour is not None else zero).cast("int"),
-        (minute if minute is not None else zero).cast("int"),
-        (second if second is not None else zero).cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-
+def _parse_utc(text: Column, pattern: str) -> Column:
+    """Parse ``text`` with ``pattern`` as a UTC wall time; null when it does not fit.
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
+    A literal ``Z`` zone is appended so the result does not depend on the
+    session time zone; Spark rejects impossible dates and times.
+    """
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
 
 
 def iso_date_prefix(c: Column) -> Column:
@@ -41,41 +30,25 @@ def ymd_time_prefix(c: Column) -> Column:
     """First of ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd HH:mm``, ``yyyy-MM-dd``
     that matches the start of ``c`` (trailing text ignored), as a UTC instant;
     a bare date is midnight."""
-    p_s = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})"
-    p_m = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})"
-    with_s = F.when(
-        c.rlike(p_s),
-        _utc(_group(c, p_s, 1), _group(c, p_s, 2), _group(c, p_s, 3), _group(c, p_s, 4), _group(c, p_s, 5), _group(c, p_s, 6)),
-    )
-    with_m = F.when(
-        c.rlike(p_m),
-        _utc(_group(c, p_m, 1), _group(c, p_m, 2), _group(c, p_m, 3), _group(c, p_m, 4), _group(c, p_m, 5)),
+    return F.coalesce(
+        _parse_utc(F.substring(c, 1, 19), "yyyy-MM-dd HH:mm:ss"),
+        _parse_utc(F.substring(c, 1, 16), "yyyy-MM-dd HH:mm"),
+        _parse_utc(F.substring(c, 1, 10), "yyyy-MM-dd"),
     )
-    bare = F.when(
-        c.rlike(_ISO_DATE_START),
-        _utc(_group(c, _ISO_DATE_START, 1), _group(c, _ISO_DATE_START, 2), _group(c, _ISO_DATE_START, 3)),
-    )
-    return F.coalesce(with_s, with_m, bare)
+
+
+_MDY = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}"
 
 
 def mdy_time(c: Column) -> Column:
     """``M/d/yyyy H:m:s`` with one- or two-digit fields and a four-digit year,
     trailing text ignored, as a UTC instant; ISO and other layouts give null."""
-    p = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})"
-    return F.when(
-        c.rlike(p),
-        _utc(_group(c, p, 3), _group(c, p, 1), _group(c, p, 2), _group(c, p, 4), _group(c, p, 5), _group(c, p, 6)),
-    )
+    return _parse_utc(F.regexp_extract(c, _MDY, 0), "M/d/yyyy H:m:s")
 
 
 def log_minute_time(c: Column) -> Column:
     """First 16 characters read as ``yyyy-MM-dd HH:mm`` in UTC (seconds ignored)."""
-    p = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
-    head = F.substring(c, 1, 16)
-    return F.when(
-        head.rlike(p),
-        _utc(_group(head, p, 1), _group(head, p, 2), _group(head, p, 3), _group(head, p, 4), _group(head, p, 5)),
-    )
+    return _parse_utc(F.substring(c, 1, 16), "yyyy-MM-dd HH:mm")
 
 
 def iso_instant(c: Column) -> Column:
@@ -87,12 +60,7 @@ def iso_instant(c: Column) -> Column:
 def wall_time(c: Column) -> Column:
     """First 19 characters of an ISO date-time as wall-clock time, offset
     ignored, returned as a TIMESTAMP that reads the same in UTC."""
-    p = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})"
-    head = F.substring(c, 1, 19)
-    return F.when(
-        head.rlike(p),
-        _utc(_group(head, p, 1), _group(head, p, 2), _group(head, p, 3), _group(head, p, 4), _group(head, p, 5), _group(head, p, 6)),
-    )
+    return _parse_utc(F.substring(c, 1, 19), "yyyy-MM-dd'T'HH:mm:ss")
 
 
 def utc_midnight(d: Column) -> Column:
