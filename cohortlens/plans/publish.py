@@ -4,7 +4,8 @@ Each report is written as the ``as_of_date=<date>`` partition of its own
 Parquet table with dynamic partition overwrite, so a rerun for the same date
 replaces only that date. Reports are isolated: a failing one is recorded in
 the status table and the others still publish. Row counts come from an
-``Observation`` on the written data, not from a second pass.
+``Observation`` on the written data, not from a second pass. Intermediates
+that several reports share are computed once (:class:`SharedInputs`).
 """
 
 from __future__ import annotations
@@ -18,31 +19,91 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.config import StudyClock
+from cohortlens.operators import demographics, enrollment, gamified, screening
+from cohortlens.operators import targets as tg
 from cohortlens.plans import compliance, documents, followups, records, targets
 from cohortlens.plans.context import REPORT_CLOCK, prepare, work_root
+from cohortlens.sources.records import detect_id_column
+from cohortlens.sources.tables import read_table
 
 ReportFn = Callable[[SparkSession, str, StudyClock], DataFrame]
 
-REPORTS: dict[str, ReportFn] = {
-    "eligible_participants": records.eligible_participants,
-    "weekly_screening_stats": records.weekly_screening_stats,
-    "enrollment_stats": records.enrollment_stats,
-    "monthly_enrollment": lambda spark, data_dir, clock: records.monthly_enrollment(spark, data_dir),
-    "enrollment_progress": targets.enrollment_progress,
-    "monthly_vs_target": targets.monthly_vs_target,
-    "screening_vs_target": targets.screening_vs_target,
-    "weekly_compliance": compliance.weekly_compliance,
-    "participant_summary": compliance.participant_summary,
-    "gamified_status": compliance.gamified_status,
-    "session_compliance": compliance.session_compliance,
-    "upcoming_followups": followups.upcoming_followups,
-    "demographic_profile": records.demographic_profile,
-    "demographic_summary": records.demographic_summary,
-    "survey_completions": lambda spark, data_dir, clock: records.survey_completions(spark, data_dir),
-    "recent_responses": documents.recent_responses,
-    "appointment_schedule": documents.appointment_schedule,
+
+class SharedInputs:
+    """Intermediates several reports derive from, computed once per rebuild.
+
+    Each is a small aggregate (per participant-week, per record, per screening
+    row) and is checkpointed to the cluster's checkpoint folder the first time
+    a report asks for it, so dependent reports neither rescan nor reshuffle the
+    fact tables and a lost executor does not force recomputation from the
+    sources. A failure while computing one surfaces in every dependent report.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, clock: StudyClock):
+        self.spark, self.data_dir, self.clock = spark, data_dir, clock
+        self._cache: dict[str, DataFrame] = {}
+
+    def _once(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if key not in self._cache:
+            work_root(self.spark)
+            self._cache[key] = build().checkpoint(eager=True)
+        return self._cache[key]
+
+    def records(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "record_export")
+
+    def plan(self) -> DataFrame:
+        return targets.plan(self.spark, self.data_dir)
+
+    def enrolled(self) -> DataFrame:
+        return self._once("enrolled", lambda: enrollment.enrolled_records(self.records(), detect_id_column(self.records().columns)))
+
+    def enrollment_stats(self) -> DataFrame:
+        id_field = detect_id_column(self.records().columns)
+        return enrollment.enrollment_stats(self.enrolled(), self.clock, id_field)
+
+    def monthly(self) -> DataFrame:
+        return enrollment.monthly_enrollment(self.enrolled())
+
+    def screening_stats(self) -> DataFrame:
+        return self._once("screening_stats", lambda: screening.weekly_screening_stats(self.records(), self.clock))
+
+    def weeks(self) -> DataFrame:
+        return self._once("weeks", lambda: compliance.weekly_compliance(self.spark, self.data_dir, self.clock))
+
+    def summary(self) -> DataFrame:
+        return self._once("summary", lambda: gamified.participant_summary(self.weeks()))
+
+    def profile(self) -> DataFrame:
+        return self._once("profile", lambda: demographics.demographic_profile(self.records(), self.clock))
+
+
+REPORTS: dict[str, Callable[[SharedInputs], DataFrame]] = {
+    "eligible_participants": lambda s: screening.eligible_participants(s.records(), s.clock),
+    "weekly_screening_stats": lambda s: s.screening_stats(),
+    "enrollment_stats": lambda s: s.enrollment_stats(),
+    "monthly_enrollment": lambda s: s.monthly(),
+    "enrollment_progress": lambda s: tg.enrollment_progress(s.spark, s.enrollment_stats(), s.plan(), s.clock),
+    "monthly_vs_target": lambda s: tg.monthly_vs_target(s.plan(), s.monthly(), s.clock),
+    "screening_vs_target": lambda s: tg.screening_vs_target(s.screening_stats(), s.plan(), s.clock),
+    "weekly_compliance": lambda s: s.weeks(),
+    "participant_summary": lambda s: s.summary(),
+    "gamified_status": lambda s: gamified.gamified_status(s.summary()),
+    "session_compliance": lambda s: compliance.session_compliance(s.spark, s.data_dir, s.clock),
+    "upcoming_followups": lambda s: followups.upcoming_followups(s.spark, s.data_dir, s.clock),
+    "demographic_profile": lambda s: s.profile(),
+    "demographic_summary": lambda s: demographics.demographic_summary(s.profile()),
+    "survey_completions": lambda s: records.survey_completions(s.spark, s.data_dir),
+    "recent_responses": lambda s: documents.recent_responses(s.spark, s.data_dir, s.clock),
+    "appointment_schedule": lambda s: documents.appointment_schedule(s.spark, s.data_dir, s.clock),
 }
 
+
+def standalone(fn: ReportFn) -> Callable[[SharedInputs], DataFrame]:
+    """Adapt a ``(spark, data_dir, clock)`` report to the rebuild's report table."""
+    return lambda s: fn(s.spark, s.data_dir, s.clock)
+
+
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("report", T.StringType()),
@@ -75,15 +136,16 @@ def publish_reports(
     data_dir: str,
     out_root: str,
     clock: StudyClock = REPORT_CLOCK,
-    reports: dict[str, ReportFn] | None = None,
+    reports: dict[str, Callable[[SharedInputs], DataFrame]] | None = None,
 ) -> DataFrame:
     """Compute and write every report for ``clock``'s date under ``out_root``
     and write the status table; returns that date's status rows."""
     prepare(spark)
+    shared = SharedInputs(spark, data_dir, clock)
     statuses = []
     for name, fn in (reports or REPORTS).items():
         try:
-            n = publish_report(fn(spark, data_dir, clock), f"{out_root}/{name}", clock)
+            n = publish_report(fn(shared), f"{out_root}/{name}", clock)
             statuses.append((name, "ok", n, None))
         except Exception as err:
             statuses.append((name, "failed", None, "".join(traceback.format_exception_only(err)).strip()[:2000]))

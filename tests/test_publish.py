@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import StudyClock
 from cohortlens.plans import compliance, records
-from cohortlens.plans.publish import publish_reports, run_stamp
+from cohortlens.plans.publish import REPORTS, publish_reports, run_stamp, standalone
 
 
 def _boom(spark, data_dir, clock):
@@ -20,7 +20,11 @@ def test_publish_isolates_failures_and_replaces_only_its_date(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="publish-"), "reports")
     day1 = StudyClock.parse("2026-06-29 12:00:00")
     day2 = StudyClock.parse("2026-06-30 12:00:00")
-    reports = {"session_compliance": compliance.session_compliance, "demographic_summary": records.demographic_summary, "broken": _boom}
+    reports = {
+        "session_compliance": standalone(compliance.session_compliance),
+        "demographic_summary": REPORTS["demographic_summary"],
+        "broken": standalone(_boom),
+    }
     publish_reports(spark, sf001, out, day1, reports)
     status = publish_reports(spark, sf001, out, day2, reports)
     rows = {r.report: r for r in status.collect()}
@@ -39,3 +43,14 @@ def test_publish_isolates_failures_and_replaces_only_its_date(spark, sf001):
 def test_run_stamp_uses_site_zone_abbreviation():
     assert run_stamp(StudyClock.parse("2026-06-30 12:00:00")) == "2026-06-30 07:00 AM CDT"
     assert run_stamp(StudyClock.parse("2026-01-15 20:30:00")) == "2026-01-15 02:30 PM CST"
+
+
+def test_shared_intermediates_give_the_standalone_results(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="publish-"), "reports")
+    clock = StudyClock.parse("2026-06-30 12:00:00")
+    status = {r.report: r for r in publish_reports(spark, sf001, out, clock).collect()}
+    assert all(r.status == "ok" for r in status.values()), {k: r.error for k, r in status.items() if r.status != "ok"}
+    for name, fn in [("gamified_status", compliance.gamified_status), ("demographic_summary", records.demographic_summary), ("enrollment_stats", records.enrollment_stats)]:
+        published = spark.read.parquet(os.path.join(out, name)).drop("as_of_date")
+        direct = fn(spark, sf001, clock).select(*published.columns)
+        assert published.exceptAll(direct).count() == 0 and direct.exceptAll(published).count() == 0
