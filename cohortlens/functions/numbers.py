@@ -40,6 +40,33 @@ def percent_text(x: Column) -> Column:
     return F.concat(F.regexp_replace(txt, r"\.0$", ""), F.lit("%"))
 
 
+def _scaled_exactly(x: Column, scale: float) -> tuple[Column, Column]:
+    """``x * scale`` as a double ``p`` plus the rounding error ``err`` of that
+    product (Dekker's error-free product with a Veltkamp split), so that
+    ``p + err`` is the exact product."""
+    p = x * F.lit(scale)
+    c = x * F.lit(134217729.0)
+    hi = c - (c - x)
+    lo = x - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    return p, err
+
+
+def fixed_decimals(x: Column, digits: int = 1) -> Column:
+    """``x`` printed with ``digits`` decimals as C's ``printf`` prints it: the
+    double's exact binary value is rounded, exact ties go to even."""
+    scale = float(10**digits)
+    p, err = _scaled_exactly(x, scale)
+    below = F.floor(p)
+    on_tie = p == below + F.lit(0.5)
+    q = (
+        F.when(on_tie & (err > 0), below + F.lit(1.0))
+        .when(on_tie & (err < 0), below)
+        .otherwise(F.rint(p))
+    )
+    return F.format_string(f"%.{digits}f", q / F.lit(scale) + F.lit(0.0))
+
+
 def fixed1(x: Column) -> Column:
     """A number printed with one decimal, as C's ``%.1f`` prints it."""
-    return F.format_string("%.1f", round_half_even(x, 1))
+    return fixed_decimals(x, 1)

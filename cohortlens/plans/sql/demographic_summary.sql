@@ -20,6 +20,6 @@ profile AS (
 st AS (SELECT count(*) AS n, count(age) AS k, avg(age) AS m, stddev_samp(age) AS sd, min(age) AS lo, max(age) AS hi FROM profile)
 SELECT 'Total Participants' AS Metric, CAST(n AS VARCHAR) AS Value FROM st
 UNION ALL
-SELECT 'Age (years)', CASE WHEN k > 0 THEN printf('%.1f', round_even(m * 10, 0) / 10) || ' (SD=' ||
-    CASE WHEN k >= 2 THEN printf('%.1f', round_even(sd * 10, 0) / 10) ELSE 'NA' END || '), Range: ' || CAST(lo AS VARCHAR) || '-' || CAST(hi AS VARCHAR)
+SELECT 'Age (years)', CASE WHEN k > 0 THEN printf('%.1f', m) || ' (SD=' ||
+    CASE WHEN k >= 2 THEN printf('%.1f', sd) ELSE 'NA' END || '), Range: ' || CAST(lo AS VARCHAR) || '-' || CAST(hi AS VARCHAR)
     ELSE 'No data' END FROM st WHERE n > 0

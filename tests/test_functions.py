@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import lenient_decimal, percent_text, round_half_even
+from cohortlens.functions.numbers import fixed1, lenient_decimal, percent_text, round_half_even
 from cohortlens.functions.text import first_word
 from cohortlens.functions.times import iso_date_prefix, log_minute_time, mdy_time, ymd_time_prefix
 
@@ -71,3 +71,9 @@ def test_first_word(spark):
     # Made-up names for the test.
     got = _eval(spark, ["Ana Maria", " Lead", None, "", "Solo", "Tab\tName", "ÉLODIE  X"], first_word)
     assert got == ["Ana", "", "Unknown", "Unknown", "Solo", "Tab", "ÉLODIE"]
+
+
+def test_fixed1_prints_like_printf(spark):
+    values = [0.15, 0.25, 46.15, 0.35, 2.675, 46.25, -0.15, 17.991480046, 1e-9, 99.95, 35.05]
+    got = _eval(spark, values, fixed1, "double")
+    assert got == ["%.1f" % v for v in values]
