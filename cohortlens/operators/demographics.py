@@ -111,23 +111,45 @@ def demographic_summary(profile: DataFrame) -> DataFrame:
     return s.select(F.inline(rows)).filter("keep").select("Metric", "Value")
 
 
+# The labels each dimension can take: the protocol's recode maps (``Unknown`` is never counted).
+DIMENSION_LABELS = {
+    "sex": [label for _, label in SEX_LABELS],
+    "race": [label for _, label in RACE_LABELS if label != "Unknown"],
+    "ethnicity": [label for _, label in ETHNICITY_LABELS],
+}
+
+
+def _frequency_row(dimension: str, label: str, count: Column, n: Column, keep: Column) -> Column:
+    pct = percent_text(F.try_divide(count * F.lit(100.0), n.cast("double")))
+    return F.struct(
+        F.lit(dimension).alias("dimension"),
+        F.lit(label).alias("Category"),
+        count.cast("long").alias("Count"),
+        F.when(F.lit(label) == "No data", F.lit("")).otherwise(pct).alias("Percentage"),
+        keep.alias("keep"),
+    )
+
+
 def category_frequencies(spark: SparkSession, profile: DataFrame, dimensions=("sex", "race", "ethnicity")) -> DataFrame:
     """``dimension, Category, Count, Percentage`` for each dimension, leaving
     out ``Unknown`` and null but dividing by all rows; a dimension with
-    nothing left gives one ``('No data', 0, '')`` row."""
-    long = profile.select(
-        F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("Category")) for d in dimensions]))
-    )
-    counts = long.filter(F.col("Category").isNotNull() & (F.col("Category") != "Unknown")).groupBy("dimension", "Category").count()
-    total = profile.agg(F.count(F.lit(1)).alias("n"))
-    dims = spark.createDataFrame([(d,) for d in dimensions], "dimension string")
-    filled = dims.join(counts, "dimension", "left").crossJoin(total)
-    return filled.select(
-        "dimension",
-        F.coalesce(F.col("Category"), F.lit("No data")).alias("Category"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("Count"),
-        F.when(F.col("Category").isNull(), F.lit("")).otherwise(percent_text(F.try_divide(F.col("count") * F.lit(100.0), F.col("n").cast("double")))).alias("Percentage"),
-    )
+    nothing left gives one ``('No data', 0, '')`` row.
+
+    All counts come from one global aggregation (one ``count_if`` per label),
+    so the profile is read once and only partial counts are exchanged.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for d in dimensions:
+        aggs += [F.count_if(F.col(d) == F.lit(label)).alias(f"{d}|{label}") for label in DIMENSION_LABELS[d]]
+    counts = profile.agg(*aggs)
+    n = F.col("n")
+    rows = []
+    for d in dimensions:
+        cols = [F.col(f"`{d}|{label}`") for label in DIMENSION_LABELS[d]]
+        rows += [_frequency_row(d, label, c, n, c > 0) for label, c in zip(DIMENSION_LABELS[d], cols)]
+        left = F.greatest(*cols) if len(cols) > 1 else cols[0]
+        rows.append(_frequency_row(d, "No data", F.lit(0), n, left == 0))
+    return counts.select(F.inline(F.array(*rows))).filter("keep").drop("keep")
 
 
 def age_band(age: Column) -> Column:
@@ -140,17 +162,25 @@ def age_band(age: Column) -> Column:
 
 def age_histogram(spark: SparkSession, profile: DataFrame) -> DataFrame:
     """Participants per age band, empty bands included, percent of all rows;
-    one ``('No data', 0, '')`` row when no age falls in a band."""
-    bands = spark.createDataFrame([(label, i) for i, (label, _, _) in enumerate(AGE_BANDS)], "Category string, ord int")
-    counts = profile.select(age_band(F.col("age")).alias("Category")).filter(F.col("Category").isNotNull()).groupBy("Category").count()
-    total = profile.agg(F.count(F.lit(1)).alias("n"))
-    banded = counts.agg(F.sum("count").alias("banded"))
-    table = bands.join(counts, "Category", "left").crossJoin(total).crossJoin(banded)
-    c = F.coalesce(F.col("count"), F.lit(0)).cast("long")
-    rows = table.filter(F.coalesce(F.col("banded"), F.lit(0)) > 0).select(
-        "Category", c.alias("Count"), percent_text(F.try_divide(c * F.lit(100.0), F.col("n").cast("double"))).alias("Percentage")
+    one ``('No data', 0, '')`` row when no age falls in a band. One global
+    aggregation counts every band."""
+    band = age_band(F.col("age"))
+    counts = profile.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(band).alias("banded"),
+        *[F.count_if(band == F.lit(label)).alias(f"b{i}") for i, (label, _, _) in enumerate(AGE_BANDS)],
     )
-    none = total.crossJoin(banded).filter(F.coalesce(F.col("banded"), F.lit(0)) == 0).select(
-        F.lit("No data").alias("Category"), F.lit(0).cast("long").alias("Count"), F.lit("").alias("Percentage")
+    n, banded = F.col("n"), F.col("banded")
+    rows = [
+        F.struct(
+            F.lit(label).alias("Category"),
+            F.col(f"b{i}").cast("long").alias("Count"),
+            percent_text(F.try_divide(F.col(f"b{i}") * F.lit(100.0), n.cast("double"))).alias("Percentage"),
+            (banded > 0).alias("keep"),
+        )
+        for i, (label, _, _) in enumerate(AGE_BANDS)
+    ]
+    rows.append(
+        F.struct(F.lit("No data").alias("Category"), F.lit(0).cast("long").alias("Count"), F.lit("").alias("Percentage"), (banded == 0).alias("keep"))
     )
-    return rows.unionByName(none)
+    return counts.select(F.inline(F.array(*rows))).filter("keep").drop("keep")

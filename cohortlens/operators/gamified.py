@@ -193,15 +193,26 @@ def gamified_status(summary: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOC
 
 
 def compliance_counters(report: ComplianceReport, summary: DataFrame) -> DataFrame:
-    """Headline counts of one compliance run, as one row."""
-    w = report.weeks.agg(F.count(F.lit(1)).alias("active_weeks"), F.count_if(F.col("late")).alias("late_weeks"))
-    s = report.short_sessions.agg(F.count(F.lit(1)).alias("short_sessions"))
-    p = summary.agg(
-        F.count(F.lit(1)).alias("participants"),
-        F.count_if(F.col("sessions_behind") > 0).alias("behind"),
-        F.count_if(F.col("sessions_behind") <= 0).alias("on_schedule"),
+    """Headline counts of one compliance run, as one row.
+
+    The three inputs are stacked with a kind tag and counted in a single
+    aggregation, so the row comes out of one partial/final aggregate.
+    """
+    stacked = (
+        report.weeks.select(F.lit(1).alias("kind"), F.col("late").alias("a"), F.lit(False).alias("b"))
+        .unionByName(report.short_sessions.select(F.lit(2).alias("kind"), F.lit(False).alias("a"), F.lit(False).alias("b")))
+        .unionByName(
+            summary.select(
+                F.lit(3).alias("kind"), (F.col("sessions_behind") > 0).alias("a"), (F.col("sessions_behind") <= 0).alias("b")
+            )
+        )
     )
-    # Each side is a single-row global aggregate, so the joins pair one row with one row.
-    return w.crossJoin(s).crossJoin(p).select(
-        *[F.col(c).cast("long").alias(c) for c in ("active_weeks", "late_weeks", "short_sessions", "participants", "behind", "on_schedule")]
+    kind = F.col("kind")
+    return stacked.agg(
+        F.count_if(kind == 1).cast("long").alias("active_weeks"),
+        F.count_if((kind == 1) & F.col("a")).cast("long").alias("late_weeks"),
+        F.count_if(kind == 2).cast("long").alias("short_sessions"),
+        F.count_if(kind == 3).cast("long").alias("participants"),
+        F.count_if((kind == 3) & F.col("a")).cast("long").alias("behind"),
+        F.count_if((kind == 3) & F.col("b")).cast("long").alias("on_schedule"),
     )

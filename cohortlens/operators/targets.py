@@ -84,15 +84,23 @@ def enrollment_progress(spark: SparkSession, stats: DataFrame, plan: DataFrame,
     """Total enrolled against the cumulative target and this week's enrollments
     against ``ceil(Target / 4)`` of today's as-of plan row."""
     today = day_spine(spark, clock.today, clock.today)
-    goal = asof_targets(today, plan).select(
-        F.col("total").cast("long").alias("goal_total"), F.ceil(F.col("target") / F.lit(4.0)).cast("long").alias("goal_weekly")
+    goals = asof_targets(today, plan).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("total").alias("metric"), F.col("total").cast("long").alias("goal")),
+                F.struct(F.lit("weekly").alias("metric"), F.ceil(F.col("target") / F.lit(4.0)).cast("long").alias("goal")),
+            )
+        )
     )
-    both = stats.select("total_enrolled", "weekly_enrolled").crossJoin(goal)
-    pairs = F.array(
-        F.struct(F.lit("total").alias("metric"), F.col("total_enrolled").alias("actual"), F.col("goal_total").alias("goal")),
-        F.struct(F.lit("weekly").alias("metric"), F.col("weekly_enrolled").alias("actual"), F.col("goal_weekly").alias("goal")),
+    actuals = stats.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("total").alias("metric"), F.col("total_enrolled").alias("actual")),
+                F.struct(F.lit("weekly").alias("metric"), F.col("weekly_enrolled").alias("actual")),
+            )
+        )
     )
-    rows = both.select(F.inline(pairs))
+    rows = actuals.join(goals, "metric")
     pct = _score(F.col("actual"), F.col("goal"))
     return rows.select(
         "metric",
@@ -134,10 +142,24 @@ def screening_vs_target(stats: DataFrame, plan: DataFrame, clock: StudyClock) ->
     """The weekly screening funnel against this month's weekly target, as five
     labelled rows; no fallback month."""
     label = plan_label(clock.today)
-    weekly = plan.filter(F.col("date_text") == F.lit(label)).agg(
-        F.ceil(F.first("target", ignorenulls=True) / F.lit(4.0)).cast("long").alias("weekly")
+    # The funnel (one row) and this month's plan row are stacked and folded into
+    # one row by a single aggregation, so no join is needed.
+    funnel = stats.select(
+        F.col("total_screenings").cast("long").alias("t"),
+        F.col("eligible_count").cast("long").alias("e"),
+        F.col("hispanic_count").cast("long").alias("h"),
+        F.lit(None).cast("long").alias("w"),
+    )
+    weekly = plan.filter(F.col("date_text") == F.lit(label)).select(
+        *[F.lit(None).cast("long").alias(c) for c in ("t", "e", "h")],
+        F.ceil(F.col("target") / F.lit(4.0)).cast("long").alias("w"),
+    )
+    both = funnel.unionByName(weekly).agg(
+        F.max("t").alias("total_screenings"),
+        F.max("e").alias("eligible_count"),
+        F.max("h").alias("hispanic_count"),
+        F.first("w", ignorenulls=True).alias("weekly"),
     )
-    both = stats.crossJoin(weekly)
     def txt(c):
         return c.cast("long").cast("string")
 
