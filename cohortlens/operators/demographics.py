@@ -30,8 +30,16 @@ def race_label(df: DataFrame) -> Column:
     return expr.otherwise(F.lit("Unknown"))
 
 
-def demographic_profile(records: DataFrame, clock: StudyClock, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
-    """One row per screening row: ``export_pos, record_id, race, ethnicity, sex, age``."""
+def demographic_profile(
+    records: DataFrame, clock: StudyClock, protocol: StudyProtocol = DEFAULT_PROTOCOL, enrolled_ids: DataFrame | None = None
+) -> DataFrame:
+    """One row per screening row: ``export_pos, record_id, race, ethnicity, sex, age``.
+
+    With ``enrolled_ids`` (a frame with ``record_id``) only that cohort is
+    profiled, through a semi-join; ``None`` profiles everyone.
+    """
+    if enrolled_ids is not None:
+        records = records.join(enrolled_ids.select("record_id").distinct(), "record_id", "left_semi")
     screening = records.filter(F.col("redcap_event_name") == protocol.screening_event)
     # Rows sharing an export position are copies, so the first row's values are
     # well defined; min_by keeps this a hash aggregation with a partial step.

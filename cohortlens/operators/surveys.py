@@ -55,3 +55,11 @@ def unpivot_surveys(records: DataFrame, instruments: list[str]) -> DataFrame:
 def survey_completions(long: DataFrame) -> DataFrame:
     """Rows where a survey was started or has any completion code (``'0'`` counts)."""
     return long.filter((F.col("survey_timestamp") != "") | (F.col("survey_complete") != ""))
+
+
+def intersect_instruments(instruments: list[str], requested: list[str] | None) -> list[str]:
+    """Instruments both defined and requested, in definition order; ``None`` requests all."""
+    if requested is None:
+        return list(instruments)
+    wanted = set(requested)
+    return [i for i in instruments if i in wanted]

@@ -66,8 +66,3 @@ def session_compliance(typed: DataFrame, clock: StudyClock, protocol: StudyProto
         .otherwise(F.lit("On Track"))
         .alias("status"),
     )
-
-
-def sort_most_behind(df: DataFrame, behind_col: str = "sessions_behind") -> DataFrame:
-    """Most behind first, ties by ID."""
-    return df.orderBy(F.desc(behind_col), F.asc("id"))

@@ -142,10 +142,16 @@ def discover_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveys.discover_instruments(_dictionary(spark, data_dir))
 
 
-def unpivot_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_surveys(spark: SparkSession, data_dir: str, instruments=None, record_ids=None) -> DataFrame:
+    """Wide survey columns to one row per export row and instrument; optionally
+    only some instruments (``instruments``) and records (``record_ids``)."""
     records = _records(spark, data_dir)
-    return surveys.unpivot_surveys(records, surveys.instrument_names(_dictionary(spark, data_dir)))
+    if record_ids is not None:
+        records = records.filter(records.record_id.isin(list(record_ids)))
+    names = surveys.intersect_instruments(surveys.instrument_names(_dictionary(spark, data_dir)), instruments)
+    return surveys.unpivot_surveys(records, names)
 
 
-def survey_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return surveys.survey_completions(unpivot_surveys(spark, data_dir))
+def survey_completions(spark: SparkSession, data_dir: str, instruments=None, record_ids=None) -> DataFrame:
+    """Rows where a survey was started or has a completion code."""
+    return surveys.survey_completions(unpivot_surveys(spark, data_dir, instruments, record_ids))

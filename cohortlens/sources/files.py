@@ -1,0 +1,70 @@
+"""Landed export files in their payload formats: JSON record arrays, headed
+CSV exports and saved reports.
+
+Every reader takes a path (a file, folder or glob); files are split across
+tasks by Spark. Values stay text, so ``""`` stays ``""``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def read_records_json(spark: SparkSession, path: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Records from JSON documents holding an array of flat objects (or JSON
+    Lines). With ``fields`` the schema is declared (all text, absent keys
+    null); otherwise every key found becomes a text column."""
+    reader = spark.read.option("multiLine", "true").option("primitivesAsString", "true")
+    if fields is not None:
+        reader = reader.schema(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    return reader.json(path)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str, na_text: str = "NA") -> DataFrame:
+    """A headed CSV export with declared types: quoted fields may hold commas,
+    doubled quotes and line breaks; ``na_text`` reads as null while an empty
+    quoted text stays ``''``."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("nullValue", na_text)
+        .csv(path)
+    )
+
+
+def write_csv(df: DataFrame, path: str, na_text: str = "NA") -> None:
+    """Save a table as a folder of headed CSV files (overwrites ``path``):
+    fields with commas, quotes or line breaks are quoted with quotes doubled;
+    null is written as ``na_text``."""
+    df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"').option(
+        "nullValue", na_text
+    ).option("emptyValue", '""').csv(path)
+
+
+def scan_report(
+    spark: SparkSession,
+    root: str,
+    report_id: str,
+    date_col: str | None = None,
+    date_begin: dt.date | None = None,
+    date_end: dt.date | None = None,
+) -> DataFrame:
+    """A saved report landed as ``<root>/report_id=<id>/``, optionally limited
+    to an inclusive range of its date column (``yyyy-MM-dd`` text or a date).
+    The report id selects one partition folder, so other reports are not read."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/report_id={report_id}")
+    if date_col is not None and (date_begin is not None or date_end is not None):
+        d = F.to_date(F.col(date_col))
+        if date_begin is not None:
+            df = df.filter(d >= F.lit(date_begin))
+        if date_end is not None:
+            df = df.filter(d <= F.lit(date_end))
+    return df

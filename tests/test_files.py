@@ -1,0 +1,49 @@
+"""Payload readers and writers: JSON records, CSV exports, saved reports."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+import tempfile
+
+from cohortlens.operators import ordering, surveys
+from cohortlens.sources import files
+
+
+def test_json_records_keep_blank_text(spark):
+    # Made-up record payloads: a JSON array with blank values and a missing key.
+    folder = tempfile.mkdtemp(prefix="json-")
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        json.dump([{"record_id": "P1", "phq8score": "", "guid": "G1"}, {"record_id": "P2", "phq8score": "17"}], fh)
+    df = files.read_records_json(spark, folder, ["record_id", "phq8score", "guid"])
+    assert sorted(tuple(r) for r in df.collect()) == [("P1", "", "G1"), ("P2", "17", None)]
+    inferred = files.read_records_json(spark, folder)
+    assert set(inferred.columns) == {"record_id", "phq8score", "guid"}
+
+
+def test_csv_export_round_trip(spark):
+    rows = [("P1", "a,b", 1), ("NA", 'q "x"', None), ("P3", "", 3)]
+    df = spark.createDataFrame(rows, "id string, note string, n int")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
+    files.write_csv(df, path)
+    back = files.read_csv_export(spark, path, "id string, note string, n int")
+    assert sorted((tuple(r) for r in back.collect()), key=str) == sorted([(None, 'q "x"', None), ("P1", "a,b", 1), ("P3", "", 3)], key=str)
+
+
+def test_scan_report_reads_one_report_and_a_date_range(spark):
+    root = tempfile.mkdtemp(prefix="reports-")
+    df = spark.createDataFrame(
+        [("1", "2026-06-01", "x"), ("1", "2026-06-15", "y"), ("1", "2026-07-01", "z"), ("2", "2026-06-10", "w")],
+        "report_id string, interview_date string, v string",
+    )
+    df.write.partitionBy("report_id").parquet(root, mode="overwrite")
+    got = files.scan_report(spark, root, "1", "interview_date", dt.date(2026, 6, 1), dt.date(2026, 6, 30))
+    assert sorted(r.v for r in got.collect()) == ["x", "y"]
+
+
+def test_orderings_and_instrument_intersection(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "id string, sessions_behind int")
+    assert [r.id for r in ordering.sort_most_behind(df).collect()] == ["c", "a", "b"]
+    assert surveys.intersect_instruments(["a", "b", "c"], ["c", "a", "x"]) == ["a", "c"]
+    assert surveys.intersect_instruments(["a", "b"], None) == ["a", "b"]
