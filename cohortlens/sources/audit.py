@@ -73,25 +73,26 @@ def merge_audit_log(spark, raw: DataFrame, table_path: str) -> None:
     existing files are never rewritten while they are being read.
     """
     incoming = log_table_rows(raw)
-    try:
-        existing = spark.read.parquet(table_path).select("log_date", "log_id")
-    except Exception as err:
-        # A table that does not exist yet starts empty.
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        existing = None
-    if existing is not None:
-        dates = incoming.select(F.col("log_date").alias("d")).distinct()
-        touched = existing.join(dates, existing["log_date"].eqNullSafe(dates["d"]), "left_semi").select(
-            F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id")
-        )
-        incoming = incoming.join(
-            touched, incoming["log_date"].eqNullSafe(touched["t_date"]) & (incoming["log_id"] == touched["t_id"]), "left_anti"
-        )
+    # Appending an empty frame creates the table when it does not exist yet and
+    # changes nothing otherwise; reads then use the declared schema.
+    incoming.limit(0).write.mode("append").partitionBy("log_date").parquet(table_path)
+    existing = read_log_table(spark, table_path).select("log_date", "log_id")
+    dates = incoming.select(F.col("log_date").alias("d")).distinct()
+    touched = existing.join(dates, existing["log_date"].eqNullSafe(dates["d"]), "left_semi").select(
+        F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id")
+    )
+    incoming = incoming.join(
+        touched, incoming["log_date"].eqNullSafe(touched["t_date"]) & (incoming["log_id"] == touched["t_id"]), "left_anti"
+    )
     # One task per date writes one file per date partition for this merge.
     rows = incoming.select(*LOG_TABLE_COLUMNS).repartition("log_date")
     rows.write.mode("append").partitionBy("log_date").parquet(table_path)
 
 
+LOG_TABLE_SCHEMA = (
+    "log_id bigint, log_ts timestamp, username string, ip string, action string, details string, record string, log_date date"
+)
+
+
 def read_log_table(spark, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*LOG_TABLE_COLUMNS)
+    return spark.read.schema(LOG_TABLE_SCHEMA).parquet(table_path).select(*LOG_TABLE_COLUMNS)
