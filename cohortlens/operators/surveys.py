@@ -1,7 +1,7 @@
 """Survey instruments and their completion.
 
 Instruments are discovered from the dictionary's ``<name>_timestamp`` and
-``<name>_complete`` fields. Only instrument *names* reach the driver (a
+``<name>_complete`` fields. Only instrument *names* reach the Spark driver (a
 bounded schema description); the unpivot itself is a per-row ``inline``.
 """
 

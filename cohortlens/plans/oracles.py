@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the report plans.
+"""Check SQL kept beside the report plans.
 
 Each ``*.sql`` file in this folder states, in DuckDB SQL over the landed
 tables (one view per table name), what the report of the same name returns.

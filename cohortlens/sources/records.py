@@ -3,7 +3,7 @@
 The export is a longitudinal wide table: several rows per ``record_id``, one
 per study event, every value text. The dictionary lists the expected fields;
 it is small and fixed per study, so only its field *names* are brought to
-the driver to build projections. Record rows never leave the executors.
+the Spark driver to build projections. Record rows never leave the executors.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL beside its plan must agree with it,
+"""Every report that has check SQL beside its plan must agree with it,
 on the regular tables and on the copy with nulls and repeated keys."""
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ ORACLES = load_oracle_sql()
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_report_matches_reference_sql(spark, name, which, request):
+def test_report_matches_check_sql(spark, name, which, request):
     data_dir = request.getfixturevalue(which)
     assert name in PLANS, f"no plan named {name}"
     df = PLANS[name](spark, data_dir)
