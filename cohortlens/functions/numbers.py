@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WHITESPACE = " \t\n\r\f\u000b"
 _INFINITE = r"^(?i)[+-]?inf(inity)?$"
 
 
 def strip_ws(c: Column) -> Column:
     """Trim leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(_WHITESPACE))
 
 
 def lenient_decimal(c: Column) -> Column:
     """Trimmed text read as a decimal number (sign, fraction, exponent;
-    ``Inf`` is infinite). Blank, ``NaN``, ``N/A`` and other text give null."""
+    ``Inf`` is infinite). Blank, ``NaN``, ``N/A`` and other text give null.
+
+    Only digits, signs, points and exponent marks may appear, which rules out
+    the suffixes and special words a plain cast would accept (``17d``,
+    ``NaN``, hex); within those characters the cast accepts exactly the
+    decimal grammar.
+    """
     t = strip_ws(c)
     return (
-        F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+        F.when(~t.rlike(r"[^0-9eE+.\-]"), t.try_cast("double"))
         .when(t.rlike(_INFINITE), F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
     )
 
