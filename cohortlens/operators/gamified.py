@@ -48,17 +48,42 @@ def short_sessions(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOC
     )
 
 
-def first_anchor_row(gameplay: DataFrame) -> DataFrame:
-    """Each participant's first week-1, session-1 game by sheet row (any turns):
-    ``id, sheet_row, start_trial, end_trial`` (start + 7 days)."""
-    # min / min_by keep primitive buffers, so this is a hash aggregation with a
-    # map-side partial step; rows sharing a sheet row are copies of one another.
-    first = (
-        gameplay.filter((F.col("week") == 1.0) & (F.col("session") == 1.0))
-        .groupBy("id")
-        .agg(F.min("sheet_row").alias("sheet_row"), F.min_by("ts", "sheet_row").alias("start_trial"))
+def participant_facts(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+    """One aggregation of the gameplay rows by participant:
+
+    * ``anchor_row`` / ``anchor_ts``: the first week-1, session-1 game by sheet
+      row (any turns) and its time; the study starts there;
+    * ``sess_1`` .. ``sess_N``: for each study week, the highest session
+      number among full games reporting that week (null when there is none).
+
+    Every gamified compliance figure derives from this single scan and single
+    shuffle. All buffers are primitive (``max``, ``min``, ``min_by``), so it
+    is a hash aggregation whose map-side partial step also absorbs a device
+    that floods the sheet.
+    """
+    week, session = F.col("week"), F.col("session")
+    full = (F.col("turns") == F.lit(float(protocol.full_game_turns))) & session.isNotNull()
+    first = (week == 1.0) & (session == 1.0)
+    return gameplay.groupBy("id").agg(
+        F.min(F.when(first, F.col("sheet_row"))).alias("anchor_row"),
+        F.min_by(F.col("ts"), F.when(first, F.col("sheet_row"))).alias("anchor_ts"),
+        *[F.max(F.when(full & (week == float(w)), session)).alias(f"sess_{w}") for w in range(1, protocol.study_weeks + 1)],
+    )
+
+
+def anchors_from_facts(facts: DataFrame) -> DataFrame:
+    """``id, sheet_row, start_trial, end_trial`` (start + 7 days) of anchored participants."""
+    return facts.filter(F.col("anchor_row").isNotNull()).select(
+        "id",
+        F.col("anchor_row").alias("sheet_row"),
+        F.col("anchor_ts").alias("start_trial"),
+        add_days(F.col("anchor_ts"), 7).alias("end_trial"),
     )
-    return first.select("id", "sheet_row", "start_trial", add_days(F.col("start_trial"), 7).alias("end_trial"))
+
+
+def first_anchor_row(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+    """Each participant's first week-1, session-1 game by sheet row (any turns)."""
+    return anchors_from_facts(participant_facts(gameplay, protocol))
 
 
 def week_grid(anchors: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
@@ -76,7 +101,8 @@ def week_grid(anchors: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) ->
 
 
 def max_session_per_week(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
-    """Highest completed session number per participant and reported week."""
+    """Highest completed session number per participant and reported week
+    (rows missing week or session are ignored)."""
     return (
         completed_sessions(gameplay, protocol)
         .filter(F.col("week").isNotNull() & F.col("session").isNotNull())
@@ -103,24 +129,25 @@ def weekly_compliance(
     ``expect_cnt`` is elapsed days times sessions-per-week / 7 (no cap);
     ``late`` when ``sess_cnt + 1 < expect_cnt``.
     """
-    grid = week_grid(first_anchor_row(gameplay), protocol)
-    sess = max_session_per_week(gameplay, protocol)
-    joined = grid.alias("g").join(
-        sess.alias("s"),
-        F.col("g.id").eqNullSafe(F.col("s.id")) & (F.col("g.week").cast("double") == F.col("s.week")),
-        "left",
+    facts = participant_facts(gameplay, protocol).filter(F.col("anchor_ts").isNotNull())
+    weeks_done = F.array(*[F.col(f"sess_{w}") for w in range(1, protocol.study_weeks + 1)])
+    grid = facts.select(
+        "id",
+        "anchor_ts",
+        weeks_done.alias("done"),
+        F.explode(F.sequence(F.lit(1), F.lit(protocol.study_weeks))).alias("week"),
+    ).select(
+        "id",
+        F.col("week").cast("int").alias("week"),
+        add_days(F.col("anchor_ts"), (F.col("week") - 1) * 7).alias("start"),
+        add_days(F.col("anchor_ts"), F.col("week") * 7).alias("end"),
+        F.coalesce(F.element_at(F.col("done"), F.col("week")), F.lit(0.0)).alias("sess_cnt"),
     )
-    elapsed = clock.micros_since(F.col("g.start")).cast("double")
+    elapsed = clock.micros_since(F.col("start")).cast("double")
     tfs = round_half_even(elapsed / F.lit(float(MICROS_PER_WEEK)), 2)
     expect = round_half_even(elapsed / F.lit(float(MICROS_PER_DAY)) * F.lit(protocol.sessions_per_week / 7), 2)
-    scored = joined.select(
-        F.col("g.id").alias("id"),
-        F.col("g.week").alias("week"),
-        F.col("g.start").alias("start"),
-        F.col("g.end").alias("end"),
-        F.coalesce(F.col("s.sess_cnt"), F.lit(0.0)).alias("sess_cnt"),
-        tfs.alias("time_from_start"),
-        expect.alias("expect_cnt"),
+    scored = grid.select(
+        "id", "week", "start", "end", "sess_cnt", tfs.alias("time_from_start"), expect.alias("expect_cnt")
     )
     weeks = scored.filter(
         (F.col("time_from_start") > 0) & (F.col("time_from_start") < F.lit(protocol.gamified_active_weeks))

@@ -31,11 +31,11 @@ def short_sessions(spark: SparkSession, data_dir: str, protocol: StudyProtocol =
 
 
 def first_anchor_row(spark: SparkSession, data_dir: str, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
-    return gamified.first_anchor_row(_gameplay(spark, data_dir, protocol))
+    return gamified.first_anchor_row(_gameplay(spark, data_dir, protocol), protocol)
 
 
 def week_grid(spark: SparkSession, data_dir: str, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
-    return gamified.week_grid(gamified.first_anchor_row(_gameplay(spark, data_dir, protocol)), protocol)
+    return gamified.week_grid(gamified.first_anchor_row(_gameplay(spark, data_dir, protocol), protocol), protocol)
 
 
 def max_session_per_week(spark: SparkSession, data_dir: str, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
