@@ -41,25 +41,23 @@ def demographic_profile(
     if enrolled_ids is not None:
         records = records.join(enrolled_ids.select("record_id").distinct(), "record_id", "left_semi")
     screening = records.filter(F.col("redcap_event_name") == protocol.screening_event)
-    # Rows sharing an export position are copies, so the first row's values are
-    # well defined; min_by keeps this a hash aggregation with a partial step.
-    first_screen = screening.groupBy("record_id").agg(
+    # One aggregation per record finds its first screening row and its first
+    # enrollment-event row (rows sharing an export position are copies).
+    event = F.col("redcap_event_name")
+    first_screen = F.when(event == protocol.screening_event, F.col("export_pos"))
+    first_enrol = F.when(event == protocol.enrollment_event, F.col("export_pos"))
+    per_record = records.groupBy("record_id").agg(
         F.struct(
-            F.min_by(_text(records, "gender_identity"), "export_pos").alias("g"),
-            F.min_by(_text(records, "interview_age"), "export_pos").alias("b"),
-        ).alias("f")
-    )
-    first_enrol = (
-        records.filter(F.col("redcap_event_name") == protocol.enrollment_event)
-        .groupBy("record_id")
-        .agg(F.struct(F.min_by(_text(records, "demo_ethnicity"), "export_pos").alias("e")).alias("w"))
+            F.min_by(_text(records, "gender_identity"), first_screen).alias("g"),
+            F.min_by(_text(records, "interview_age"), first_screen).alias("b"),
+        ).alias("f"),
+        F.struct(F.min_by(_text(records, "demo_ethnicity"), first_enrol).alias("e")).alias("w"),
     )
     birth = iso_date_prefix(F.col("f.b"))
     age = F.floor(F.datediff(F.lit(clock.today), birth) / F.lit(365.25)).cast("long")
     return (
         screening.select(F.col("export_pos").cast("long").alias("export_pos"), "record_id", race_label(screening).alias("race"))
-        .join(first_screen, "record_id", "left")
-        .join(first_enrol, "record_id", "left")
+        .join(per_record, "record_id", "left")
         .select(
             "export_pos",
             "record_id",
