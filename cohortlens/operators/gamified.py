@@ -66,7 +66,8 @@ def participant_facts(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PRO
     first = (week == 1.0) & (session == 1.0)
     return gameplay.groupBy("id").agg(
         F.min(F.when(first, F.col("sheet_row"))).alias("anchor_row"),
-        F.min_by(F.col("ts"), F.when(first, F.col("sheet_row"))).alias("anchor_ts"),
+        # The event time is parsed only for week-1, session-1 games.
+        F.min_by(F.when(first, F.col("ts")), F.when(first, F.col("sheet_row"))).alias("anchor_ts"),
         *[F.max(F.when(full & (week == float(w)), session)).alias(f"sess_{w}") for w in range(1, protocol.study_weeks + 1)],
     )
 
@@ -82,8 +83,17 @@ def anchors_from_facts(facts: DataFrame) -> DataFrame:
 
 
 def first_anchor_row(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
-    """Each participant's first week-1, session-1 game by sheet row (any turns)."""
-    return anchors_from_facts(participant_facts(gameplay, protocol))
+    """Each participant's first week-1, session-1 game by sheet row (any turns).
+
+    Only week-1, session-1 games are aggregated (the filter runs before the
+    shuffle), with primitive ``min`` / ``min_by`` buffers.
+    """
+    first = (
+        gameplay.filter((F.col("week") == 1.0) & (F.col("session") == 1.0))
+        .groupBy("id")
+        .agg(F.min("sheet_row").alias("anchor_row"), F.min_by("ts", "sheet_row").alias("anchor_ts"))
+    )
+    return anchors_from_facts(first)
 
 
 def week_grid(anchors: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
