@@ -10,8 +10,10 @@ that several reports share are computed once (:class:`SharedInputs`).
 
 from __future__ import annotations
 
+import threading
 import traceback
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,12 +44,17 @@ class SharedInputs:
     def __init__(self, spark: SparkSession, data_dir: str, clock: StudyClock):
         self.spark, self.data_dir, self.clock = spark, data_dir, clock
         self._cache: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def _once(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if key not in self._cache:
-            work_root(self.spark)
-            self._cache[key] = build().checkpoint(eager=True)
-        return self._cache[key]
+        with self._guard:
+            lock = self._locks.setdefault(key, threading.Lock())
+        with lock:
+            if key not in self._cache:
+                work_root(self.spark)
+                self._cache[key] = build().checkpoint(eager=True)
+            return self._cache[key]
 
     def records(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "record_export")
@@ -137,18 +144,26 @@ def publish_reports(
     out_root: str,
     clock: StudyClock = REPORT_CLOCK,
     reports: dict[str, Callable[[SharedInputs], DataFrame]] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Compute and write every report for ``clock``'s date under ``out_root``
-    and write the status table; returns that date's status rows."""
+    and write the status table; returns that date's status rows.
+
+    Up to ``parallelism`` reports are submitted at once (Spark runs jobs from
+    several threads side by side), so small reports do not wait on large ones.
+    """
     prepare(spark)
     shared = SharedInputs(spark, data_dir, clock)
-    statuses = []
-    for name, fn in (reports or REPORTS).items():
+
+    def run(item):
+        name, fn = item
         try:
-            n = publish_report(fn(shared), f"{out_root}/{name}", clock)
-            statuses.append((name, "ok", n, None))
+            return (name, "ok", publish_report(fn(shared), f"{out_root}/{name}", clock), None)
         except Exception as err:
-            statuses.append((name, "failed", None, "".join(traceback.format_exception_only(err)).strip()[:2000]))
+            return (name, "failed", None, "".join(traceback.format_exception_only(err)).strip()[:2000])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        statuses = list(pool.map(run, (reports or REPORTS).items()))
     status = spark.createDataFrame(statuses, STATUS_SCHEMA).select(
         "report",
         F.lit(clock.today).alias("as_of_date"),
