@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans.context import prepare, run_folder
 from cohortlens.sources import audit
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, table_path
 from cohortlens.streaming import audit_dedup, gameplay_counts
 
 STREAM_TIMEOUT_SECONDS = 3600
@@ -21,14 +21,18 @@ def _await(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _landed(data_dir: str, name: str) -> str:
+    """Stream source for a landed table: a glob on its path, which covers both
+    a single Parquet file and a folder of part files."""
+    return f"{table_path(data_dir, name)}*"
+
+
 def gameplay_stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly-maximum stream over the landed gameplay sheet until all
     available rows are processed; return the maintained table."""
     prepare(spark)
     folder = run_folder(spark, "gameplay_weekly_max")
-    query = gameplay_counts.start_weekly_max_stream(
-        spark, data_dir, f"{folder}/table", f"{folder}/checkpoint", path_glob="gameplay_log.parquet"
-    )
+    query = gameplay_counts.start_weekly_max_stream(spark, _landed(data_dir, "gameplay_log"), f"{folder}/table", f"{folder}/checkpoint")
     _await(query)
     return gameplay_counts.read_weekly_max(spark, f"{folder}/table")
 
@@ -38,7 +42,7 @@ def audit_log_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     available rows are processed; return the log table."""
     prepare(spark)
     folder = run_folder(spark, "audit_dedup")
-    query = audit_dedup.start_audit_dedup_stream(spark, data_dir, f"{folder}/table", f"{folder}/checkpoint", path_glob="audit_log.parquet")
+    query = audit_dedup.start_audit_dedup_stream(spark, _landed(data_dir, "audit_log"), f"{folder}/table", f"{folder}/checkpoint")
     _await(query)
     return audit_dedup.read_deduplicated(spark, f"{folder}/table")
 
