@@ -35,10 +35,6 @@ def signed_int_text(n: Column) -> Column:
     return F.when(n >= 0, F.concat(F.lit("+"), n.cast("long").cast("string"))).otherwise(n.cast("long").cast("string"))
 
 
-def contains_ci(c: Column, needle: str) -> Column:
-    """Case-insensitive substring test; null never matches."""
-    return F.coalesce(F.lower(c).contains(needle.lower()), F.lit(False))
-
 
 def matches(c: Column, pattern: str) -> Column:
     """Case-insensitive regex search with '.' spanning line breaks; null never matches."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,6 +18,3 @@ def traditional_account_ok(id_col: Column, pattern: str) -> Column:
     """Not matching the caller's regex in any case; null IDs stay."""
     return ~F.coalesce(id_col.rlike("(?i)" + pattern), F.lit(False))
 
-
-def literal_pattern(text: str) -> str:
-    return re.escape(text)

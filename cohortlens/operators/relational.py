@@ -19,7 +19,3 @@ def day_spine(spark: SparkSession, first: dt.date, last: dt.date, name: str = "d
     """One row per calendar day from ``first`` to ``last`` inclusive."""
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name))
 
-
-def labelled_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small literal table (labels, bands, milestone lists)."""
-    return spark.createDataFrame(rows, schema)

@@ -45,5 +45,13 @@ def test_scan_report_reads_one_report_and_a_date_range(spark):
 def test_orderings_and_instrument_intersection(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "id string, sessions_behind int")
     assert [r.id for r in ordering.sort_most_behind(df).collect()] == ["c", "a", "b"]
+    urgent = spark.createDataFrame([("r2", "Week 16", 3), ("r1", "Week 28", -2), ("r1", "Week 12", 3)], "record_id string, follow_up_type string, days_until_due int")
+    assert [tuple(r) for r in ordering.sort_most_urgent(urgent).collect()] == [("r1", "Week 28", -2), ("r1", "Week 12", 3), ("r2", "Week 16", 3)]
+    freq = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)], "Category string, Count long")
+    assert [r.Category for r in ordering.sort_by_frequency(freq).collect()] == ["a", "b", "c"]
+    months = spark.createDataFrame([("2026-01",), ("2026-03",)], "month string")
+    assert [r.month for r in ordering.sort_months_newest_first(months).collect()] == ["2026-03", "2026-01"]
+    appts = spark.createDataFrame([(2, 0, "2026-07-01 10:00:00"), (1, 3, "2026-07-01 10:00:00"), (1, 1, "2026-06-30 09:00:00")], "fetch_id long, item_pos int, SortDate string")
+    assert [(r.fetch_id, r.item_pos) for r in ordering.sort_appointments(appts).collect()] == [(1, 1), (1, 3), (2, 0)]
     assert surveys.intersect_instruments(["a", "b", "c"], ["c", "a", "x"]) == ["a", "c"]
     assert surveys.intersect_instruments(["a", "b"], None) == ["a", "b"]
