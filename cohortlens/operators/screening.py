@@ -37,6 +37,18 @@ def interview_date(df: DataFrame) -> Column:
     return iso_date_prefix(_code(df, "interview_date"))
 
 
+def dated_between(df: DataFrame, start: dt.date, end: dt.date) -> Column:
+    """Interview date in ``[start, end]``.
+
+    A parsed date comes only from text starting ``yyyy-MM-dd``, whose text
+    order is date order, so the text range ``[start, end + 1 day)`` is implied
+    and is pushed into the Parquet scan ahead of the exact test.
+    """
+    raw = _code(df, "interview_date")
+    after = (end + dt.timedelta(days=1)).isoformat()
+    return (raw >= F.lit(start.isoformat())) & (raw < F.lit(after)) & interview_date(df).between(F.lit(start), F.lit(end))
+
+
 def screening_rows(records: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
     return records.filter(F.col("redcap_event_name") == protocol.screening_event)
 
@@ -49,11 +61,11 @@ def eligibility_flag(records: DataFrame, protocol: StudyProtocol = DEFAULT_PROTO
 
 def filter_date_window(records: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Rows of any event whose interview date is in ``[start, end]``, with the parsed date."""
-    d = interview_date(records)
-    return (
-        records.select("export_pos", "record_id", "redcap_event_name", d.alias("interview_date_parsed"))
-        .filter(F.col("interview_date_parsed").between(F.lit(start), F.lit(end)))
-        .select(F.col("export_pos").cast("long").alias("export_pos"), "record_id", "redcap_event_name", "interview_date_parsed")
+    return records.filter(dated_between(records, start, end)).select(
+        F.col("export_pos").cast("long").alias("export_pos"),
+        "record_id",
+        "redcap_event_name",
+        interview_date(records).alias("interview_date_parsed"),
     )
 
 
@@ -62,7 +74,7 @@ def eligible_participants(
 ) -> DataFrame:
     """Eligible screening rows dated in ``[today - days, today]``, in export
     order and not de-duplicated, with contact details and a record link."""
-    s = screening_rows(records, protocol)
+    s = screening_rows(records, protocol).filter(dated_between(records, clock.days_ago(days), clock.today))
     d = interview_date(s)
     return (
         s.select(
@@ -73,7 +85,7 @@ def eligible_participants(
             F.concat(F.lit(protocol.record_link_base), F.col("record_id")).alias("link_to_record_id"),
             eligibility(s, protocol).alias("_eligible"),
         )
-        .filter(F.col("interview_date").between(F.lit(clock.days_ago(days)), F.lit(clock.today)) & F.col("_eligible"))
+        .filter(F.col("_eligible"))
         .select("first_name", "phone_number", "interview_date", "link_to_record_id")
     )
 
@@ -91,8 +103,8 @@ def weekly_screening_stats(
 ) -> DataFrame:
     """One row over screening rows dated in ``[today - days, today]``:
     ``total_screenings, eligible_count, hispanic_count``; zeros when empty."""
-    f = _funnel_columns(screening_rows(records, protocol), protocol)
-    return f.filter(F.col("d").between(F.lit(clock.days_ago(days)), F.lit(clock.today))).agg(
+    s = screening_rows(records, protocol).filter(dated_between(records, clock.days_ago(days), clock.today))
+    return _funnel_columns(s, protocol).agg(
         F.count(F.lit(1)).alias("total_screenings"),
         F.count_if("eligible").cast("long").alias("eligible_count"),
         F.count_if("hispanic").cast("long").alias("hispanic_count"),

@@ -26,9 +26,17 @@ def log_window_start(clock: StudyClock, lookback_days: int) -> dt.datetime:
 
 
 def in_log_window(clock: StudyClock, lookback_days: int):
-    """Predicate: log time at or after ``as_of - lookback_days``, no upper bound."""
-    start = int((log_window_start(clock, lookback_days) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds()) * 1_000_000
-    return F.unix_micros(F.col("log_ts")) >= F.lit(start)
+    """Predicate: log time at or after ``as_of - lookback_days``, no upper bound.
+
+    Parsed log times come only from text starting ``yyyy-MM-dd HH:mm``, whose
+    text order is time order, so the same bound on the raw ``timestamp`` text
+    is implied by the exact test. Spark pushes that text bound into the
+    Parquet scan, where row-group statistics skip old parts of the log.
+    """
+    start_dt = log_window_start(clock, lookback_days)
+    start = int((start_dt - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds()) * 1_000_000
+    text_bound = start_dt.strftime("%Y-%m-%d %H:%M")
+    return (F.col("timestamp") >= F.lit(text_bound)) & (F.unix_micros(F.col("log_ts")) >= F.lit(start))
 
 
 def scan_audit_log(raw: DataFrame, clock: StudyClock, lookback_days: int = 200) -> DataFrame:
