@@ -85,9 +85,13 @@ def merge_audit_log(spark, raw: DataFrame, table_path: str) -> None:
     # changes nothing otherwise; reads then use the declared schema.
     incoming.limit(0).write.mode("append").partitionBy("log_date").parquet(table_path)
     existing = read_log_table(spark, table_path).select("log_date", "log_id")
-    dates = incoming.select(F.col("log_date").alias("d")).distinct()
-    touched = existing.join(dates, existing["log_date"].eqNullSafe(dates["d"]), "left_semi").select(
-        F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id")
+    # Plain equality on the partition column lets Spark prune the table to the
+    # incoming dates at run time; undated entries live in the null partition.
+    dates = incoming.filter(F.col("log_date").isNotNull()).select(F.col("log_date").alias("d")).distinct()
+    touched = (
+        existing.join(dates, existing["log_date"] == dates["d"], "left_semi")
+        .unionByName(existing.filter(F.col("log_date").isNull()))
+        .select(F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id"))
     )
     incoming = incoming.join(
         touched, incoming["log_date"].eqNullSafe(touched["t_date"]) & (incoming["log_id"] == touched["t_id"]), "left_anti"
