@@ -69,6 +69,19 @@ def log_table_rows(raw: DataFrame) -> DataFrame:
     ).dropDuplicates(["log_id"])
 
 
+def touched_log_keys(spark, incoming: DataFrame, table_path: str) -> DataFrame:
+    """``log_date, log_id`` of the table entries on the dates ``incoming`` covers.
+
+    Plain equality on the partition column lets Spark prune the table to the
+    incoming dates at run time; undated entries live in the null partition.
+    """
+    existing = read_log_table(spark, table_path).select("log_date", "log_id")
+    dates = incoming.filter(F.col("log_date").isNotNull()).select(F.col("log_date").alias("d")).distinct()
+    return existing.join(dates, existing["log_date"] == dates["d"], "left_semi").unionByName(
+        existing.filter(F.col("log_date").isNull())
+    )
+
+
 def merge_audit_log(spark, raw: DataFrame, table_path: str) -> None:
     """Upsert landed audit-log rows into the log table at ``table_path``,
     keyed on ``log_id`` and partitioned by ``log_date``.
@@ -84,15 +97,7 @@ def merge_audit_log(spark, raw: DataFrame, table_path: str) -> None:
     # Appending an empty frame creates the table when it does not exist yet and
     # changes nothing otherwise; reads then use the declared schema.
     incoming.limit(0).write.mode("append").partitionBy("log_date").parquet(table_path)
-    existing = read_log_table(spark, table_path).select("log_date", "log_id")
-    # Plain equality on the partition column lets Spark prune the table to the
-    # incoming dates at run time; undated entries live in the null partition.
-    dates = incoming.filter(F.col("log_date").isNotNull()).select(F.col("log_date").alias("d")).distinct()
-    touched = (
-        existing.join(dates, existing["log_date"] == dates["d"], "left_semi")
-        .unionByName(existing.filter(F.col("log_date").isNull()))
-        .select(F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id"))
-    )
+    touched = touched_log_keys(spark, incoming, table_path).select(F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id"))
     incoming = incoming.join(
         touched, incoming["log_date"].eqNullSafe(touched["t_date"]) & (incoming["log_id"] == touched["t_id"]), "left_anti"
     )

@@ -64,3 +64,21 @@ def test_scan_prunes_to_the_columns_used(spark, sf001):
     plan = _plan(compliance.session_compliance(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert schemas and all("test_data" not in s and "score" not in s for s in schemas)
+
+
+def test_audit_window_bound_reaches_the_scan(spark, sf001):
+    plan = _plan(followups.upcoming_followups(spark, sf001))
+    assert "GreaterThanOrEqual(timestamp," in plan
+
+
+def test_log_table_merge_prunes_partitions_at_run_time(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cohortlens.sources import audit
+
+    raw = spark.read.parquet(f"{sf001}/audit_log.parquet")
+    path = str(tmp_path / "log")
+    audit.merge_audit_log(spark, raw, path)
+    one_day = audit.log_table_rows(raw.filter(F.col("timestamp").startswith("2026-06")))
+    plan = _plan(audit.touched_log_keys(spark, one_day, path))
+    assert "dynamicpruningexpression" in plan
