@@ -118,7 +118,9 @@ def ingest_record_export(spark: SparkSession, data_dir: str, out_path: str | Non
     (Parquet, partitioned by event); returns the written table."""
     path = out_path or run_folder(spark, "conformed_records")
     conformed_records(spark, data_dir).write.mode("overwrite").partitionBy("redcap_event_name").parquet(path)
-    return spark.read.parquet(path).select("export_pos", "record_id", "redcap_event_name", "field_name", "value")
+    # The declared schema keeps event names text even when they look numeric.
+    schema = "export_pos bigint, record_id string, field_name string, value string, redcap_event_name string"
+    return spark.read.schema(schema).parquet(path).select("export_pos", "record_id", "redcap_event_name", "field_name", "value")
 
 
 def select_records(
