@@ -137,8 +137,16 @@ def test_followup_edges(spark):
     got = {(r.record_id, r.follow_up_type): r.days_until_due for r in followups.upcoming_followups(flags, CLOCK).collect()}
     # A: the later anchor moves the dates (Week 16 due 06-29). B: Week 12 due 06-17. C: a line
     # break inside the action still matches, and a completion written only in the details does
-    # not count. D is 15 days overdue and drops; E, 14 days overdue, stays.
-    assert got == {("A", "Week 16"): -1, ("B", "Week 12"): -13, ("C", "Week 12"): -12, ("E", "Week 12"): -14}
+    # not count. D's Week 12 is 15 days overdue and drops; E's, 14 days overdue, stays; both
+    # Week 16 milestones are 13 and 14 days ahead and stay.
+    assert got == {
+        ("A", "Week 16"): -1,
+        ("B", "Week 12"): -13,
+        ("C", "Week 12"): -12,
+        ("E", "Week 12"): -14,
+        ("D", "Week 16"): 13,
+        ("E", "Week 16"): 14,
+    }
 
 
 def test_demographic_edges(spark):
