@@ -125,3 +125,18 @@ def test_per_calendar_limit_applies_in_source_order(spark):
 
     kept = schedule.scan_calendar_events(calendars.union_calendars(pages), CLOCK, StudyProtocol(calendar_page_size=4)).collect()
     assert sorted((r.fetch_id, r.item_pos) for r in kept) == [(1, 0), (1, 1), (1, 2), (2, 0)]
+
+
+def test_today_is_the_site_date_for_timed_events_and_utc_for_all_day(spark):
+    a, _ = calendars.SCHEDULE_CALENDARS
+    early = StudyClock.parse("2026-07-01 03:00:00")  # 22:00 on June 30 in Chicago
+    items = [
+        _item(1, "Focus Training Session", "2026-07-01T09:00:00-05:00"),
+        _item(2, "Focus Training Session", None, "2026-07-01"),
+    ]
+    pages = spark.createDataFrame([(1, a, items)], PAGES)
+    events = calendars.union_calendars(pages, keep_attendees=True)
+    appts = schedule.filter_appointments(schedule.scan_calendar_events(events, early))
+    att = schedule.resolve_attendees(appts.select("fetch_id", "item_pos", "attendees"), spark.createDataFrame([], "email string, display_name string, username string, role string"))
+    got = {r.item_pos: (r.Time, r.IsToday) for r in schedule.appointment_schedule(appts.drop("attendees"), att, early).collect()}
+    assert got == {0: ("Tomorrow 09:00 AM", False), 1: ("Today (All Day)", True)}
