@@ -11,7 +11,7 @@ timed AS (
     SELECT *, CASE
         WHEN start_date_time IS NOT NULL THEN
             CASE WHEN regexp_matches(start_date_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}') THEN
-                CASE WHEN regexp_matches(start_date_time, '(Z|[+-]\d{2}:?\d{2})$') THEN TRY_CAST(TRY_CAST(start_date_time AS TIMESTAMPTZ) AS TIMESTAMP)
+                CASE WHEN regexp_matches(start_date_time, '(Z|[+-]\d{2}:?\d{2})$') THEN timezone('UTC', TRY_CAST(start_date_time AS TIMESTAMPTZ))
                      ELSE TRY_CAST(start_date_time AS TIMESTAMP) END END
         ELSE CAST(try_strptime(start_date, '%Y-%m-%d') AS TIMESTAMP) END AS start_ts
     FROM u

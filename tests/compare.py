@@ -25,7 +25,8 @@ TABLES = (
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone far from UTC shows that the check SQL does not depend on the session zone.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
