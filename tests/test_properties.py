@@ -60,3 +60,28 @@ def test_one_participant_holding_a_third_of_rows(spark, odd_dir):
         return gamified.max_session_per_week(gamified.gameplay_rows(normalize_gameplay(df)))
 
     _same(run(raw), run(inflated))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    from cohortlens.operators import followups
+    from cohortlens.sources.audit import with_log_time
+
+    def run():
+        gp = gamified.gameplay_rows(normalize_gameplay(spark.read.parquet(f"{odd_dir}/gameplay_log.parquet")))
+        weeks = gamified.weekly_compliance(gp, CLOCK).weeks
+        log = with_log_time(spark.read.parquet(f"{odd_dir}/audit_log.parquet"))
+        frames = [
+            gamified.participant_summary(weeks),
+            followups.upcoming_followups(followups.record_flags(followups.tag_log_events(log)), CLOCK),
+            traditional.session_compliance(ingest_portal_sessions(spark.read.parquet(f"{odd_dir}/portal_sessions.parquet")), CLOCK),
+            weeks.select("id", "week", F.unix_micros("start").alias("start")),
+        ]
+        return [sorted(map(tuple, f.collect()), key=str) for f in frames]
+
+    baseline = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == baseline
