@@ -9,8 +9,10 @@ expected by now.
 
 Scale notes: every per-participant step is an aggregation (partial, map-side
 combined), never a window, so a device that floods the sheet with events
-cannot pile its rows into one task. The week grid and the weekly maxima are
-both small aggregates joined on ``(id, week)``.
+cannot pile its rows into one task. The weekly figures need one scan and one
+shuffle: a single aggregation by participant yields the study start and each
+study week's highest completed session, and the participant-weeks are
+generated from that row; the roll-up reuses the same partitioning.
 """
 
 from __future__ import annotations
