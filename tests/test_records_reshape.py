@@ -72,3 +72,11 @@ def test_screening_laws(spark, sf01):
     stats = records.enrollment_stats(spark, sf01).first()
     assert monthly == stats.valid_dates_count
     assert records.eligibility_flag(spark, sf01).filter(F.col("eligible").isNull()).count() == 0
+
+
+def test_profile_keeps_one_row_per_screening_row(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{odd_dir}/record_export.parquet")
+    screening_rows = raw.filter(F.col("redcap_event_name") == "eligibility_screen_arm_1").count()
+    assert records.demographic_profile(spark, odd_dir).count() == screening_rows > 0
