@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command; returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName("cohortlens").getOrCreate()
     clock = StudyClock.parse(args.as_of) if args.as_of else REPORT_CLOCK

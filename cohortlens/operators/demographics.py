@@ -159,6 +159,7 @@ def category_frequencies(spark: SparkSession, profile: DataFrame, dimensions=("s
 
 
 def age_band(age: Column) -> Column:
+    """The age band label of an age, or null outside every band."""
     expr = None
     for label, lo, hi in AGE_BANDS:
         cond = (age >= lo) & (age < hi)

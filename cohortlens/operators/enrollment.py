@@ -35,6 +35,7 @@ def enrolled_records(records: DataFrame, id_field: str | None = None, date_field
 
 
 def month_label(today) -> str:
+    """A date's month as English text, e.g. ``June 2026``."""
     return f"{MONTH_NAMES[today.month - 1]} {today.year}"
 
 

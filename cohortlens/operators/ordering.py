@@ -17,6 +17,7 @@ def sort_most_urgent(df: DataFrame) -> DataFrame:
 
 
 def sort_months_newest_first(df: DataFrame, month_col: str = "month") -> DataFrame:
+    """Months newest first."""
     return df.orderBy(F.desc(month_col))
 
 

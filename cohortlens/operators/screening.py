@@ -34,6 +34,7 @@ def eligibility(df: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> Co
 
 
 def interview_date(df: DataFrame) -> Column:
+    """The parsed interview date of each row (null when unusable)."""
     return iso_date_prefix(_code(df, "interview_date"))
 
 
@@ -50,6 +51,7 @@ def dated_between(df: DataFrame, start: dt.date, end: dt.date) -> Column:
 
 
 def screening_rows(records: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+    """Record rows of the screening event."""
     return records.filter(F.col("redcap_event_name") == protocol.screening_event)
 
 

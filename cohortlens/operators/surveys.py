@@ -25,6 +25,7 @@ def discover_instruments(dictionary: DataFrame) -> DataFrame:
 
 
 def instrument_names(dictionary: DataFrame) -> list[str]:
+    """Instrument names in definition order (collects only the bounded dictionary)."""
     rows = discover_instruments(dictionary).orderBy("position").limit(MAX_DICTIONARY_FIELDS + 1).collect()
     if len(rows) > MAX_DICTIONARY_FIELDS:
         raise ValueError("too many survey instruments for a data dictionary")

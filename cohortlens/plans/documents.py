@@ -17,22 +17,27 @@ def _grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_sheet_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form-response rows with named columns."""
     return sheets.scan_sheet_grid(_grids(spark, data_dir))
 
 
 def select_sheet_range(spark: SparkSession, data_dir: str, tab: str | None = None, a1_range: str = "A1:C50") -> DataFrame:
+    """One tab and one A1 rectangle of the form-response grids."""
     return sheets.select_sheet_range(_grids(spark, data_dir), tab, a1_range, columns=("Timestamp", "Participant_ID", "Issue_Type"))
 
 
 def recent_responses(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Per form-responses document: recent issue reports."""
     return responses.recent_responses(_grids(spark, data_dir), clock)
 
 
 def recent_response_rows(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """The recent form responses themselves."""
     return responses.recent_response_rows(_grids(spark, data_dir), clock)
 
 
 def scan_calendar_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendars available to the study account."""
     prepare(spark)
     return calendars.scan_calendar_list(read_table(spark, data_dir, "calendar_list"))
 
@@ -43,18 +48,22 @@ def _events(spark, data_dir, keep_attendees=False):
 
 
 def union_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the schedule's calendars, stacked in calendar order."""
     return _events(spark, data_dir)
 
 
 def scan_calendar_events(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Events of the coming week, a page per calendar at most."""
     return schedule.scan_calendar_events(_events(spark, data_dir), clock)
 
 
 def filter_appointments(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Participant sessions among the week's events."""
     return schedule.filter_appointments(scan_calendar_events(spark, data_dir, clock)).select("fetch_id", "item_pos", "summary")
 
 
 def resolve_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinician and participant RSVP per calendar event."""
     return schedule.resolve_attendees(_events(spark, data_dir, keep_attendees=True), read_table(spark, data_dir, "staff_directory"))
 
 

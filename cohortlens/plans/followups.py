@@ -23,18 +23,22 @@ def _window_tagged(spark, data_dir, clock):
 
 
 def scan_audit_log(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Audit-log rows of the look-back window."""
     return audit.scan_audit_log(_raw(spark, data_dir), clock, DEFAULT_PROTOCOL.audit_lookback_days)
 
 
 def tag_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up tags of every log entry with a record."""
     return fu.tag_log_events(audit.with_log_time(_raw(spark, data_dir)))
 
 
 def latest_anchor_event(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Each record's latest week-4 in-person visit in the window."""
     return fu.latest_anchor_event(fu.record_flags(_window_tagged(spark, data_dir, clock)))
 
 
 def expand_milestones(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Three follow-up milestones per anchored record."""
     return fu.expand_milestones(latest_anchor_event(spark, data_dir, clock))
 
 
@@ -45,12 +49,15 @@ def upcoming_followups(spark: SparkSession, data_dir: str, clock: StudyClock = R
 
 
 def followup_card(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Dashboard wording of the upcoming follow-ups."""
     return fu.followup_card(upcoming_followups(spark, data_dir, clock))
 
 
 def distinct_flagged_records(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Distinct records per follow-up tag in the window."""
     return fu.distinct_flagged_records(spark, _window_tagged(spark, data_dir, clock))
 
 
 def approx_distinct_flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct records per tag and month over the whole log."""
     return fu.approx_distinct_flagged_records(tag_log_events(spark, data_dir))

@@ -11,6 +11,7 @@ from importlib import resources
 
 
 def load_oracle_sql() -> dict[str, str]:
+    """Report name to check SQL, for every ``.sql`` file beside the plans."""
     folder = resources.files("cohortlens.plans") / "sql"
     if not folder.is_dir():
         return {}

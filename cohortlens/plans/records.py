@@ -29,6 +29,7 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligibility_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligibility of every screening row."""
     return screening.eligibility_flag(_records(spark, data_dir))
 
 
@@ -38,18 +39,21 @@ def eligible_participants(spark: SparkSession, data_dir: str, clock: StudyClock
 
 
 def weekly_screening_stats(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Screening funnel of the past week."""
     return screening.weekly_screening_stats(_records(spark, data_dir), clock)
 
 
 def filter_date_window(
     spark: SparkSession, data_dir: str, start: dt.date = dt.date(2026, 6, 1), end: dt.date = dt.date(2026, 6, 30)
 ) -> DataFrame:
+    """Record rows dated in an inclusive range."""
     return screening.filter_date_window(_records(spark, data_dir), start, end)
 
 
 def screening_history(
     spark: SparkSession, data_dir: str, first_day: dt.date = STUDY_FIRST_DAY, last_day: dt.date = STUDY_LAST_DAY
 ) -> DataFrame:
+    """The trailing weekly funnel for every study day."""
     return screening.screening_history(spark, _records(spark, data_dir), first_day, last_day)
 
 
@@ -57,24 +61,29 @@ def screening_history(
 
 
 def enrolled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled records with their earliest date."""
     return enrollment.enrolled_records(_records(spark, data_dir))
 
 
 def enrollment_stats(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Enrollment summary row."""
     records = _records(spark, data_dir)
     id_field = rec.detect_id_column(records.columns)
     return enrollment.enrollment_stats(enrollment.enrolled_records(records, id_field), clock, id_field)
 
 
 def monthly_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled records by month of earliest date."""
     return enrollment.monthly_enrollment(enrolled(spark, data_dir))
 
 
 def enrolled_without_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled records without a usable date."""
     return enrollment.enrolled_without_dates(enrolled(spark, data_dir))
 
 
 def detect_id_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record export's global-ID column."""
     return rec.detect_id_column_frame(spark, _records(spark, data_dir))
 
 
@@ -82,22 +91,27 @@ def detect_id_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_profile(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Race, ethnicity, sex and age per screening row."""
     return demographics.demographic_profile(_records(spark, data_dir), clock)
 
 
 def demographic_summary(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Total participants and the age summary line."""
     return demographics.demographic_summary(demographic_profile(spark, data_dir, clock))
 
 
 def category_frequencies(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Sex, race and ethnicity frequencies."""
     return demographics.category_frequencies(spark, demographic_profile(spark, data_dir, clock))
 
 
 def age_histogram(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Participants per age band."""
     return demographics.age_histogram(spark, demographic_profile(spark, data_dir, clock))
 
 
 def age_summary(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
+    """Age statistics of the screened cohort."""
     return demographics.age_summary(demographic_profile(spark, data_dir, clock))
 
 
@@ -105,11 +119,13 @@ def age_summary(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_C
 
 
 def scan_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary's field, form and type columns."""
     prepare(spark)
     return rec.scan_dictionary(_dictionary(spark, data_dir))
 
 
 def conformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dictionary field for every export row (not written)."""
     return rec.conform_long(_records(spark, data_dir), _dictionary(spark, data_dir))
 
 
@@ -130,6 +146,7 @@ def select_records(
     events=("week_0_eligibility_arm_1",),
     record_ids=None,
 ) -> DataFrame:
+    """Fields of chosen forms for chosen events and records."""
     return rec.select_records(
         _records(spark, data_dir),
         _dictionary(spark, data_dir),
@@ -140,6 +157,7 @@ def select_records(
 
 
 def discover_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey instruments defined by the dictionary."""
     prepare(spark)
     return surveys.discover_instruments(_dictionary(spark, data_dir))
 

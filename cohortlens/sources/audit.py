@@ -22,6 +22,7 @@ def with_log_time(raw: DataFrame) -> DataFrame:
 
 
 def log_window_start(clock: StudyClock, lookback_days: int) -> dt.datetime:
+    """The first instant of the look-back window."""
     return clock.as_of_utc - dt.timedelta(days=lookback_days)
 
 
@@ -112,4 +113,5 @@ LOG_TABLE_SCHEMA = (
 
 
 def read_log_table(spark, table_path: str) -> DataFrame:
+    """The log table with its declared schema."""
     return spark.read.schema(LOG_TABLE_SCHEMA).parquet(table_path).select(*LOG_TABLE_COLUMNS)

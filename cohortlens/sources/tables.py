@@ -12,6 +12,7 @@ class SchemaError(ValueError):
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the landed table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
