@@ -98,16 +98,18 @@ def first_anchor_row(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROT
     return anchors_from_facts(first)
 
 
-def week_grid(anchors: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
-    """Study weeks 1..N per anchored participant: ``id, week, start, end``."""
+def week_grid(anchors: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Study weeks 1..N per anchored participant: ``id, week, start, end``
+    (plus the ``carry`` columns of the anchor row)."""
     return (
         anchors.filter(F.col("start_trial").isNotNull())
-        .select("id", "start_trial", F.explode(F.sequence(F.lit(1), F.lit(protocol.study_weeks))).alias("week"))
+        .select("id", "start_trial", *carry, F.explode(F.sequence(F.lit(1), F.lit(protocol.study_weeks))).alias("week"))
         .select(
             "id",
             F.col("week").cast("int").alias("week"),
             add_days(F.col("start_trial"), (F.col("week") - 1) * 7).alias("start"),
             add_days(F.col("start_trial"), F.col("week") * 7).alias("end"),
+            *carry,
         )
     )
 
@@ -141,19 +143,11 @@ def weekly_compliance(
     ``expect_cnt`` is elapsed days times sessions-per-week / 7 (no cap);
     ``late`` when ``sess_cnt + 1 < expect_cnt``.
     """
-    facts = participant_facts(gameplay, protocol).filter(F.col("anchor_ts").isNotNull())
+    facts = participant_facts(gameplay, protocol)
     weeks_done = F.array(*[F.col(f"sess_{w}") for w in range(1, protocol.study_weeks + 1)])
-    grid = facts.select(
-        "id",
-        "anchor_ts",
-        weeks_done.alias("done"),
-        F.explode(F.sequence(F.lit(1), F.lit(protocol.study_weeks))).alias("week"),
-    ).select(
-        "id",
-        F.col("week").cast("int").alias("week"),
-        add_days(F.col("anchor_ts"), (F.col("week") - 1) * 7).alias("start"),
-        add_days(F.col("anchor_ts"), F.col("week") * 7).alias("end"),
-        F.coalesce(F.element_at(F.col("done"), F.col("week")), F.lit(0.0)).alias("sess_cnt"),
+    anchors = facts.select("id", F.col("anchor_ts").alias("start_trial"), weeks_done.alias("done"))
+    grid = week_grid(anchors, protocol, carry=("done",)).select(
+        "id", "week", "start", "end", F.coalesce(F.element_at(F.col("done"), F.col("week")), F.lit(0.0)).alias("sess_cnt")
     )
     elapsed = clock.micros_since(F.col("start")).cast("double")
     tfs = round_half_even(elapsed / F.lit(float(MICROS_PER_WEEK)), 2)
