@@ -67,10 +67,12 @@ def latest_anchor_event(flags: DataFrame) -> DataFrame:
 
 
 def _milestone_array():
+    """The milestones with their offsets and the tag that marks each one done."""
+    done_tag = {label: tag for tag, label, _ in DONE_PATTERNS}
     return F.array(
         *[
-            F.struct(F.lit(label).alias("follow_up_type"), F.lit(days).alias("offset"), F.lit(tag).alias("tag"))
-            for (label, days), (tag, _, _) in zip(MILESTONES, DONE_PATTERNS)
+            F.struct(F.lit(label).alias("follow_up_type"), F.lit(days).alias("offset"), F.lit(done_tag[label]).alias("tag"))
+            for label, days in MILESTONES
         ]
     )
 
@@ -96,7 +98,9 @@ def upcoming_followups(flags: DataFrame, clock: StudyClock, days_ahead: int = 14
         *[F.col(t) for t, _, _ in DONE_PATTERNS],
         F.inline(_milestone_array()),
     )
-    done = F.when(F.col("tag") == "done_w12", F.col("done_w12")).when(F.col("tag") == "done_w16", F.col("done_w16")).otherwise(F.col("done_w28"))
+    done = F.lit(False)
+    for tag, _, _ in DONE_PATTERNS:
+        done = F.when(F.col("tag") == tag, F.col(tag)).otherwise(done)
     due = F.date_add("w4", F.col("offset"))
     days = F.datediff(due, F.lit(clock.today))
     out = expanded.filter(~done).select(
