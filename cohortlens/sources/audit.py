@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import StudyClock
@@ -52,6 +52,9 @@ def scan_audit_log(raw: DataFrame, clock: StudyClock, lookback_days: int = 200)
 
 
 LOG_TABLE_COLUMNS = ("log_id", "log_ts", "log_date", "username", "ip", "action", "details", "record")
+LOG_TABLE_SCHEMA = (
+    "log_id bigint, log_ts timestamp, username string, ip string, action string, details string, record string, log_date date"
+)
 
 
 def log_table_rows(raw: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def log_table_rows(raw: DataFrame) -> DataFrame:
     ).dropDuplicates(["log_id"])
 
 
-def touched_log_keys(spark, incoming: DataFrame, table_path: str) -> DataFrame:
+def touched_log_keys(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
     """``log_date, log_id`` of the table entries on the dates ``incoming`` covers.
 
     Plain equality on the partition column lets Spark prune the table to the
@@ -83,7 +86,7 @@ def touched_log_keys(spark, incoming: DataFrame, table_path: str) -> DataFrame:
     )
 
 
-def merge_audit_log(spark, raw: DataFrame, table_path: str) -> None:
+def merge_audit_log(spark: SparkSession, raw: DataFrame, table_path: str) -> None:
     """Upsert landed audit-log rows into the log table at ``table_path``,
     keyed on ``log_id`` and partitioned by ``log_date``.
 
@@ -107,11 +110,6 @@ def merge_audit_log(spark, raw: DataFrame, table_path: str) -> None:
     rows.write.mode("append").partitionBy("log_date").parquet(table_path)
 
 
-LOG_TABLE_SCHEMA = (
-    "log_id bigint, log_ts timestamp, username string, ip string, action string, details string, record string, log_date date"
-)
-
-
-def read_log_table(spark, table_path: str) -> DataFrame:
+def read_log_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The log table with its declared schema."""
     return spark.read.schema(LOG_TABLE_SCHEMA).parquet(table_path).select(*LOG_TABLE_COLUMNS)
