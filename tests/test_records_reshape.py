@@ -80,3 +80,31 @@ def test_profile_keeps_one_row_per_screening_row(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/record_export.parquet")
     screening_rows = raw.filter(F.col("redcap_event_name") == "eligibility_screen_arm_1").count()
     assert records.demographic_profile(spark, odd_dir).count() == screening_rows > 0
+
+
+def test_id_column_detection_order():
+    from cohortlens.sources.records import detect_id_column
+
+    assert detect_id_column(["record_id", "study_id", "guid"]) == "guid"
+    assert detect_id_column(["record_id", "unique_id", "participant_guid"]) == "participant_guid"
+    assert detect_id_column(["record_id", "Site_GUID_2", "UniqueKey"]) == "Site_GUID_2"
+    assert detect_id_column(["record_id", "name"]) is None
+
+
+def test_select_records_options(spark):
+    from cohortlens.sources.records import select_records
+
+    # Made-up records and dictionary for the test.
+    export = spark.createDataFrame(
+        [(1, "A", "week_0_eligibility_arm_1", "G1", "1", "0", "1"), (2, "B", "baseline_arm_1", None, "", "1", "0")],
+        "export_pos bigint, record_id string, redcap_event_name string, guid string, raceid___1 string, raceid___2 string, other string",
+    )
+    dictionary = spark.createDataFrame(
+        [("record_id", "f", "text", 1), ("guid", "f", "text", 2), ("raceid", "f", "checkbox", 3), ("missing", "f", "text", 4), ("other", "g", "text", 5)],
+        "field_name string, form_name string, field_type string, field_order int",
+    )
+    got = select_records(export, dictionary, forms=["f"], record_ids=spark.createDataFrame([("B",)], "record_id string"))
+    assert got.columns == ["export_pos", "record_id", "guid", "raceid___1", "raceid___2", "missing"]
+    assert [tuple(r) for r in got.collect()] == [(2, "B", "", "", "1", "")]
+    everything = select_records(export, dictionary, events=["week_0_eligibility_arm_1"])
+    assert everything.columns == ["export_pos", "record_id", "guid", "raceid___1", "raceid___2", "other"] and everything.count() == 1
