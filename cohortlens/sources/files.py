@@ -36,6 +36,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str,
         .option("escape", '"')
         .option("multiLine", "true")
         .option("nullValue", na_text)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -44,9 +46,18 @@ def write_csv(df: DataFrame, path: str, na_text: str = "NA") -> None:
     """Save a table as a folder of headed CSV files (overwrites ``path``):
     fields with commas, quotes or line breaks are quoted with quotes doubled;
     null is written as ``na_text``."""
-    df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"').option(
-        "nullValue", na_text
-    ).option("emptyValue", '""').csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", na_text)
+        .option("emptyValue", '""')
+        # The writer would otherwise trim surrounding white space.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def scan_report(

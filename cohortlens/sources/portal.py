@@ -167,8 +167,18 @@ def unpack_embedded_csv(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- CSV files
 
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NA", "emptyValue": '""'}
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NA", "multiLine": "true", "mode": "FAILFAST"}
+# Spark's CSV writer trims surrounding white space unless told otherwise; values must round-trip.
+_KEEP_WHITESPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NA", "emptyValue": '""', **_KEEP_WHITESPACE}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "NA",
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    **_KEEP_WHITESPACE,
+}
 
 
 def write_sessions_csv(sessions: DataFrame, path: str) -> None:

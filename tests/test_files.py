@@ -23,12 +23,12 @@ def test_json_records_keep_blank_text(spark):
 
 
 def test_csv_export_round_trip(spark):
-    rows = [("P1", "a,b", 1), ("NA", 'q "x"', None), ("P3", "", 3)]
+    rows = [("P1", "a,b", 1), ("NA", 'q "x"', None), ("P3", "", 3), (" P4\t", "  ", 4)]
     df = spark.createDataFrame(rows, "id string, note string, n int")
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
     files.write_csv(df, path)
     back = files.read_csv_export(spark, path, "id string, note string, n int")
-    assert sorted((tuple(r) for r in back.collect()), key=str) == sorted([(None, 'q "x"', None), ("P1", "a,b", 1), ("P3", "", 3)], key=str)
+    assert sorted((tuple(r) for r in back.collect()), key=str) == sorted([(None, 'q "x"', None), ("P1", "a,b", 1), ("P3", "", 3), (" P4\t", "  ", 4)], key=str)
 
 
 def test_scan_report_reads_one_report_and_a_date_range(spark):

@@ -73,6 +73,7 @@ def test_csv_round_trip_is_exact(spark):
         ("P1", 1, "2025-01-01 10:00:00", None, 1.5, 1, '[1,2,"x"]'),
         ("P2", None, "a,b", 'say "hi"', float("nan"), 0, "line 1\nline 2"),
         ("NA", 3, "", "", None, None, ""),
+        (" P4 ", 4, " 2025-01-01", "\tlate ", 2.0, 1, "  "),
         ("P1", 1, "2025-01-01 10:00:00", None, 1.5, 1, '[1,2,"x"]'),
     ]
     df = spark.createDataFrame(rows, portal.SESSION_SCHEMA)
