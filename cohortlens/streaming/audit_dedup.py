@@ -10,6 +10,7 @@ restart from the checkpoint resumes without loss or duplicates.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -57,5 +58,11 @@ def start_audit_dedup_stream(
 
 
 def read_deduplicated(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The committed log table (only files recorded in the sink's log)."""
-    return spark.read.parquet(sink_dir)
+    """The committed log table (only files recorded in the sink's log); empty
+    before the first batch has committed."""
+    try:
+        return spark.read.schema(AUDIT_SCHEMA).parquet(sink_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], AUDIT_SCHEMA)

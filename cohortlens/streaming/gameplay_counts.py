@@ -12,6 +12,7 @@ maximum is unchanged by a replayed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +75,16 @@ def start_weekly_max_stream(
     return writer.start()
 
 
+SINK_SCHEMA = "id string, week double, sess_cnt double, batch_id long"
+
+
 def read_weekly_max(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The current ``id, week, sess_cnt`` table from the batch folders."""
-    return spark.read.parquet(sink_dir).groupBy("id", "week").agg(F.max("sess_cnt").alias("sess_cnt"))
+    """The current ``id, week, sess_cnt`` table from the batch folders (empty
+    before the first batch has written anything)."""
+    try:
+        batches = spark.read.schema(SINK_SCHEMA).parquet(sink_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        batches = spark.createDataFrame([], SINK_SCHEMA)
+    return batches.groupBy("id", "week").agg(F.max("sess_cnt").alias("sess_cnt"))

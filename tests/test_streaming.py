@@ -55,3 +55,15 @@ def test_audit_dedup_stream_drops_repeats_across_batches_and_restarts(spark, odd
     got = audit_dedup.read_deduplicated(spark, table)
     assert got.count() == got.select("log_id").distinct().count() == raw.select("log_id").distinct().count()
     assert got.exceptAll(raw.dropDuplicates()).count() == 0
+
+
+def test_streams_over_an_empty_landing_folder_give_empty_tables(spark):
+    base = tempfile.mkdtemp(prefix="empty-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    q = gameplay_counts.start_weekly_max_stream(spark, f"{landing}/*", f"{base}/t1", f"{base}/c1")
+    q.awaitTermination(300)
+    assert gameplay_counts.read_weekly_max(spark, f"{base}/t1").count() == 0
+    q = audit_dedup.start_audit_dedup_stream(spark, f"{landing}/*", f"{base}/t2", f"{base}/c2")
+    q.awaitTermination(300)
+    assert audit_dedup.read_deduplicated(spark, f"{base}/t2").count() == 0
