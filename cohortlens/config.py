@@ -28,8 +28,12 @@ class StudyClock:
 
     @staticmethod
     def parse(text: str) -> "StudyClock":
-        """Build a clock from ``yyyy-MM-dd HH:mm:ss`` (UTC)."""
-        return StudyClock(dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc))
+        """Build a clock from ISO text such as ``2026-06-30 12:00:00`` (read as
+        UTC) or ``2026-06-30T07:00:00-05:00`` (converted to UTC)."""
+        moment = dt.datetime.fromisoformat(text.strip())
+        if moment.tzinfo is None:
+            moment = moment.replace(tzinfo=dt.timezone.utc)
+        return StudyClock(moment.astimezone(dt.timezone.utc))
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:

@@ -77,3 +77,12 @@ def test_fixed1_prints_like_printf(spark):
     values = [0.15, 0.25, 46.15, 0.35, 2.675, 46.25, -0.15, 17.991480046, 1e-9, 99.95, 35.05]
     got = _eval(spark, values, fixed1, "double")
     assert got == ["%.1f" % v for v in values]
+
+
+def test_clock_parsing():
+    from cohortlens.config import StudyClock
+
+    a = StudyClock.parse("2026-06-30 12:00:00")
+    assert StudyClock.parse("2026-06-30T12:00:00Z") == a == StudyClock.parse("2026-06-30T07:00:00-05:00")
+    assert a.today == dt.date(2026, 6, 30) and a.days_ago(30) == dt.date(2026, 5, 31)
+    assert StudyClock.parse("2026-07-01T02:00:00+05:00").today == dt.date(2026, 6, 30)
