@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.plans import compliance, documents, followups, portal, records, streams, targets
+from cohortlens.plans import compliance, documents, followups, portal, publish, records, streams, targets
 from cohortlens.plans.oracles import load_oracle_sql
 from tests.compare import assert_same_rows
 
@@ -17,6 +17,7 @@ for module in (compliance, documents, followups, portal, records, streams, targe
             PLANS.setdefault(name, fn)
 # Reports whose plan function carries a more specific name.
 PLANS["normalize_gameplay"] = compliance.gameplay_events
+PLANS["publish_reports"] = publish.publish_reports_job
 
 ORACLES = load_oracle_sql()
 
