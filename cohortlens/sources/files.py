@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_records_json(spark: SparkSession, path: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """Records from JSON documents holding an array of flat objects (or JSON
-    Lines). With ``fields`` the schema is declared (all text, absent keys
+def read_records_json(spark: SparkSession, path: str, fields: Sequence[str] | None = None, json_lines: bool = False) -> DataFrame:
+    """Records from JSON documents each holding an array of flat objects, or
+    with ``json_lines`` from files of one object per line (those split across
+    tasks). With ``fields`` the schema is declared (all text, absent keys
     null); otherwise every key found becomes a text column."""
-    reader = spark.read.option("multiLine", "true").option("primitivesAsString", "true")
+    reader = spark.read.option("multiLine", "false" if json_lines else "true").option("primitivesAsString", "true")
     if fields is not None:
         reader = reader.schema(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
     return reader.json(path)

@@ -20,6 +20,11 @@ def test_json_records_keep_blank_text(spark):
     assert sorted(tuple(r) for r in df.collect()) == [("P1", "", "G1"), ("P2", "17", None)]
     inferred = files.read_records_json(spark, folder)
     assert set(inferred.columns) == {"record_id", "phq8score", "guid"}
+    lines = tempfile.mkdtemp(prefix="jsonl-")
+    with open(os.path.join(lines, "a.jsonl"), "w") as fh:
+        fh.write('{"record_id": "P3", "phq8score": 12}\n{"record_id": "P4", "phq8score": ""}\n')
+    got = files.read_records_json(spark, lines, ["record_id", "phq8score"], json_lines=True)
+    assert sorted(tuple(r) for r in got.collect()) == [("P3", "12"), ("P4", "")]
 
 
 def test_csv_export_round_trip(spark):
