@@ -177,11 +177,17 @@ def participant_summary(weeks: DataFrame, protocol: StudyProtocol = DEFAULT_PROT
     """
     spw = protocol.sessions_per_week
     cap = float(spw * protocol.study_weeks)
+    # time_from_start has two decimals and weeks are small, so "greatest time,
+    # lowest week on ties" packs into one long; the roll-up stays a hash
+    # aggregation with primitive buffers.
+    slots = 1 << max(4, (protocol.study_weeks + 1).bit_length())
+    key = F.rint(F.col("time_from_start") * F.lit(100.0)).cast("long") * F.lit(slots) + (F.lit(slots - 1) - F.col("week"))
     agg = weeks.groupBy("id").agg(
-        F.max(F.struct("time_from_start", (-F.col("week")).alias("neg_week"), "start")).alias("top"),
+        F.max(key).alias("top_key"),
+        F.max_by("start", key).alias("top_start"),
         F.sum("sess_cnt").alias("total_sessions_completed"),
     )
-    w = F.col("top.time_from_start")
+    w = F.floor(F.col("top_key") / F.lit(slots)).cast("double") / F.lit(100.0)
     current = F.least(F.ceil(w), F.lit(protocol.study_weeks)).cast("int")
     expected = F.least(round_half_even(w * F.lit(float(spw)), 2), F.lit(cap))
     out = agg.select(
@@ -190,7 +196,7 @@ def participant_summary(weeks: DataFrame, protocol: StudyProtocol = DEFAULT_PROT
         w.alias("weeks_from_start"),
         F.col("total_sessions_completed").cast("double").alias("total_sessions_completed"),
         expected.alias("expected_sessions"),
-        F.col("top.start").alias("_start"),
+        F.col("top_start").alias("_start"),
     )
     return out.select(
         "id",
