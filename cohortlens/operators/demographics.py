@@ -42,19 +42,22 @@ def demographic_profile(
         records = records.join(enrolled_ids.select("record_id").distinct(), "record_id", "left_semi")
     screening = records.filter(F.col("redcap_event_name") == protocol.screening_event)
     # One aggregation per record finds its first screening row and its first
-    # enrollment-event row (rows sharing an export position are copies).
+    # enrollment-event row (rows sharing an export position are copies). Only
+    # the codes and the parsed birth date are carried, so the buffers stay
+    # primitive and this is a hash aggregation.
     event = F.col("redcap_event_name")
     first_screen = F.when(event == protocol.screening_event, F.col("export_pos"))
     first_enrol = F.when(event == protocol.enrollment_event, F.col("export_pos"))
+
+    def code(c):
+        return F.when(c == "1", F.lit(1)).when(c == "2", F.lit(2)).otherwise(F.lit(0))
+
     per_record = records.groupBy("record_id").agg(
-        F.struct(
-            F.min_by(_text(records, "gender_identity"), first_screen).alias("g"),
-            F.min_by(_text(records, "interview_age"), first_screen).alias("b"),
-        ).alias("f"),
-        F.struct(F.min_by(_text(records, "demo_ethnicity"), first_enrol).alias("e")).alias("w"),
+        F.min_by(code(_text(records, "gender_identity")), first_screen).alias("sex_code"),
+        F.min_by(iso_date_prefix(_text(records, "interview_age")), first_screen).alias("birth"),
+        F.min_by(code(_text(records, "demo_ethnicity")), first_enrol).alias("eth_code"),
     )
-    birth = iso_date_prefix(F.col("f.b"))
-    age = F.floor(F.datediff(F.lit(clock.today), birth) / F.lit(365.25)).cast("long")
+    age = F.floor(F.datediff(F.lit(clock.today), F.col("birth")) / F.lit(365.25)).cast("long")
     return (
         screening.select(F.col("export_pos").cast("long").alias("export_pos"), "record_id", race_label(screening).alias("race"))
         .join(per_record, "record_id", "left")
@@ -62,8 +65,8 @@ def demographic_profile(
             "export_pos",
             "record_id",
             "race",
-            recode(F.col("w.e"), ETHNICITY_LABELS, "Unknown").alias("ethnicity"),
-            recode(F.col("f.g"), SEX_LABELS, "Unknown").alias("sex"),
+            recode(F.col("eth_code").cast("string"), ETHNICITY_LABELS, "Unknown").alias("ethnicity"),
+            recode(F.col("sex_code").cast("string"), SEX_LABELS, "Unknown").alias("sex"),
             age.alias("age"),
         )
     )
