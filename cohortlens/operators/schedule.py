@@ -13,10 +13,10 @@ from cohortlens.config import DEFAULT_PROTOCOL, RSVP_LABELS, StudyClock, StudyPr
 from cohortlens.functions.numbers import strip_ws
 from cohortlens.functions.text import recode
 from cohortlens.functions.times import iso_instant, utc_date, utc_midnight, utc_text, wall_time
-from cohortlens.operators.relational import broadcast_bounded
 
-# A staff directory is a team roster; refuse to broadcast anything larger.
-MAX_STAFF_ROWS = 100_000
+# Clinicians inlined as a literal map at most; a longer list is joined instead,
+# which keeps plans small.
+MAX_INLINE_CLINICIANS = 1_000
 
 
 def start_instant():
@@ -57,24 +57,50 @@ def clinician_map(staff: DataFrame) -> DataFrame:
     )
 
 
+def _rsvp_label(status):
+    return F.coalesce(recode(status, RSVP_LABELS, None), F.lit(""))
+
+
 def resolve_attendees(events: DataFrame, staff: DataFrame) -> DataFrame:
     """Per event: the last attendee who is a clinician, and the RSVP of the last
     other attendee with an e-mail (missing status gives ``''``).
 
-    Attendees are exploded next to their event, matched to the broadcast
-    clinician list, and folded back per event with position-ordered maxima.
+    A clinician list of checked, bounded size becomes a literal map, and each
+    event's attendee array is resolved in place with higher-order functions:
+    no shuffle. A larger directory falls back to exploding attendees, joining
+    the list and folding back per event.
     """
-    clin = broadcast_bounded(clinician_map(staff).dropDuplicates(["email"]), MAX_STAFF_ROWS)
+    clinicians = clinician_map(staff).dropDuplicates(["email"])
+    rows = clinicians.limit(MAX_INLINE_CLINICIANS + 1).collect()
+    if len(rows) > MAX_INLINE_CLINICIANS:
+        return _resolve_by_join(events, clinicians)
+    if not rows:
+        lookup = F.create_map().cast("map<string,string>")
+    else:
+        lookup = F.create_map(*[F.lit(x) for r in rows for x in (r.email, r.first_name)])
+    with_email = F.filter(F.coalesce(F.col("attendees"), F.array()), lambda a: a["email"].isNotNull())
+    known = F.filter(with_email, lambda a: F.map_contains_key(lookup, a["email"]))
+    others = F.filter(with_email, lambda a: ~F.map_contains_key(lookup, a["email"]))
+    last_known = F.try_element_at(known, F.lit(-1))
+    last_other = F.try_element_at(others, F.lit(-1))
+    return events.select(
+        "fetch_id",
+        "item_pos",
+        F.when(last_known.isNotNull(), F.try_element_at(lookup, last_known["email"])).alias("clinician"),
+        F.when(last_other.isNotNull(), _rsvp_label(last_other["responseStatus"])).otherwise(F.lit("")).alias("participant_accepted"),
+    )
+
+
+def _resolve_by_join(events: DataFrame, clinicians: DataFrame) -> DataFrame:
     att = events.select("fetch_id", "item_pos", F.posexplode_outer("attendees").alias("apos", "a")).select(
         "fetch_id", "item_pos", "apos", F.col("a.email").alias("email"), F.col("a.responseStatus").alias("rsvp")
     )
-    matched = att.join(clin, "email", "left")
+    matched = att.join(clinicians, "email", "left")
     is_clin = F.col("email").isNotNull() & F.col("first_name").isNotNull()
     is_other = F.col("email").isNotNull() & F.col("first_name").isNull()
-    rsvp = F.coalesce(recode(F.col("rsvp"), RSVP_LABELS, None), F.lit(""))
     folded = matched.groupBy("fetch_id", "item_pos").agg(
         F.max(F.when(is_clin, F.struct("apos", "first_name"))).alias("c"),
-        F.max(F.when(is_other, F.struct("apos", rsvp.alias("r")))).alias("p"),
+        F.max(F.when(is_other, F.struct("apos", _rsvp_label(F.col("rsvp")).alias("r")))).alias("p"),
     )
     return folded.select(
         "fetch_id",

@@ -140,3 +140,12 @@ def test_today_is_the_site_date_for_timed_events_and_utc_for_all_day(spark):
     att = schedule.resolve_attendees(appts.select("fetch_id", "item_pos", "attendees"), spark.createDataFrame([], "email string, display_name string, username string, role string"))
     got = {r.item_pos: (r.Time, r.IsToday) for r in schedule.appointment_schedule(appts.drop("attendees"), att, early).collect()}
     assert got == {0: ("Tomorrow 09:00 AM", False), 1: ("Today (All Day)", True)}
+
+
+def test_attendee_resolution_paths_agree(spark, sf01):
+    events = calendars.union_calendars(spark.read.parquet(f"{sf01}/calendar_pages.parquet"), keep_attendees=True)
+    staff = spark.read.parquet(f"{sf01}/staff_directory.parquet")
+    inline = schedule.resolve_attendees(events, staff)
+    joined = schedule._resolve_by_join(events, schedule.clinician_map(staff).dropDuplicates(["email"]))
+    assert inline.count() == joined.count() > 0
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
