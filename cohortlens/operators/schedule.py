@@ -61,9 +61,10 @@ def _rsvp_label(status):
     return F.coalesce(recode(status, RSVP_LABELS, None), F.lit(""))
 
 
-def resolve_attendees(events: DataFrame, staff: DataFrame) -> DataFrame:
-    """Per event: the last attendee who is a clinician, and the RSVP of the last
-    other attendee with an e-mail (missing status gives ``''``).
+def with_attendees(events: DataFrame, staff: DataFrame) -> DataFrame:
+    """Adds ``clinician`` (the last attendee who is a clinician) and
+    ``participant_accepted`` (the RSVP of the last other attendee with an
+    e-mail; missing status gives ``''``) to each event row.
 
     A clinician list of checked, bounded size becomes a literal map, and each
     event's attendee array is resolved in place with higher-order functions:
@@ -73,7 +74,10 @@ def resolve_attendees(events: DataFrame, staff: DataFrame) -> DataFrame:
     clinicians = clinician_map(staff).dropDuplicates(["email"])
     rows = clinicians.limit(MAX_INLINE_CLINICIANS + 1).collect()
     if len(rows) > MAX_INLINE_CLINICIANS:
-        return _resolve_by_join(events, clinicians)
+        resolved = _resolve_by_join(events.select("fetch_id", "item_pos", "attendees"), clinicians)
+        return events.join(resolved, ["fetch_id", "item_pos"], "left").withColumn(
+            "participant_accepted", F.coalesce(F.col("participant_accepted"), F.lit(""))
+        )
     if not rows:
         lookup = F.create_map().cast("map<string,string>")
     else:
@@ -83,14 +87,20 @@ def resolve_attendees(events: DataFrame, staff: DataFrame) -> DataFrame:
     others = F.filter(with_email, lambda a: ~F.map_contains_key(lookup, a["email"]))
     last_known = F.try_element_at(known, F.lit(-1))
     last_other = F.try_element_at(others, F.lit(-1))
-    return events.select(
-        "fetch_id",
-        "item_pos",
-        F.when(last_known.isNotNull(), F.try_element_at(lookup, last_known["email"])).alias("clinician"),
-        F.when(last_other.isNotNull(), _rsvp_label(last_other["responseStatus"])).otherwise(F.lit("")).alias("participant_accepted"),
+    return events.withColumns(
+        {
+            "clinician": F.when(last_known.isNotNull(), F.try_element_at(lookup, last_known["email"])),
+            "participant_accepted": F.when(last_other.isNotNull(), _rsvp_label(last_other["responseStatus"])).otherwise(F.lit("")),
+        }
     )
 
 
+def resolve_attendees(events: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per event: ``fetch_id, item_pos, clinician, participant_accepted``
+    (see :func:`with_attendees`)."""
+    return with_attendees(events, staff).select("fetch_id", "item_pos", "clinician", "participant_accepted")
+
+
 def _resolve_by_join(events: DataFrame, clinicians: DataFrame) -> DataFrame:
     att = events.select("fetch_id", "item_pos", F.posexplode_outer("attendees").alias("apos", "a")).select(
         "fetch_id", "item_pos", "apos", F.col("a.email").alias("email"), F.col("a.responseStatus").alias("rsvp")
@@ -110,18 +120,17 @@ def _resolve_by_join(events: DataFrame, clinicians: DataFrame) -> DataFrame:
     )
 
 
-def appointment_schedule(
-    appointments: DataFrame, attendees: DataFrame, clock: StudyClock, protocol: StudyProtocol = DEFAULT_PROTOCOL
-) -> DataFrame:
+def appointment_schedule(appointments: DataFrame, clock: StudyClock, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
     """Readable appointment rows: ``Time, Event, Clinician, Session,
     Participant_Accepted, SortDate, IsToday``.
 
+    ``appointments`` carry the attendee columns of :func:`with_attendees`.
     Timed events use the wall time of ``start.dateTime`` (offset ignored)
     against the study site's local date; all-day events use the UTC date.
     """
     f = protocol.followup_title
     local_today = clock.as_of_utc.astimezone(ZoneInfo(protocol.local_time_zone)).date()
-    joined = appointments.join(attendees, ["fetch_id", "item_pos"], "left")
+    joined = appointments
     timed = F.col("start_date_time").isNotNull()
     w = wall_time(F.col("start_date_time"))
     all_day = F.try_to_date(F.col("start_date"), "yyyy-MM-dd")

@@ -71,7 +71,5 @@ def appointment_schedule(spark: SparkSession, data_dir: str, clock: StudyClock =
     """The coming week's participant appointments."""
     events = _events(spark, data_dir, keep_attendees=True)
     appointments = schedule.filter_appointments(schedule.scan_calendar_events(events, clock))
-    attendees = schedule.resolve_attendees(
-        appointments.select("fetch_id", "item_pos", "attendees"), read_table(spark, data_dir, "staff_directory")
-    )
-    return schedule.appointment_schedule(appointments.drop("attendees"), attendees, clock)
+    resolved = schedule.with_attendees(appointments, read_table(spark, data_dir, "staff_directory"))
+    return schedule.appointment_schedule(resolved, clock)

@@ -104,8 +104,7 @@ def test_schedule_resolves_times_clinicians_and_sessions(spark):
     )
     events = calendars.union_calendars(pages, keep_attendees=True)
     appts = schedule.filter_appointments(schedule.scan_calendar_events(events, CLOCK))
-    att = schedule.resolve_attendees(appts.select("fetch_id", "item_pos", "attendees"), staff)
-    got = {r.Event: r for r in schedule.appointment_schedule(appts.drop("attendees"), att, CLOCK).collect()}
+    got = {r.Event: r for r in schedule.appointment_schedule(schedule.with_attendees(appts, staff), CLOCK).collect()}
     assert set(got) == {"Focus Training Session - visit", "focus training session", "Clinician Follow-Up Interview:   Sam ", "clinician follow-up interview"}
     v = got["Focus Training Session - visit"]
     assert (v.Time, v.Clinician, v.Session, v.Participant_Accepted, v.IsToday) == ("Today 09:15 AM", "Dana", "Screening", "", True)
@@ -137,8 +136,8 @@ def test_today_is_the_site_date_for_timed_events_and_utc_for_all_day(spark):
     pages = spark.createDataFrame([(1, a, items)], PAGES)
     events = calendars.union_calendars(pages, keep_attendees=True)
     appts = schedule.filter_appointments(schedule.scan_calendar_events(events, early))
-    att = schedule.resolve_attendees(appts.select("fetch_id", "item_pos", "attendees"), spark.createDataFrame([], "email string, display_name string, username string, role string"))
-    got = {r.item_pos: (r.Time, r.IsToday) for r in schedule.appointment_schedule(appts.drop("attendees"), att, early).collect()}
+    no_staff = spark.createDataFrame([], "email string, display_name string, username string, role string")
+    got = {r.item_pos: (r.Time, r.IsToday) for r in schedule.appointment_schedule(schedule.with_attendees(appts, no_staff), early).collect()}
     assert got == {0: ("Tomorrow 09:00 AM", False), 1: ("Today (All Day)", True)}
 
 
