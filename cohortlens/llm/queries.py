@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, packing, simhash
+from cohortlens.llm import classifier, decontaminate, lines, packing, simhash
 from cohortlens.sources.tables import read_table
 
 
@@ -37,3 +37,24 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(overlap["items"], ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether its label was hidden from the model."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = classifier.score_documents(docs, read_table(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= classifier.ACCEPTED).cast("int")
+    return scored.select("doc_id", classifier.held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines taken out of each document because they repeat elsewhere, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_lines = F.size(F.split("text", "\n")).cast("bigint")
+    cleaned = lines.drop_repeated_lines(docs)
+    return cleaned.select(
+        "doc_id",
+        F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines_kept"),
+        F.col("removed_lines").cast("bigint").alias("n_lines_removed"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's folder for intermediate results, seen by all machines.
 
-    The folder is the one in ``spark.checkpoint.dir``; only a session without it
-    gets one, under its warehouse. Spark removes the files by itself where
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    It lies in the folder that ``spark.checkpoint.dir`` names; only a session without
+    that setting gets one, under its warehouse.
     """
-    spark = df.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
         named = spark.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder.
+
+    Spark removes the files by itself where
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint()

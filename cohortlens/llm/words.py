@@ -66,12 +66,13 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 class SpanHash:
-    """Hashes of arbitrary spans of one byte array, in constant time each."""
+    """Hashes of arbitrary spans of a sequence of bytes or 64-bit codes, in constant time each."""
 
     def __init__(self, data: np.ndarray):
         n = len(data)
+        codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
         self._sum = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _power(_BASE, n), out=self._sum[1:])
+        np.cumsum(codes * _power(_BASE, n), out=self._sum[1:])
         self._inverse = _power(_BASE_INVERSE, n + 1)
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
