@@ -77,11 +77,13 @@ def features(text: bytes | None, seen: np.ndarray) -> np.ndarray:
 
 
 def _feature_column(text: Column) -> Column:
-    @F.pandas_udf("array<int>")
+    """The features as bytes of 32-bit integers, which the driver holds without an object for each."""
+
+    @F.pandas_udf("binary")
     def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         seen = np.zeros(1 << FEATURE_BITS, bool)
         for texts in batches:
-            yield pd.Series([features(t, seen) for t in texts])
+            yield pd.Series([features(t, seen).tobytes() for t in texts])
 
     return of_batch(text.cast("binary"))
 
@@ -91,7 +93,7 @@ def _descend(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray) -> t
 
     Both classes have the same total cost, so a rare one counts as much as the other.
     """
-    values = [ratio[r] / max(1.0, np.sqrt(len(r))) for r in rows]
+    values = [(ratio[r] / max(1.0, np.sqrt(len(r)))).astype(np.float32) for r in rows]
     norms = [float(v @ v) + 1.0 for v in values]
     cost = {y: _COST * len(labels) / (2 * max(1, int((labels == y).sum()))) for y in (-1, 1)}
     weights, bias, dual = np.zeros(len(ratio)), 0.0, np.zeros(len(rows))
@@ -171,7 +173,7 @@ def train(
     # The ids are at most ``sample``, so they can go to every task.
     found = texts.join(F.broadcast(known), "id").select("id", "label", _feature_column(F.col("text")).alias("features"))
     rows = sorted(found.collect(), key=lambda r: (r.id, r.features))
-    return fit([np.array(r.features, np.int64) for r in rows], np.array([r.label for r in rows]))
+    return fit([np.frombuffer(r.features, np.int32) for r in rows], np.array([r.label for r in rows]))
 
 
 def quality_score(model: Model, text: Column) -> Column:
