@@ -6,12 +6,24 @@ and return a compact result: ids, counts and digests instead of texts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import classifier, decontaminate, lines, packing, simhash
+from cohortlens.llm import classifier, decontaminate, lines, packing, quality, simhash, urls, warc
+from cohortlens.llm.storage import shared_folder
 from cohortlens.sources.tables import read_table
 
+#: Host, path and verdict of each curated URL rule.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
@@ -58,3 +70,29 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
         F.col("removed_lines").cast("bigint").alias("n_lines_removed"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page again, by curated and learnt URL rules."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC records, read the archives back and report each record."""
+    path = f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
+    warc.write_archive(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archive(spark, path, with_data=False).where("last").select(
+        F.col("record_id").alias("page_id"),
+        F.col("size").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return quality.apply_quality_rules(docs).select("doc_id", *columns, "character_distance", "word_distance")
