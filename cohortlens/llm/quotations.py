@@ -37,6 +37,28 @@ def passages(messages: DataFrame) -> DataFrame:
     return found.withColumn("digest", F.sha2(_normal(F.col("text")), 256)).where(_normal(F.col("text")) != "")
 
 
+def _conversation_roots(parents: DataFrame, links: DataFrame) -> DataFrame:
+    """Smallest message of each conversation for every linked message.
+
+    Follows parents upwards, twice as far each time. The links to other ancestors mostly
+    stay within such a tree; the few that join two trees are solved as a graph.
+    """
+    up = checkpointed(parents.select("message_id", F.col("parent_id").alias("top")))
+    while True:
+        next_up = up.select(F.col("message_id").alias("top"), F.col("top").alias("above"))
+        higher = checkpointed(up.join(next_up, "top", "left").select("message_id", F.coalesce("above", "top").alias("top"), "above"))
+        up = higher.drop("above")
+        if higher.where("above is not null").isEmpty():
+            break
+    tops = up.unionByName(up.select(F.col("top").alias("message_id"), "top").distinct())
+    ends = links.join(tops, "message_id").select("original", F.col("top").alias("a"))
+    across = ends.join(tops.select(F.col("message_id").alias("original"), F.col("top").alias("b")), "original").where("a <> b")
+    joined = connected_components(across.select("a", "b")).select(F.col("node").alias("top"), "root")
+    trees = tops.join(joined, "top", "left").withColumn("tree", F.coalesce("root", "top"))
+    least = trees.groupBy("tree").agg(F.min("message_id").alias("root"))
+    return trees.select(F.col("message_id").alias("node"), "tree").join(least, "tree").select("node", "root")
+
+
 def rebuild_conversations(messages: DataFrame) -> DataFrame:
     """Link messages to those that they quote and return each conversation in reply order.
 
@@ -59,7 +81,7 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     links = quotes.join(firsts, same_box).where("first < place").select("message_id", "level", "passage", F.col("first.message_id").alias("original"))
     links = checkpointed(links)
     parents = links.groupBy("message_id").agg(F.min_by("original", F.struct("level", -F.col("passage"))).alias("parent_id"))
-    roots = connected_components(links.select(F.col("message_id").alias("a"), F.col("original").alias("b")))
+    roots = _conversation_roots(parents, links)
     own = F.transform(F.array_sort(F.collect_list(F.struct("passage", "text"))), lambda x: x["text"])
     texts = found.where("level = 0").groupBy("message_id").agg(F.array_join(own, "\n").alias("text"))
     joined = (
