@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import classifier, decontaminate, lines, packing, quality, simhash, urls, warc
+from cohortlens.llm import classifier, decontaminate, lines, packing, quality, repeats, simhash, urls, warc
 from cohortlens.llm.storage import shared_folder
 from cohortlens.sources.tables import read_table
 
@@ -96,3 +96,17 @@ def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return quality.apply_quality_rules(docs).select("doc_id", *columns, "character_distance", "word_distance")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document in strings of 200 bytes that also start elsewhere, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found, spans = repeats.repeated_spans(docs, length=200), F.col("repeats.spans")
+    n_removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size(spans).cast("bigint").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
