@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,13 +45,15 @@ def _conversation_roots(parents: DataFrame, links: DataFrame) -> DataFrame:
     Follows parents upwards, twice as far each time. The links to other ancestors mostly
     stay within such a tree; the few that join two trees are solved as a graph.
     """
-    up = checkpointed(parents.select("message_id", F.col("parent_id").alias("top")))
-    while True:
-        next_up = up.select(F.col("message_id").alias("top"), F.col("top").alias("above"))
-        higher = checkpointed(up.join(next_up, "top", "left").select("message_id", F.coalesce("above", "top").alias("top"), "above"))
-        up = higher.drop("above")
-        if higher.where("above is not null").isEmpty():
-            break
+    table = active = checkpointed(parents.select("message_id", F.col("parent_id").alias("top")))
+    done = []
+    while not active.isEmpty():
+        above = table.select(F.col("message_id").alias("top"), F.col("top").alias("above"))
+        higher = checkpointed(active.join(above, "top", "left"))
+        done.append(higher.where("above is null").select("message_id", "top"))
+        active = higher.where("above is not null").select("message_id", F.col("above").alias("top"))
+        table = reduce(DataFrame.unionByName, done, active)
+    up = table
     tops = up.unionByName(up.select(F.col("top").alias("message_id"), "top").distinct())
     ends = links.join(tops, "message_id").select("original", F.col("top").alias("a"))
     across = ends.join(tops.select(F.col("message_id").alias("original"), F.col("top").alias("b")), "original").where("a <> b")
