@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.storage import checkpointed
+from cohortlens.llm.storage import written
 from cohortlens.llm.words import BLOCK_BYTES, SpanHash, blocks, mix
 
 LENGTH = 200
@@ -86,15 +86,30 @@ def _run_table(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInPandas(scan, "doc bigint, start bigint, n int, sample bigint, whole bigint")
 
 
-def _ranked(runs: DataFrame) -> DataFrame:
+def _rank_table(docs: DataFrame, length: int) -> DataFrame:
+    """How often each rank occurs in each block of text, and the smallest document with it."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            docs = batch["doc"].to_numpy()
+            for r in suffix_runs(batch["text"].tolist(), length):
+                order = np.lexsort((docs[r.text], r.whole))
+                _, first, copies = np.unique(r.whole[order], return_index=True, return_counts=True)
+                own = order[first]
+                yield pd.DataFrame({"sample": r.sample[own], "whole": r.whole[own], "copies": copies, "first": docs[r.text[own]]})
+
+    return docs.mapInPandas(scan, "sample bigint, whole bigint, copies bigint, first bigint")
+
+
+def _ranked(runs: DataFrame, ranks: DataFrame) -> DataFrame:
     """Runs whose cover sample is elsewhere too, with what is known from ranks alone.
 
     Runs of the same rank, equal in all of their bytes, are repeated (``again``) and
     need no comparison; one of them stands for all in the bucket, if the bucket has
-    runs of other ranks (``shown``). Aggregates before it joins, so that a passage in
-    a third of all documents is one row.
+    runs of other ranks (``shown``). Ranks are counted in each block before they are
+    dealt out by sample, once for both sums and their join.
     """
-    ranks = runs.groupBy("sample", "whole").agg(F.count("*").alias("copies"), F.min("doc").alias("first"))
+    ranks = ranks.repartition("sample").groupBy("sample", "whole").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"))
     buckets = ranks.groupBy("sample").agg(F.sum("copies").alias("runs"), F.count("*").alias("ranks")).where("runs > 1")
     known = ranks.join(buckets, "sample").select("sample", "whole", "copies", "first", "ranks")
     again = F.col("copies") > 1
@@ -216,7 +231,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, text_column: str = "te
     size = F.octet_length(text_column)
     # Rows with equal texts share a key; they are counted before one of them is read.
     texts = docs.where(size >= length).select(key.alias("doc"), F.col(text_column).cast("binary").alias("text"))
-    ranked = checkpointed(_ranked(_run_table(texts, length)))
+    ranked = written(_ranked(_run_table(texts, length), _rank_table(texts, length)))
     compared = _compared(_shown_runs(texts, ranked, length), length)
     found = ranked.where("again").select("doc", "start", "n").unionByName(compared)
     spans = found.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list("start").alias("__start"), F.collect_list("n").alias("__n"))
