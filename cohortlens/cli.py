@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from cohortlens.config import StudyClock
 from cohortlens.plans import compliance, documents, followups, publish, records, targets
-from cohortlens.plans.context import REPORT_CLOCK
 
 # Reports a user can write one at a time; each takes (spark, data_dir, clock).
 SINGLE_REPORTS = {
@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     for s in (pub, one):
         s.add_argument("--data", required=True, help="folder of landed Parquet tables")
         s.add_argument("--out", required=True, help="output folder")
-        s.add_argument("--as-of", default=None, help="evaluation instant, yyyy-MM-dd HH:mm:ss UTC")
+        s.add_argument("--as-of", default=None, help="evaluation instant, yyyy-MM-dd HH:mm:ss UTC; now if left out")
     pub.add_argument("--parallelism", type=int, default=4, help="reports submitted at once")
     return p
 
@@ -59,7 +59,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command; returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName("cohortlens").getOrCreate()
-    clock = StudyClock.parse(args.as_of) if args.as_of else REPORT_CLOCK
+    clock = StudyClock.parse(args.as_of or f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}")
     if args.command == "publish":
         status = publish.publish_reports(spark, args.data, args.out, clock, parallelism=args.parallelism)
         failed = status.filter("status = 'failed'").count()

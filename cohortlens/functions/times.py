@@ -22,7 +22,7 @@ def _parse_utc(text: Column, pattern: str) -> Column:
 def iso_date_prefix(c: Column) -> Column:
     """A valid ``yyyy-MM-dd`` at the start of ``c`` when the rest is empty or
     begins with a space or ``T``; otherwise null (``''``, ``'NA'``, other layouts)."""
-    ok = c.rlike(r"(?s)^\d{4}-\d{2}-\d{2}([ T].*)?$")
+    ok = c.rlike(r"(?s)^\d{4}-\d{2}-\d{2}([ T].*)?\z")
     return F.when(ok, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortlens.config import AGE_BANDS, DEFAULT_PROTOCOL, ETHNICITY_LABELS, RACE_LABELS, SEX_LABELS, StudyClock, StudyProtocol
 from cohortlens.functions.numbers import fixed1, percent_text
 from cohortlens.functions.text import recode
-from cohortlens.functions.times import iso_date_prefix
 
 
 def _text(df: DataFrame, name: str) -> Column:
@@ -52,9 +51,10 @@ def demographic_profile(
     def code(c):
         return F.when(c == "1", F.lit(1)).when(c == "2", F.lit(2)).otherwise(F.lit(0))
 
-    per_record = records.groupBy("record_id").agg(
+    both_events = records.filter(event.isin(protocol.screening_event, protocol.enrollment_event))
+    per_record = both_events.groupBy("record_id").agg(
         F.min_by(code(_text(records, "gender_identity")), first_screen).alias("sex_code"),
-        F.min_by(iso_date_prefix(_text(records, "interview_age")), first_screen).alias("birth"),
+        F.min_by(F.try_to_date(F.substring(_text(records, "interview_age"), 1, 10), "yyyy-MM-dd"), first_screen).alias("birth"),
         F.min_by(code(_text(records, "demo_ethnicity")), first_enrol).alias("eth_code"),
     )
     age = F.floor(F.datediff(F.lit(clock.today), F.col("birth")) / F.lit(365.25)).cast("long")

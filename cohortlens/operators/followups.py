@@ -141,12 +141,12 @@ def distinct_flagged_records(spark: SparkSession, tagged: DataFrame) -> DataFram
     return counts.select(F.inline(F.array(*[F.struct(F.lit(t).alias("tag"), F.col(t).alias("records")) for t in TAGS])))
 
 
-def approx_distinct_flagged_records(tagged: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_flagged_records(tagged: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct records per tag and log month over the whole log.
 
     Uses mergeable HLL sketches (``hll_sketch_agg``): below a few hundred
     distinct values the sketch holds exact coupons, above that the relative
-    error is about 1.04 / sqrt(2^lg_k) (1.6% at the default).
+    error is about 1.04 / sqrt(2^lg_k) (0.8% at the default).
     """
     timed = tagged.filter(F.col("log_ts").isNotNull() & _any_tag())
     long = timed.select(

@@ -8,13 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most
-    ``max_rows`` rows; a larger input is left to the planner's own join choice."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def day_spine(spark: SparkSession, first: dt.date, last: dt.date, name: str = "day") -> DataFrame:
     """One row per calendar day from ``first`` to ``last`` inclusive."""
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name))

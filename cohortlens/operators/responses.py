@@ -17,17 +17,15 @@ def _cutoff_micros(clock: StudyClock, days_back: int) -> int:
     return int(cut.timestamp()) * 1_000_000
 
 
-def _column_index(timestamp_col: int | str, columns=RESPONSE_COLUMNS) -> int:
-    """1-based index of the timestamp column, by position or by name."""
-    if isinstance(timestamp_col, str):
-        names = [c.replace(" ", "_") for c in columns]
-        key = timestamp_col.replace(" ", "_")
-        if key not in names:
-            raise ValueError(f"unknown timestamp column {timestamp_col!r}")
-        return names.index(key) + 1
-    if timestamp_col < 1 or timestamp_col > len(columns):
-        raise ValueError(f"timestamp column index out of range: {timestamp_col}")
-    return int(timestamp_col)
+def _column_index(timestamp_col: int | str, header: Column) -> Column:
+    """1-based index of the timestamp column, by position or by its name in the
+    document's own header (spaces and underscores are alike); 0 if it has none."""
+    if isinstance(timestamp_col, int):
+        if timestamp_col < 1:
+            raise ValueError(f"timestamp column index out of range: {timestamp_col}")
+        return F.when(F.size(header) >= timestamp_col, F.lit(timestamp_col)).otherwise(F.lit(0))
+    names = F.transform(header, lambda c: F.replace(c, F.lit(" "), F.lit("_")))
+    return F.coalesce(F.array_position(names, timestamp_col.replace(" ", "_")).cast("int"), F.lit(0))
 
 
 def _is_recent(cell: Column, cutoff: int) -> Column:
@@ -42,13 +40,12 @@ def recent_responses(
 
     Counted inside each document's array, so no rows are exploded or shuffled.
     """
-    idx = _column_index(timestamp_col)
+    idx = _column_index(timestamp_col, F.col("values")[0])
     cutoff = _cutoff_micros(clock, days_back)
     docs = grids.filter(F.col("tab_name") == tab)
     data = F.slice(F.coalesce(F.col("values"), F.array()), 2, F.greatest(F.size(F.coalesce(F.col("values"), F.array())) - 1, F.lit(1)))
-    header_len = F.size(F.col("values")[0])
     recent = F.size(
-        F.filter(data, lambda r: F.when(header_len >= idx, _is_recent(F.try_element_at(r, F.lit(idx)), cutoff)).otherwise(F.lit(False)))
+        F.filter(data, lambda r: F.when(idx > 0, _is_recent(F.try_element_at(r, idx), cutoff)).otherwise(F.lit(False)))
     )
     return docs.select(
         F.col("fetch_id").cast("long").alias("fetch_id"),
@@ -63,7 +60,7 @@ def recent_response_rows(
     grids: DataFrame, clock: StudyClock, days_back: int = 14, timestamp_col: int | str = 1, tab: str = "Form Responses 1"
 ) -> DataFrame:
     """The recent data rows themselves, with ``ts`` parsed from the timestamp column."""
-    idx = _column_index(timestamp_col)
+    idx = _column_index(timestamp_col, F.col("_header"))
     cutoff = _cutoff_micros(clock, days_back)
     rows = grid_rows(grids.filter(F.col("tab_name") == tab), RESPONSE_COLUMNS, raw_cell=idx)
     return (

@@ -14,10 +14,6 @@ from cohortlens.functions.numbers import strip_ws
 from cohortlens.functions.text import recode
 from cohortlens.functions.times import iso_instant, utc_date, utc_midnight, utc_text, wall_time
 
-# Clinicians inlined as a literal map at most; a longer list is joined instead,
-# which keeps plans small.
-MAX_INLINE_CLINICIANS = 1_000
-
 
 def start_instant():
     """Event start: ``start.dateTime`` with its offset (UTC when bare), else
@@ -66,32 +62,12 @@ def with_attendees(events: DataFrame, staff: DataFrame) -> DataFrame:
     ``participant_accepted`` (the RSVP of the last other attendee with an
     e-mail; missing status gives ``''``) to each event row.
 
-    A clinician list of checked, bounded size becomes a literal map, and each
-    event's attendee array is resolved in place with higher-order functions:
-    no shuffle. A larger directory falls back to exploding attendees, joining
-    the list and folding back per event.
+    Attendees are matched to the clinicians by e-mail and folded back per event.
     """
     clinicians = clinician_map(staff).dropDuplicates(["email"])
-    rows = clinicians.limit(MAX_INLINE_CLINICIANS + 1).collect()
-    if len(rows) > MAX_INLINE_CLINICIANS:
-        resolved = _resolve_by_join(events.select("fetch_id", "item_pos", "attendees"), clinicians)
-        return events.join(resolved, ["fetch_id", "item_pos"], "left").withColumn(
-            "participant_accepted", F.coalesce(F.col("participant_accepted"), F.lit(""))
-        )
-    if not rows:
-        lookup = F.create_map().cast("map<string,string>")
-    else:
-        lookup = F.create_map(*[F.lit(x) for r in rows for x in (r.email, r.first_name)])
-    with_email = F.filter(F.coalesce(F.col("attendees"), F.array()), lambda a: a["email"].isNotNull())
-    known = F.filter(with_email, lambda a: F.map_contains_key(lookup, a["email"]))
-    others = F.filter(with_email, lambda a: ~F.map_contains_key(lookup, a["email"]))
-    last_known = F.try_element_at(known, F.lit(-1))
-    last_other = F.try_element_at(others, F.lit(-1))
-    return events.withColumns(
-        {
-            "clinician": F.when(last_known.isNotNull(), F.try_element_at(lookup, last_known["email"])),
-            "participant_accepted": F.when(last_other.isNotNull(), _rsvp_label(last_other["responseStatus"])).otherwise(F.lit("")),
-        }
+    resolved = _resolve_by_join(events.select("fetch_id", "item_pos", "attendees"), clinicians)
+    return events.join(resolved, ["fetch_id", "item_pos"], "left").withColumn(
+        "participant_accepted", F.coalesce(F.col("participant_accepted"), F.lit(""))
     )
 
 
@@ -105,9 +81,9 @@ def _resolve_by_join(events: DataFrame, clinicians: DataFrame) -> DataFrame:
     att = events.select("fetch_id", "item_pos", F.posexplode_outer("attendees").alias("apos", "a")).select(
         "fetch_id", "item_pos", "apos", F.col("a.email").alias("email"), F.col("a.responseStatus").alias("rsvp")
     )
-    matched = att.join(clinicians, "email", "left")
-    is_clin = F.col("email").isNotNull() & F.col("first_name").isNotNull()
-    is_other = F.col("email").isNotNull() & F.col("first_name").isNull()
+    matched = att.join(clinicians.withColumn("known", F.lit(True)), "email", "left")
+    is_clin = F.col("email").isNotNull() & F.col("known").isNotNull()
+    is_other = F.col("email").isNotNull() & F.col("known").isNull()
     folded = matched.groupBy("fetch_id", "item_pos").agg(
         F.max(F.when(is_clin, F.struct("apos", "first_name"))).alias("c"),
         F.max(F.when(is_other, F.struct("apos", _rsvp_label(F.col("rsvp")).alias("r")))).alias("p"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.sources.records import MAX_DICTIONARY_FIELDS, scan_dictionary, text_or_blank
+from cohortlens.sources.records import scan_dictionary, text_or_blank
 
 _SUFFIX = r"_(timestamp|complete)$"
 
@@ -26,9 +26,7 @@ def discover_instruments(dictionary: DataFrame) -> DataFrame:
 
 def instrument_names(dictionary: DataFrame) -> list[str]:
     """Instrument names in definition order (collects only the bounded dictionary)."""
-    rows = discover_instruments(dictionary).orderBy("position").limit(MAX_DICTIONARY_FIELDS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_FIELDS:
-        raise ValueError("too many survey instruments for a data dictionary")
+    rows = discover_instruments(dictionary).orderBy("position").collect()
     return [r.instrument for r in rows]
 
 

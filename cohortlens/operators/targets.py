@@ -1,8 +1,7 @@
 """Enrollment and screening against the monthly plan.
 
-The plan is a fixed dimension table with one row per month, so it is
-broadcast behind a row-count check. Lookups never fan out: each report day
-matches at most one plan row.
+The plan is a dimension table with one row per month. Days are joined to it on
+their month, so each report day matches at most one plan row.
 """
 
 from __future__ import annotations
@@ -16,11 +15,7 @@ from cohortlens.config import DEFAULT_PROTOCOL, StudyClock, StudyProtocol
 from cohortlens.functions.numbers import percent_text, round_half_even
 from cohortlens.functions.text import signed_int_text
 from cohortlens.operators.enrollment import MONTH_ABBREVIATIONS, MONTH_NAMES
-from cohortlens.operators.relational import broadcast_bounded, day_spine
-
-# A plan holds one row per study month; anything larger is not a plan.
-MAX_PLAN_ROWS = 10_000
-
+from cohortlens.operators.relational import day_spine
 
 def plan_label(day: dt.date) -> str:
     """A month as the plan writes it: ``1-Jun-26``."""
@@ -40,30 +35,30 @@ def target_for_month(spark: SparkSession, plan: DataFrame, clock: StudyClock) ->
     )
 
 
-def plan_coverage(plan: DataFrame) -> DataFrame:
-    """Each plan month with the start of the next plan month (null for the last):
-    the span of days for which it is the latest row on or before the day."""
-    months = plan.filter(F.col("month").isNotNull()).select("month", "target", "total")
-    # The plan is a bounded dimension table; ordering it in one partition is cheap.
-    w = Window.orderBy("month")
-    return months.withColumn("next_month", F.lead("month").over(w))
+def plan_by_month(months: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each of ``months`` (column ``month``): the latest plan row up to it, as
+    ``plan_month, target, total``; null before the first one."""
+    known = plan.filter(F.col("month").isNotNull()).select("month", F.struct(F.col("month").alias("plan_month"), "target", "total").alias("row"))
+    every = months.select("month", F.lit(None).cast(known.schema["row"].dataType).alias("row")).unionByName(known)
+    one = every.groupBy("month").agg(F.max("row").alias("row"))
+    # One row per month, so ordering them in one partition is cheap.
+    latest = F.last("row", ignorenulls=True).over(Window.orderBy("month"))
+    return one.select("month", latest.alias("row")).select("month", "row.*")
 
 
 def asof_targets(days: DataFrame, plan: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL, day_col: str = "day") -> DataFrame:
     """Backward as-of lookup for every row of ``days``: the plan row of the
     day's month, else the latest earlier plan row, else the default target.
     Adds ``target, total, source`` (``month``, ``earlier`` or ``default``)."""
-    cov = broadcast_bounded(plan_coverage(plan), MAX_PLAN_ROWS).alias("p")
-    d = F.col(day_col)
-    joined = days.join(
-        cov, (d >= F.col("p.month")) & (F.col("p.next_month").isNull() | (d < F.col("p.next_month"))), "left"
-    )
+    month = F.trunc(F.col(day_col), "month")
+    by_month = plan_by_month(days.select(month.alias("month")).distinct(), plan).alias("p")
+    joined = days.join(by_month, month == F.col("p.month"), "left")
     return joined.select(
         *[F.col(c) for c in days.columns],
         F.coalesce(F.col("p.target"), F.lit(protocol.default_target)).cast("int").alias("target"),
         F.coalesce(F.col("p.total"), F.lit(protocol.default_total)).cast("int").alias("total"),
-        F.when(F.col("p.month").isNull(), F.lit("default"))
-        .when(F.col("p.month") == F.trunc(d, "month"), F.lit("month"))
+        F.when(F.col("p.plan_month").isNull(), F.lit("default"))
+        .when(F.col("p.plan_month") == F.col("p.month"), F.lit("month"))
         .otherwise(F.lit("earlier"))
         .alias("source"),
     )

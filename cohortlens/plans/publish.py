@@ -1,8 +1,8 @@
 """Daily rebuild: compute every dashboard report for one date.
 
-Each report is written as the ``as_of_date=<date>`` partition of its own
-Parquet table with dynamic partition overwrite, so a rerun for the same date
-replaces only that date. Reports are isolated: a failing one is recorded in
+Each report is written in its reading order to the ``as_of_date=<date>`` folder
+of its own Parquet table, so a rerun for the same date replaces only that date,
+also when the report has become empty. Reports are isolated: a failing one is recorded in
 the status table and the others still publish. Row counts come from an
 ``Observation`` on the written data, not from a second pass. Intermediates
 that several reports share are computed once (:class:`SharedInputs`).
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.config import StudyClock
-from cohortlens.operators import demographics, enrollment, gamified, screening
+from cohortlens.operators import demographics, enrollment, gamified, ordering, screening
 from cohortlens.operators import targets as tg
 from cohortlens.plans import compliance, documents, followups, records, targets
 from cohortlens.plans.context import REPORT_CLOCK, prepare, work_root
@@ -106,6 +106,16 @@ REPORTS: dict[str, Callable[[SharedInputs], DataFrame]] = {
 }
 
 
+# Reports that staff read from the top.
+REPORT_ORDER: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "participant_summary": ordering.sort_most_behind,
+    "session_compliance": ordering.sort_most_behind,
+    "upcoming_followups": ordering.sort_most_urgent,
+    "monthly_enrollment": ordering.sort_months_newest_first,
+    "appointment_schedule": ordering.sort_appointments,
+}
+
+
 def standalone(fn: ReportFn) -> Callable[[SharedInputs], DataFrame]:
     """Adapt a ``(spark, data_dir, clock)`` report to the rebuild's report table."""
     return lambda s: fn(s.spark, s.data_dir, s.clock)
@@ -131,10 +141,13 @@ def run_stamp(clock: StudyClock, zone: str = "America/Chicago") -> str:
 
 
 def publish_report(df: DataFrame, path: str, clock: StudyClock) -> int:
-    """Write one report as its ``as_of_date`` partition; returns rows written."""
+    """Write one report as its ``as_of_date`` partition; returns rows written.
+
+    The partition's own folder is overwritten, so that no rows replace old ones too.
+    """
     obs = Observation()
-    observed = df.withColumn("as_of_date", F.lit(clock.today)).observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(path)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("overwrite").parquet(f"{path}/as_of_date={clock.today.isoformat()}")
     return int(obs.get["rows"])
 
 
@@ -158,22 +171,22 @@ def publish_reports(
     def run(item):
         name, fn = item
         try:
-            return (name, "ok", publish_report(fn(shared), f"{out_root}/{name}", clock), None)
+            in_order = REPORT_ORDER.get(name, lambda df: df)
+            return (name, "ok", publish_report(in_order(fn(shared)), f"{out_root}/{name}", clock), None)
         except Exception as err:
-            return (name, "failed", None, "".join(traceback.format_exception_only(err)).strip()[:2000])
+            return (name, "failed", None, "".join(traceback.format_exception_only(err)).strip())
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         statuses = list(pool.map(run, (reports or REPORTS).items()))
     status = spark.createDataFrame(statuses, STATUS_SCHEMA).select(
         "report",
-        F.lit(clock.today).alias("as_of_date"),
         "status",
         "row_count",
         "error",
         F.lit(run_stamp(clock)).alias("run_stamp"),
     )
     status_path = f"{out_root}/_status"
-    status.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(status_path)
+    status.coalesce(1).write.mode("overwrite").parquet(f"{status_path}/as_of_date={clock.today.isoformat()}")
     return (
         spark.read.parquet(status_path)
         .filter(F.col("as_of_date") == F.lit(clock.today))

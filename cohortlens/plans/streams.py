@@ -9,41 +9,36 @@ from cohortlens.sources import audit
 from cohortlens.sources.tables import read_table, table_path
 from cohortlens.streaming import audit_dedup, gameplay_counts
 
-STREAM_TIMEOUT_SECONDS = 3600
-
-
-def _await(query) -> None:
-    finished = query.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.id} did not finish in {STREAM_TIMEOUT_SECONDS}s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
 
 def _landed(data_dir: str, name: str) -> str:
-    """Stream source for a landed table: a glob on its path, which covers both
-    a single Parquet file and a folder of part files."""
-    return f"{table_path(data_dir, name)}*"
+    """Stream source for a landed table, a single Parquet file or a folder of part
+    files. Streams read folders or patterns, so this is a pattern for that one name."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def gameplay_stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gameplay_stream_weekly_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the weekly-maximum stream over the landed gameplay sheet until all
-    available rows are processed; return the maintained table."""
+    available rows are processed; return the maintained table.
+
+    ``folder`` holds the table and the stream's checkpoint. A run with the same
+    folder goes on where the last one ended; without one, a new folder is used.
+    """
     prepare(spark)
-    folder = run_folder(spark, "gameplay_weekly_max")
+    folder = folder or run_folder(spark, "gameplay_weekly_max")
     query = gameplay_counts.start_weekly_max_stream(spark, _landed(data_dir, "gameplay_log"), f"{folder}/table", f"{folder}/checkpoint")
-    _await(query)
+    query.awaitTermination()
     return gameplay_counts.read_weekly_max(spark, f"{folder}/table")
 
 
-def audit_log_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_log_stream_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the de-duplicating audit-log stream over the landed log until all
-    available rows are processed; return the log table."""
+    available rows are processed; return the log table. ``folder`` is as in
+    :func:`gameplay_stream_weekly_counts`."""
     prepare(spark)
-    folder = run_folder(spark, "audit_dedup")
+    folder = folder or run_folder(spark, "audit_dedup")
     query = audit_dedup.start_audit_dedup_stream(spark, _landed(data_dir, "audit_log"), f"{folder}/table", f"{folder}/checkpoint")
-    _await(query)
+    query.awaitTermination()
     return audit_dedup.read_deduplicated(spark, f"{folder}/table")
 
 

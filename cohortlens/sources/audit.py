@@ -73,6 +73,11 @@ def log_table_rows(raw: DataFrame) -> DataFrame:
     ).dropDuplicates(["log_id"])
 
 
+def log_dates(raw: DataFrame) -> DataFrame:
+    """The distinct ``log_date`` values of an export."""
+    return with_log_time(raw).select(utc_date(F.col("log_ts")).alias("log_date")).distinct()
+
+
 def touched_log_keys(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
     """``log_date, log_id`` of the table entries on the dates ``incoming`` covers.
 
@@ -101,12 +106,12 @@ def merge_audit_log(spark: SparkSession, raw: DataFrame, table_path: str) -> Non
     # Appending an empty frame creates the table when it does not exist yet and
     # changes nothing otherwise; reads then use the declared schema.
     incoming.limit(0).write.mode("append").partitionBy("log_date").parquet(table_path)
-    touched = touched_log_keys(spark, incoming, table_path).select(F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id"))
+    touched = touched_log_keys(spark, log_dates(raw), table_path).select(F.col("log_date").alias("t_date"), F.col("log_id").alias("t_id"))
     incoming = incoming.join(
         touched, incoming["log_date"].eqNullSafe(touched["t_date"]) & (incoming["log_id"] == touched["t_id"]), "left_anti"
     )
-    # One task per date writes one file per date partition for this merge.
-    rows = incoming.select(*LOG_TABLE_COLUMNS).repartition("log_date")
+    # Gathers each date in few files; a date with very many rows is split over several tasks.
+    rows = incoming.select(*LOG_TABLE_COLUMNS).hint("rebalance", "log_date")
     rows.write.mode("append").partitionBy("log_date").parquet(table_path)
 
 

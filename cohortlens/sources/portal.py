@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,9 @@ _CSV_RECORDS = T.ArrayType(T.ArrayType(T.StringType()))
 @F.pandas_udf(_CSV_RECORDS)
 def csv_records(texts: pd.Series) -> pd.Series:
     """Split CSV text into records of fields (RFC 4180: quoted fields, doubled
-    quotes, line breaks inside quotes, LF or CRLF). Blank lines are skipped."""
+    quotes, line breaks inside quotes, LF or CRLF). Blank lines are skipped;
+    fields may be of any length."""
+    csv.field_size_limit(sys.maxsize)
 
     def parse(text):
         if text is None:
@@ -105,22 +108,25 @@ def _decoded_payloads(downloads: DataFrame) -> DataFrame:
     require_columns(downloads, ("download_id", "body"), "portal downloads")
     parsed = downloads.select(
         F.col("download_id").cast("long").alias("download_id"),
-        F.from_json(F.col("body"), _PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("payload"),
+        # As the only element of an array, the body has to be JSON to its end.
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA)).alias("payloads"),
         F.get_json_object(F.col("body"), "$").isNotNull().alias("looks_json"),
-    )
+    ).withColumn("payload", F.when(F.size("payloads") == 1, F.get("payloads", F.lit(0))))
     content = F.get(F.filter(F.col("payload.components"), lambda c: c["effects"]["download"]["content"].isNotNull()), 0)[
         "effects"
     ]["download"]["content"]
     b64 = F.regexp_replace(content, r"[\r\n]", "")
     valid_b64 = b64.rlike(r"^[A-Za-z0-9+/]*={0,2}$") & (F.length(b64) % 4 == 0)
     decoded = F.when(valid_b64, F.try_to_binary(b64, F.lit("base64")))
+    text = F.try_validate_utf8(decoded.cast("string"))
     return parsed.select(
         "download_id",
         F.when(~F.col("looks_json") | F.col("payload").isNull(), F.lit("body is not JSON"))
         .when(content.isNull(), F.lit("no download content"))
         .when(decoded.isNull(), F.lit("invalid base64"))
+        .when(text.isNull(), F.lit("content is not UTF-8"))
         .alias("reason"),
-        F.decode(decoded, "UTF-8").alias("csv_text"),
+        F.regexp_replace(text, "^\\uFEFF", "").alias("csv_text"),
     )
 
 
@@ -130,8 +136,9 @@ def unpack_embedded_csv(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(rows, rejects)``. ``rows``: one row per CSV data record with
     ``download_id``, 1-based ``line`` and the seven session columns (``NA``
     is null, empty numbers are null, empty text stays ``''``). ``rejects``:
-    ``download_id, reason`` for bodies that are not JSON, carry no download
-    content or hold invalid base64.
+    ``download_id, reason`` for bodies that are not JSON as a whole, carry no
+    download content, or hold invalid base64 or text that is not UTF-8. A
+    byte-order mark before the header is ignored.
     """
     payloads = _decoded_payloads(downloads)
     rejects = payloads.filter(F.col("reason").isNotNull()).select("download_id", "reason")

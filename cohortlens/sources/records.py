@@ -19,8 +19,6 @@ from cohortlens.config import ID_COLUMN_CANDIDATES
 from cohortlens.sources.tables import require_columns
 
 RECORD_KEYS = ("export_pos", "record_id", "redcap_event_name")
-# A dictionary is a schema description; refuse to pull more names than this.
-MAX_DICTIONARY_FIELDS = 100_000
 
 
 def scan_dictionary(raw: DataFrame) -> DataFrame:
@@ -35,14 +33,12 @@ def scan_dictionary(raw: DataFrame) -> DataFrame:
 def dictionary_fields(dictionary: DataFrame, forms: Sequence[str] | None = None) -> list[tuple[str, str]]:
     """``(field_name, field_type)`` pairs in field order, optionally for some forms.
 
-    Only the dictionary (a bounded schema description) is collected.
+    Only the names are collected: they are the schema of the result.
     """
     d = scan_dictionary(dictionary)
     if forms is not None:
         d = d.filter(F.col("form_name").isin(list(forms)))
-    rows = d.orderBy("field_order", "field_name").limit(MAX_DICTIONARY_FIELDS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_FIELDS:
-        raise ValueError("data dictionary is larger than a schema description should be")
+    rows = d.orderBy("field_order", "field_name").collect()
     return [(r.field_name, r.field_type) for r in rows]
 
 

@@ -27,11 +27,12 @@ def _named_cell(header: Column, row: Column, name: str) -> Column:
 
 
 def grid_rows(
-    grids: DataFrame, columns: Sequence[str] = RESPONSE_COLUMNS, values: str = "values", raw_cell: int | None = None
+    grids: DataFrame, columns: Sequence[str] = RESPONSE_COLUMNS, values: str = "values", raw_cell: Column | None = None
 ) -> DataFrame:
     """Data rows of every grid: ``fetch_id, row_number`` (1 after the header)
     and one column per name in ``columns`` matched against the header; with
-    ``raw_cell``, also ``_raw_cell``, the cell at that 1-based position.
+    ``raw_cell``, also ``_raw_cell``, the cell at that 1-based position, which may
+    depend on ``_header``; 0 gives null.
 
     Short rows give null for missing cells; cells past the header are
     dropped; null or header-only grids give no rows.
@@ -47,8 +48,8 @@ def grid_rows(
         F.col("_pos").cast("int").alias("row_number"),
         *[_named_cell(F.col("_header"), F.col("_row"), c).alias(c) for c in columns],
         *(
-            [F.when(F.size("_header") >= raw_cell, F.try_element_at(F.col("_row"), F.lit(raw_cell))).alias("_raw_cell")]
-            if raw_cell
+            [F.when(raw_cell > 0, F.try_element_at(F.col("_row"), raw_cell)).alias("_raw_cell")]
+            if raw_cell is not None
             else []
         ),
     )

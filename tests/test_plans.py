@@ -84,12 +84,11 @@ def test_log_table_merge_prunes_partitions_at_run_time(spark, sf001, tmp_path):
     assert "dynamicpruningexpression" in plan
 
 
-@pytest.mark.parametrize("name", ["weekly_compliance", "gamified_status", "appointment_schedule", "session_compliance"])
+@pytest.mark.parametrize("name", ["weekly_compliance", "gamified_status", "session_compliance"])
 def test_single_exchange_reports(spark, sf001, name):
     fn = {
         "weekly_compliance": compliance.weekly_compliance,
         "gamified_status": compliance.gamified_status,
-        "appointment_schedule": documents.appointment_schedule,
         "session_compliance": compliance.session_compliance,
     }[name]
     tree = _plan(fn(spark, sf001)).split("\n\n")[0]
