@@ -120,17 +120,23 @@ def upcoming_followups(flags: DataFrame, clock: StudyClock, days_ahead: int = 14
     )
 
 
+def send_text():
+    """When to send a follow-up, from ``days_until_due``."""
+    n = F.col("days_until_due")
+    return (
+        F.when(n < 0, F.concat(F.lit("Overdue by "), F.abs(n).cast("string"), F.lit(" days")))
+        .when(n == 0, F.lit("Send Today"))
+        .otherwise(F.concat(F.lit("Send in "), n.cast("string"), F.lit(" days")))
+    )
+
+
 def followup_card(upcoming: DataFrame) -> DataFrame:
     """Dashboard wording: who, which milestone, due day (``MM/dd``) and when to send."""
-    n = F.col("days_until_due")
     return upcoming.select(
         F.col("record_id").alias("Participant"),
         F.col("follow_up_type").alias("Follow_Up"),
         F.date_format(F.to_date("due_date"), "MM/dd").alias("Due_Date"),
-        F.when(n < 0, F.concat(F.lit("Overdue by "), F.abs(n).cast("string"), F.lit(" days")))
-        .when(n == 0, F.lit("Send Today"))
-        .otherwise(F.concat(F.lit("Send in "), n.cast("string"), F.lit(" days")))
-        .alias("Status"),
+        send_text().alias("Status"),
     )
 
 

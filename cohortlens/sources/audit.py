@@ -51,6 +51,23 @@ def scan_audit_log(raw: DataFrame, clock: StudyClock, lookback_days: int = 200)
     )
 
 
+def audit_trail(raw: DataFrame, records: DataFrame | None = None, begin: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Log rows of chosen records (a frame with ``record_id``) with a log time in
+    ``[begin, end]`` UTC, in the columns of :func:`scan_audit_log`; what is left out
+    does not limit. Repeated entries are kept and rows without a log time drop."""
+    logged = with_log_time(raw).filter(F.col("log_ts").isNotNull())
+    micros = lambda t: F.lit(int(t.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000)
+    # The same bounds on the raw text reach the Parquet scan.
+    if begin is not None:
+        logged = logged.filter((F.col("timestamp") >= f"{begin:%Y-%m-%d %H:%M}") & (F.unix_micros("log_ts") >= micros(begin)))
+    if end is not None:
+        logged = logged.filter((F.col("timestamp") < f"{end:%Y-%m-%d %H:%M}~") & (F.unix_micros("log_ts") <= micros(end)))
+    if records is not None:
+        logged = logged.join(records.select(F.col("record_id").alias("record")).distinct(), "record", "left_semi")
+    texts = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in AUDIT_TEXT_FIELDS]
+    return logged.select(F.col("log_id").cast("long").alias("log_id"), *texts, "log_ts")
+
+
 LOG_TABLE_COLUMNS = ("log_id", "log_ts", "log_date", "username", "ip", "action", "details", "record")
 LOG_TABLE_SCHEMA = (
     "log_id bigint, log_ts timestamp, username string, ip string, action string, details string, record string, log_date date"

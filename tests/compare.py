@@ -20,6 +20,8 @@ TABLES = (
     "staff_directory",
     "calendar_list",
     "data_dictionary",
+    "record_batches",
+    "saved_reports",
 )
 
 

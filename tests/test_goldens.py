@@ -1,283 +1,205 @@
-"""Small hand-built study inputs with their known results.
+"""Each study rule on a few rows, with answers worked out by hand.
 
-All rows are made up for the tests: participant IDs, names and phone
-numbers are invented.
+The people, names, dates and log entries are made up for these tests. The comments
+show the arithmetic behind the less obvious figures.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens.config import StudyClock
-from cohortlens.operators import demographics, enrollment, followups, gamified, responses, screening, surveys, traditional
-from cohortlens.operators import targets as tg
+from cohortlens.operators import demographics, enrollment, followups, gamified, responses, screening, surveys, targets, traditional
 from cohortlens.sources.audit import with_log_time
 from cohortlens.sources.gameplay import normalize_gameplay
 from cohortlens.sources.portal import ingest_portal_sessions
 from cohortlens.sources.targets import scan_targets
 
-MARCH = StudyClock.parse("2026-03-20 12:00:00")
-AUGUST = StudyClock.parse("2026-08-13 12:00:00")
+NOW = StudyClock.parse("2025-11-18 08:00:00")
 
 
-def _rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+def table(spark, columns: str, *rows, kinds: dict | None = None):
+    """A text table from rows of values; ``kinds`` names the columns of other types."""
+    names = columns.split()
+    return spark.createDataFrame(list(rows), ", ".join(f"{n} {(kinds or {}).get(n, 'string')}" for n in names))
 
 
-def test_traditional_arm(spark):
-    starts = {
-        "P001": ["2026-03-01", "2026-03-03", "2026-03-05", "2026-03-08", "2026-03-10"],
-        "P002": ["2026-03-15", "2026-03-17"],
-        "test_user": ["2026-03-01", "2026-03-03"],
-        "P003": ["2025-01-01", "2025-01-03"],
-    }
-    rows = [(sid, i + 1, f"{d} 10:00:00", f"{d} 10:20:00", 80.0, 1, "[]") for sid, ds in starts.items() for i, d in enumerate(ds)]
-    raw = spark.createDataFrame(rows, "subject_id string, session int, start_time string, end_time string, score double, finished int, test_data string")
-    got = _rows(traditional.session_compliance(ingest_portal_sessions(raw), MARCH), *traditional.session_compliance(ingest_portal_sessions(raw), MARCH).columns)
-    assert got == [
-        ("P001", 3, 2.73, 5, 11, 6, "2026-03-01", "Behind by 6"),
-        ("P002", 1, 0.73, 2, 3, 1, "2026-03-15", "Behind by 1"),
-    ]
+def values(df, columns: str):
+    return sorted(df.select(*columns.split()).collect())
 
 
-def _gameplay(spark):
-    plays = {
-        "P001": [(1, 1, 1, "180"), (2, 1, 2, "180"), (3, 1, 3, "180"), (4, 1, 4, "180"), (5, 1, 5, "179"), (6, 1, 6, "100"), (8, 2, 1, "180")],
-        "P002": [(10, 1, 1, "180"), (11, 1, 2, "180"), (12, 1, 3, "178"), (17, 2, 1, "180")],
-        "test_acct": [(1, 1, 1, "180")],
-        "123456789": [(1, 1, 1, "180")],
-    }
-    rows, n = [], 0
-    for pid, games in plays.items():
-        for day, week, session, turns in games:
-            n += 1
-            rows.append((pid, f"03/{day:02d}/2026 10:00:00", "Gameplay", str(week), str(session), turns, n))
-    rows.append(("P001", "03/09/2026 10:00:00", "Logout", "2", "1", "N/A", n + 1))
-    schema = "referral_id string, date_of_event_utc string, event_type string, week_no string, session_no string, turns_completed string, sheet_row bigint"
-    return gamified.gameplay_rows(normalize_gameplay(spark.createDataFrame(rows, schema)))
-
-
-def test_gamified_weeks_short_games_and_rollup(spark):
-    report = gamified.weekly_compliance(_gameplay(spark), MARCH)
-    assert _rows(report.weeks, "id", "week", "sess_cnt", "time_from_start", "expect_cnt", "late") == [
-        ("P001", 1, 4.0, 2.73, 10.9, True),
-        ("P001", 2, 1.0, 1.73, 6.9, True),
-        ("P001", 3, 0.0, 0.73, 2.9, True),
-        ("P002", 1, 2.0, 1.44, 5.76, True),
-        ("P002", 2, 1.0, 0.44, 1.76, False),
-    ]
-    assert _rows(report.short_sessions, "id", "turns") == [("P001", 179.0), ("P002", 178.0)]
-    summary = gamified.participant_summary(report.weeks)
-    assert _rows(summary, *summary.columns) == [
-        ("P001", 3, 2.73, 5.0, 10.92, 5.92, "2026-02-15"),
-        ("P002", 2, 1.44, 3.0, 5.76, 2.76, "2026-03-03"),
+def test_portal_sessions_against_four_a_week(spark):
+    sessions = [
+        ("K-20", "2025-11-06 20:00:00"),  # 11.5 days ago: 1.64 weeks, 6.57 sessions expected
+        ("K-20", "2025-11-08 09:00:00"),
+        ("K-20", "2025-11-09 09:00:00"),
+        ("K-21", "2025-11-14 20:00:00"),  # 3.5 days ago: half a week, 2 expected
+        ("QA_test_9", "2025-11-10 09:00:00"),
+        ("K-22", "2025-08-01 09:00:00"),  # past the active weeks
     ]
+    raw = table(spark, "subject_id session start_time", *((s, i + 1, t) for i, (s, t) in enumerate(sessions)), kinds={"session": "int"})
+    report = traditional.session_compliance(ingest_portal_sessions(raw), NOW)
+    got = values(report, "id current_week weeks_from_start total_sessions expected_sessions sessions_behind start_date status")
+    assert got == [("K-20", 2, 1.64, 3, 7, 4, "2025-11-06", "Behind by 4"), ("K-21", 1, 0.5, 1, 2, 1, "2025-11-14", "Behind by 1")]
+
 
+GAMES = "referral_id date_of_event_utc event_type week_no session_no turns_completed sheet_row"
 
-def test_rollup_of_weeks_whose_elapsed_time_rises(spark):
-    def week(pid, start, w, tfs, n):
-        s = start + dt.timedelta(days=7 * (w - 1))
-        return (pid, w, s, s + dt.timedelta(days=7), float(n), tfs, 0.0, False)
-
-    p1 = dt.datetime(2026, 1, 11, 10)
-    p2 = dt.datetime(2026, 1, 15, 10)
-    rows = [week("P001", p1, w, tfs, 4) for w, tfs in zip(range(1, 5), [0.73, 1.73, 2.73, 3.73])]
-    rows += [week("P002", p2, w, tfs, 1) for w, tfs in zip(range(1, 3), [0.5, 1.5])]
-    weeks = spark.createDataFrame(
-        rows, "id string, week int, start timestamp, end timestamp, sess_cnt double, time_from_start double, expect_cnt double, late boolean"
-    )
-    summary = gamified.participant_summary(weeks)
-    assert _rows(summary, *summary.columns) == [
-        ("P001", 4, 3.73, 16.0, 14.92, -1.08, "2026-01-11"),
-        ("P002", 2, 1.5, 2.0, 6.0, 4.0, "2026-01-15"),
+
+def games(spark):
+    played = [
+        ("R-07", "11/04/2025 20:00:00", "Gameplay", "1", "1", "180"),  # 13.5 days ago: 1.93 weeks
+        ("R-07", "11/06/2025 20:00:00", "Gameplay", "1", "3", "180"),
+        ("R-07", "11/07/2025 20:00:00", "Gameplay", "1", "4", "90"),
+        ("R-08", "11/15/2025 08:00:00", "Gameplay", "1", "1", "180"),  # 3 days ago: 0.43 weeks
+        ("R-08", "11/16/2025 08:00:00", "Gameplay", "1", "2", "178"),
+        ("R-08", "11/17/2025 08:00:00", "Settings Change", "1", "5", "180"),
+        ("demo_test", "11/15/2025 08:00:00", "Gameplay", "1", "1", "180"),
     ]
+    rows = normalize_gameplay(table(spark, GAMES, *((*g, i) for i, g in enumerate(played)), kinds={"sheet_row": "bigint"}))
+    return gamified.gameplay_rows(rows)
 
 
-SCREEN_FIELDS = (
-    "record_id, redcap_event_name, interview_date, phq8score, r01es_commute, r01es_local, r01es_phone, r01es_computer, r01es_bpd, "
-    "r01es_psychotherapy, r01es_druguse, medchng, r01es_medstop, r01es_medstart, r01es_name, r01es_phonenumber, r01es_hispanic, export_pos"
-)
-
-
-def _screening(spark):
-    base = dict(date="2026-08-11", score="20", commute="1", name="Ana Lee", hisp="1")
-    changes = {
-        "P301": {},
-        "P302": dict(score="", date="2026-08-12"),
-        "P303": dict(commute=""),
-        "P304": dict(hisp=""),
-        "P305": dict(name="", hisp="0"),
-        "P306": dict(date=""),
-        "P307": dict(date="2026-06-14"),
-        "P308": dict(score="5", date="2026-08-10"),
-    }
-    rows = []
-    for i, (rid, ch) in enumerate(changes.items()):
-        v = {**base, **ch}
-        rows.append(
-            (rid, "eligibility_screen_arm_1", v["date"], v["score"], v["commute"], "1", "1", "1", "0", "0", "0", "0", "0", "0", v["name"], "555-0100", v["hisp"], i)
-        )
-    schema = ", ".join(f"{c.strip()} {'bigint' if c.strip() == 'export_pos' else 'string'}" for c in SCREEN_FIELDS.split(","))
-    return spark.createDataFrame(rows, schema)
-
-
-def test_screening_funnel_and_call_list(spark):
-    records = _screening(spark)
-    stats = screening.weekly_screening_stats(records, AUGUST).first()
-    assert (stats.total_screenings, stats.eligible_count, stats.hispanic_count) == (6, 3, 1)
-    calls = _rows(screening.eligible_participants(records, AUGUST), "first_name", "link_to_record_id")
-    assert calls == [
-        ("Ana", "https://records.example.org/record?id=P301"),
-        ("Ana", "https://records.example.org/record?id=P304"),
-        ("Unknown", "https://records.example.org/record?id=P305"),
+def test_game_weeks(spark):
+    report = gamified.weekly_compliance(games(spark), NOW)
+    weeks = values(report.weeks, "id week sess_cnt time_from_start expect_cnt late")
+    assert weeks == [
+        ("R-07", 1, 3.0, 1.93, 7.71, True),  # 13.5 / 7 * 4
+        ("R-07", 2, 0.0, 0.93, 3.71, True),
+        ("R-08", 1, 1.0, 0.43, 1.71, False),  # one more session would reach it
     ]
+    assert values(gamified.late_weeks(report.weeks), "id week") == [("R-07", 1), ("R-07", 2)]
+    assert values(report.short_sessions, "id turns") == [("R-08", 178.0)]
 
 
-def _enrollment(spark):
-    rows = [
-        ("P401", "week_0_eligibility_arm_1", "G1", "2026-08-11", 1),
-        ("P402", "week_0_eligibility_arm_1", "G2", "2026-06-01", 2),
-        ("P403", "week_0_eligibility_arm_1", "", "2026-08-12", 3),
-        ("P404", "baseline_arm_1", "", "2026-08-12", 4),
-        ("P404", "week_0_eligibility_arm_1", "G4", "2026-08-10", 5),
-        ("P405", "week_0_eligibility_arm_1", "G5", "", 6),
+def test_game_summary_status_and_counters(spark):
+    report = gamified.weekly_compliance(games(spark), NOW)
+    summary = gamified.participant_summary(report.weeks)
+    rows = {r.id: r for r in summary.collect()}
+    assert rows["R-07"].sessions_behind == pytest.approx(1.93 * 4 - 3) and rows["R-08"].sessions_behind == pytest.approx(0.43 * 4 - 1)
+    assert values(gamified.behind_participants(summary, 1), "id") == [("R-07",)]
+    counted = gamified.compliance_counters(report, summary).first().asDict()
+    assert counted == {"active_weeks": 3, "late_weeks": 2, "short_sessions": 1, "participants": 2, "behind": 2, "on_schedule": 0}
+
+
+PASSING = {"r01es_commute": "1", "r01es_local": "1", "r01es_phone": "1", "r01es_computer": "1", "r01es_bpd": "0", "r01es_psychotherapy": "0"}
+PASSING |= {"r01es_druguse": "0", "medchng": "0", "r01es_medstop": "0", "r01es_medstart": "0"}
+
+
+def screened(spark):
+    people = [
+        ("S1", "2025-11-17", "17", "Iris Novak", "1", {}),  # the least score that passes
+        ("S2", "2025-11-14", "24", "Tomas Berg", "0", {}),
+        ("S3", "2025-11-15", "16.9", "Mina Sole", "1", {}),
+        ("S4", "2025-10-30", "20", None, "1", {}),  # in the last month, not the last week
+        ("S5", "2025-11-16", "20", "Ole Lund", "1", {"r01es_bpd": "1"}),
+        ("S6", "NA", "20", "Ada Quist", "1", {}),
     ]
-    return spark.createDataFrame(rows, "record_id string, redcap_event_name string, guid string, interview_date string, export_pos bigint")
+    columns = "record_id redcap_event_name interview_date phq8score r01es_name r01es_phonenumber r01es_hispanic export_pos " + " ".join(PASSING)
+    rows = [(i, "eligibility_screen_arm_1", d, s, n, "555 0199", h, k, *(PASSING | odd).values()) for k, (i, d, s, n, h, odd) in enumerate(people)]
+    return table(spark, columns, *rows, kinds={"export_pos": "bigint"})
+
+
+def plan(spark):
+    months = [("1-Sep-25", 8, 40), ("1-Oct-25", 8, 48), ("1-Nov-25", 20, 68), ("1-Dec-25", 20, 88)]
+    number = dict.fromkeys(("Target", "Total", "Minority", "Hispanic"), "int")
+    return scan_targets(table(spark, "Date Target Total Minority Hispanic", *((*m, 0, 0) for m in months), kinds=number))
 
 
-def _plan(spark):
-    # A made-up plan: June to August 2026 at 15 a month, cumulative 324, 339, 354.
-    rows = [("1-May-26", 10, 309, 0, 0), ("1-Jun-26", 15, 324, 0, 0), ("1-Jul-26", 15, 339, 0, 0), ("1-Aug-26", 15, 354, 0, 0), ("1-Sep-26", 15, 369, 0, 0)]
-    return scan_targets(spark.createDataFrame(rows, "Date string, Target int, Total int, Minority int, Hispanic int"))
+def test_screening_week_call_list_and_target(spark):
+    stats = screening.weekly_screening_stats(screened(spark), NOW)
+    assert tuple(stats.select("total_screenings", "eligible_count", "hispanic_count").first()) == (4, 2, 1)
+    assert values(screening.eligible_participants(screened(spark), NOW), "first_name") == [("Iris",), ("Tomas",), ("Unknown",)]
+    against = targets.screening_vs_target(stats, plan(spark), NOW).orderBy("position").collect()
+    assert [r.Count for r in against] == ["4", "2", "1", "5", "-3"]  # 20 a month are 5 a week
 
 
-def test_enrollment_summary_months_and_plan_cards(spark):
-    enrolled = enrollment.enrolled_records(_enrollment(spark))
-    stats = enrollment.enrollment_stats(enrolled, AUGUST)
+def test_enrollment_and_plan(spark):
+    rows = [
+        ("E1", "week_0_eligibility_arm_1", "GA1", "2025-11-13", 0),
+        ("E2", "week_0_eligibility_arm_1", "GA2", "2025-10-05", 1),
+        ("E2", "baseline_arm_1", "", "2025-09-20 10:00", 2),
+        ("E3", "week_0_eligibility_arm_1", "NA", "2025-11-14", 3),
+        ("E4", "week_0_eligibility_arm_1", "GA4", "soon", 4),
+    ]
+    enrolled = enrollment.enrolled_records(table(spark, "record_id redcap_event_name guid interview_date export_pos", *rows, kinds={"export_pos": "bigint"}))
+    stats = enrollment.enrollment_stats(enrolled, NOW)
     s = stats.first()
-    assert (s.total_enrolled, s.weekly_enrolled, s.valid_dates_count, s.current_month, s.date_range) == (
-        4,
-        2,
-        3,
-        "August 2026",
-        "2026-06-01 to 2026-08-11",
-    )
+    assert (s.total_enrolled, s.weekly_enrolled, s.valid_dates_count) == (3, 1, 2)
+    assert (s.current_month, s.date_range) == ("November 2025", "2025-09-20 to 2025-11-13")
+    assert values(enrollment.enrolled_without_dates(enrolled), "record_id") == [("E4",)]
     monthly = enrollment.monthly_enrollment(enrolled)
-    assert _rows(monthly, "month", "count") == [("2026-06", 1), ("2026-08", 2)]
-    progress = {r.metric: r for r in tg.enrollment_progress(spark, stats, _plan(spark), AUGUST).collect()}
-    assert (progress["total"].actual, progress["total"].goal, progress["total"].pct, progress["total"].remaining) == (4, 354, 1.1, 350)
-    assert (progress["weekly"].actual, progress["weekly"].goal, progress["weekly"].pct, progress["weekly"].remaining) == (2, 4, 50.0, 2)
-    months = {r.month_key: (r.Target, r.Actual, r.Percent) for r in tg.monthly_vs_target(_plan(spark), monthly, AUGUST).collect()}
-    assert months["2026-08"] == (15, 2, "13.3%") and months["2026-07"] == (15, 0, "0%") and months["2026-06"] == (15, 1, "6.7%")
-    assert "2026-09" not in months
-
-
-def test_screening_against_weekly_target(spark):
-    stats = screening.weekly_screening_stats(_screening(spark), AUGUST)
-    got = [(r.Metric, r.Count) for r in tg.screening_vs_target(stats, _plan(spark), AUGUST).orderBy("position").collect()]
-    assert [c for _, c in got] == ["6", "3", "1", "4", "-1"]
-
-
-def test_followups_due(spark):
-    entries = [
-        ("2026-01-15 10:00", "Completed W4 Acute [IN-PERSON]", "", "P001"),
-        ("2026-01-23 10:00", "Completed W4 Acute [IN-PERSON]", "", "P005"),
-        ("2025-12-27 10:00", "Completed W4 Acute [IN-PERSON]", "", "P006"),
-        ("2026-01-24 10:00", "Update record", "visit: completed w4 acute in person", "P007"),
-        ("2026-01-26 10:00", "Completed W4 Acute [IN-PERSON]", "", "P004"),
-        ("2025-10-08 10:00", "Completed W4 Acute [IN-PERSON]", "", "P002"),
-        ("2026-01-23 10:00", "Completed W4 Acute [IN-PERSON]", "", "P003"),
-        ("2026-02-01 10:00", "Recorded Reason for Withdrawal", "", "P003"),
-        ("2026-01-20 10:00", "Completed W4 Acute [IN-PERSON]", "", ""),
+    assert values(monthly, "month count") == [("2025-09", 1), ("2025-11", 1)]
+    progress = values(targets.enrollment_progress(spark, stats, plan(spark), NOW), "metric actual goal pct remaining band")
+    assert progress == [("total", 3, 68, 4.4, 65, "red"), ("weekly", 1, 5, 20.0, 4, "red")]
+    months = values(targets.monthly_vs_target(plan(spark), monthly, NOW), "month_key Target Actual Percent")
+    assert months == [("2025-09", 8, 1, "12.5%"), ("2025-10", 8, 0, "0%"), ("2025-11", 20, 1, "5%")]
+
+
+def test_followups(spark):
+    visit = "Completed W4 Acute [IN-PERSON]"
+    log = [
+        ("2025-09-20 10:00", visit, "", "F1"),  # 56 days later: 15 November
+        ("2025-08-26 10:00", "Update record", "note = 'W4 acute, seen in person'", "F2"),  # 84 days later: today
+        ("2025-06-10 10:00", visit, "", "F3"),  # 168 days later: 25 November
+        ("2025-09-24 10:00", visit, "", "F4"),
+        ("2025-10-02 10:00", "Update record", "Reason given for withdrawal", "F4"),
+        ("2025-09-25 10:00", visit, "", "F5"),
+        ("2025-11-12 10:00", "Completed W12 Booster [REMOTE]", "", "F5"),
+        ("2025-05-01 10:00", visit, "", "F6"),
+        ("2025-09-22 10:00", visit, "", "F6"),  # the later visit counts: 17 November
+        ("2025-09-22 10:00", visit, "", ""),
     ]
-    rows = [(i + 1, t, "staff", a, d, r) for i, (t, a, d, r) in enumerate(entries)]
-    log = spark.createDataFrame(rows, "log_id bigint, timestamp string, username string, action string, details string, record string")
-    window = with_log_time(log)
-    flags = followups.record_flags(followups.tag_log_events(window))
-    got = _rows(followups.upcoming_followups(flags, MARCH), "record_id", "follow_up_type", "w4_completion_date", "due_date", "days_until_due", "status")
-    assert got == sorted(
-        [
-            ("P001", "Week 12", "2026-01-15", "2026-03-12", -8, "Overdue by 8 days"),
-            ("P005", "Week 12", "2026-01-23", "2026-03-20", 0, "Due Today"),
-            ("P006", "Week 16", "2025-12-27", "2026-03-21", 1, "Due in 1 days"),
-            ("P007", "Week 12", "2026-01-24", "2026-03-21", 1, "Due in 1 days"),
-            ("P004", "Week 12", "2026-01-26", "2026-03-23", 3, "Due in 3 days"),
-            ("P002", "Week 28", "2025-10-08", "2026-03-25", 5, "Due in 5 days"),
-        ]
-    )
-
-
-def test_completion_leaves_only_the_other_milestones(spark):
-    rows = [(1, "2026-01-09 10:00", "staff", "Completed W4 Acute [IN-PERSON]", "", "P010"), (2, "2026-03-01 09:00", "staff", "Completed W12 Booster REMOTE", "", "P010")]
-    log = spark.createDataFrame(rows, "log_id bigint, timestamp string, username string, action string, details string, record string")
-    flags = followups.record_flags(followups.tag_log_events(with_log_time(log)))
-    got = _rows(followups.upcoming_followups(flags, StudyClock.parse("2026-03-20 12:00:00")), "follow_up_type", "days_until_due")
-    assert got == [("Week 16", 14)]
-
-
-def test_demographics_profile_and_summary(spark):
-    people = [("P001", 5, "1", 2016), ("P002", 3, "2", 2006), ("P003", 1, "1", 1996), ("P004", 2, "2", 1986), ("P005", 4, "1", 1976), ("P006", 6, "2", 1966)]
-    rows = []
-    for i, (rid, box, code, year) in enumerate(people):
-        ticks = ["1" if n == box else "0" for n in range(1, 8)]
-        rows.append((rid, "eligibility_screen_arm_1", *ticks, "", code, f"{year}-03-20", 2 * i))
-        rows.append((rid, "week_0_eligibility_arm_1", *["0"] * 7, code, "", "", 2 * i + 1))
-    cols = ", ".join(f"raceid___{n} string" for n in range(1, 8))
-    records = spark.createDataFrame(
-        rows, f"record_id string, redcap_event_name string, {cols}, demo_ethnicity string, gender_identity string, interview_age string, export_pos bigint"
-    )
-    profile = demographics.demographic_profile(records, MARCH)
-    assert _rows(profile, "record_id", "race", "age") == [
-        ("P001", "White", 9),
-        ("P002", "Black", 20),
-        ("P003", "American Indian", 29),
-        ("P004", "Asian", 40),
-        ("P005", "Hawaiian", 49),
-        ("P006", "More than one race", 60),
+    raw = table(spark, "log_id timestamp username action details record", *((i, t, "staff", a, d, r) for i, (t, a, d, r) in enumerate(log)), kinds={"log_id": "bigint"})
+    tagged = followups.tag_log_events(with_log_time(raw))
+    due = followups.upcoming_followups(followups.record_flags(tagged), NOW)
+    assert values(due, "record_id follow_up_type due_date days_until_due status") == [
+        ("F1", "Week 12", "2025-11-15", -3, "Overdue by 3 days"),
+        ("F2", "Week 16", "2025-11-18", 0, "Due Today"),
+        ("F3", "Week 28", "2025-11-25", 7, "Due in 7 days"),
+        ("F6", "Week 12", "2025-11-17", -1, "Overdue by 1 days"),
     ]
-    summary = {r.Metric: r.Value for r in demographics.demographic_summary(profile).collect()}
-    assert summary == {"Total Participants": "6", "Age (years)": "34.5 (SD=18.9), Range: 9-60"}
-    freq = demographics.category_frequencies(spark, profile).collect()
-    assert {r.Percentage for r in freq if r.dimension == "race"} == {"16.7%"}
-    assert {r.Percentage for r in freq if r.dimension in ("sex", "ethnicity")} == {"50%"}
-    bands = demographics.age_histogram(spark, profile).collect()
-    assert {r.Percentage for r in bands} == {"16.7%"} and len(bands) == 6
-
-
-def test_survey_completions(spark):
-    dictionary = spark.createDataFrame(
-        [
-            ("record_id", "intake", "text", 1),
-            ("baseline_timestamp", "baseline", "text", 2),
-            ("baseline_complete", "baseline", "radio", 3),
-            ("followup_q1", "followup", "text", 4),
-            ("followup_timestamp", "followup", "text", 5),
-            ("followup_complete", "followup", "radio", 6),
-        ],
-        "field_name string, form_name string, field_type string, field_order int",
-    )
+    assert values(followups.distinct_flagged_records(spark, tagged), "tag records") == [
+        ("anchor", 6), ("done_w12", 1), ("done_w16", 0), ("done_w28", 0), ("withdrawal", 1),
+    ]
+
+
+def test_demographics(spark):
+    boxes = [f"raceid___{n}" for n in range(1, 8)]
+    ticks = lambda *on: ["1" if n in on else "0" for n in range(1, 8)]
     rows = [
-        ("P201", "2026-08-11 10:00:00", "", "2", "", 1),
-        ("P202", "", "2026-08-12 09:30:00", "", "2", 2),
-        ("P203", "", "", "", "", 3),
+        ("D1", "eligibility_screen_arm_1", *ticks(2, 5), "", "1", "2000-11-10", 0),  # the higher box counts
+        ("D1", "week_0_eligibility_arm_1", *ticks(), "2", "", "", 1),
+        ("D2", "eligibility_screen_arm_1", *ticks(), "", "2", "1980-12-01 (about)", 2),
+        ("D3", "eligibility_screen_arm_1", *ticks(3), "", "", "unknown", 3),
+        ("D3", "week_4_arm_1", *ticks(), "1", "1", "1990-01-01", 4),  # another event says nothing
     ]
-    records = spark.createDataFrame(
-        rows, "record_id string, baseline_timestamp string, followup_timestamp string, baseline_complete string, followup_complete string, export_pos bigint"
-    ).withColumn("redcap_event_name", F.lit("baseline_arm_1"))
+    columns = f"record_id redcap_event_name {' '.join(boxes)} demo_ethnicity gender_identity interview_age export_pos"
+    profile = demographics.demographic_profile(table(spark, columns, *rows, kinds={"export_pos": "bigint"}), NOW)
+    people = {r.record_id: (r.race, r.age) for r in profile.collect()}
+    assert people == {"D1": ("White", 25), "D2": ("Unknown", 44), "D3": ("Black", None)}
+    # Ages 25 and 44: mean 34.5, sample deviation 19 / sqrt(2).
+    assert dict(demographics.demographic_summary(profile).collect()) == {"Total Participants": "3", "Age (years)": "34.5 (SD=13.4), Range: 25-44"}
+    shares = demographics.category_frequencies(spark, profile).where("dimension = 'race'")
+    assert {tuple(r)[1:] for r in shares.collect()} == {(c, 1, "33.3%") for c in ("White", "Black")}  # of all three
+
+
+def test_surveys(spark):
+    fields = ["record_id", "mood_timestamp", "mood_q1", "mood_complete", "sleep_complete", "pain_timestamp"]
+    dictionary = table(spark, "field_name form_name field_type field_order", *((f, "x", "text", i) for i, f in enumerate(fields)), kinds={"field_order": "int"})
     names = surveys.instrument_names(dictionary)
-    got = _rows(surveys.survey_completions(surveys.unpivot_surveys(records, names)), "record_id", "survey_instrument", "survey_timestamp", "survey_complete")
-    assert got == [("P201", "baseline", "2026-08-11 10:00:00", "2"), ("P202", "followup", "2026-08-12 09:30:00", "2")]
-
-
-@pytest.mark.parametrize("iso", [False, True])
-def test_recent_sheet_rows(spark, iso):
-    stamps = ["04/13/2026 09:00:00", "04/10/2026 09:00:00", "03/20/2026 09:00:00", "02/01/2026 09:00:00"]
-    if iso:
-        stamps = ["2026-04-13T09:00:00", "2026-04-10T09:00:00", "2026-03-20T09:00:00", "2026-02-01T09:00:00"]
-    values = [["Timestamp", "Participant", "Issue"]] + [[s, f"P{i}", "x"] for i, s in enumerate(stamps)]
-    grids = spark.createDataFrame([(1, "Form Responses 1", values)], "fetch_id bigint, tab_name string, values array<array<string>>")
-    r = responses.recent_responses(grids, StudyClock.parse("2026-04-15 00:00:00")).first()
-    assert (r.recent_count, r.cutoff_date) == (0 if iso else 2, dt.date(2026, 4, 1))
+    assert names == ["mood", "sleep", "pain"]
+    rows = [("V1", "2025-11-01 09:00:00", "", "0", 0), ("V2", "", None, "", 1), ("V3", "", "2", "", 2)]
+    records = table(spark, "record_id mood_timestamp mood_complete sleep_complete export_pos", *rows, kinds={"export_pos": "bigint"})
+    done = surveys.survey_completions(surveys.unpivot_surveys(records, names))
+    assert values(done, "record_id survey_instrument survey_timestamp survey_complete") == [
+        ("V1", "mood", "2025-11-01 09:00:00", ""), ("V1", "sleep", "", "0"), ("V3", "mood", "", "2"),
+    ]
+
+
+def test_recent_answers_by_the_documents_own_header(spark):
+    sheet = [["Issue", "Sent at"], ["late", "11/10/2025 09:00:00"], ["lost", "10/20/2025 09:00:00"], ["none", "2025-11-17T09:00:00"], ["cut"]]
+    grids = spark.createDataFrame([(4, "Form Responses 1", sheet)], "fetch_id bigint, tab_name string, values array<array<string>>")
+    for column, recent in (("Sent at", 1), ("Sent_at", 1), (2, 1), ("Timestamp", 0), (9, 0)):
+        assert responses.recent_responses(grids, NOW, timestamp_col=column).first().recent_count == recent
+        assert responses.recent_response_rows(grids, NOW, timestamp_col=column).count() == recent

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.plans import compliance, documents, followups, portal, publish, records, streams, targets
+from cohortlens.plans import compliance, documents, followups, oversight, portal, publish, records, streams, targets
 from cohortlens.plans.oracles import load_oracle_sql
 from tests.compare import assert_same_rows
 
 PLANS = {}
-for module in (compliance, documents, followups, portal, records, streams, targets):
+for module in (compliance, documents, followups, oversight, portal, records, streams, targets):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
