@@ -41,7 +41,7 @@ def _batches(rows: Iterator[dict], schema: pa.Schema, weight: str) -> Iterator[p
 _CHUNK_FIELDS = [
     ("record_id", pa.int64()), ("uri", pa.string()), ("chunk", pa.int32()), ("last", pa.bool_()),
     ("size", pa.int64()), ("digest", pa.string()), ("data", pa.binary()),
-]
+]
 
 
 def chunk_records(
@@ -71,7 +71,7 @@ def chunk_records(
                         "record_id": record.as_py(), "uri": uri.as_py(), "chunk": chunk, "last": end == len(whole), "size": end,
                         "digest": base32_sha1(state), "data": bytes(data) if with_data else None,
                         "payload_size": len(whole), "payload_digest": full, "source_row": number,
-                    }
+                    }
 
     source = pages.select(F.col(id_column).cast("bigint"), F.col(uri_column).cast("string"), F.col(payload_column).cast("binary"))
     return source.mapInArrow(
@@ -174,7 +174,7 @@ class _Reader:
         row = {
             "record_id": number("warc-record-id"), "uri": head.get("warc-target-uri"), "chunk": 0, "last": True, "size": 0,
             "digest": "", "data": None, "record_type": head["warc-type"], "refers_to": number("warc-refers-to"),
-        }
+        }
         coded = "transfer-encoding" in self._fields(lines)
         if not coded:
             yield row | {"size": int(head["x-payload-length"]), "digest": head["warc-payload-digest"].removeprefix("sha1:")}
