@@ -161,7 +161,7 @@ def test_followups(spark):
     ]
     assert values(followups.distinct_flagged_records(spark, tagged), "tag records") == [
         ("anchor", 6), ("done_w12", 1), ("done_w16", 0), ("done_w28", 0), ("withdrawal", 1),
-    ]
+    ]
 
 
 def test_demographics(spark):
@@ -194,7 +194,7 @@ def test_surveys(spark):
     done = surveys.survey_completions(surveys.unpivot_surveys(records, names))
     assert values(done, "record_id survey_instrument survey_timestamp survey_complete") == [
         ("V1", "mood", "2025-11-01 09:00:00", ""), ("V1", "sleep", "", "0"), ("V3", "mood", "", "2"),
-    ]
+    ]
 
 
 def test_recent_answers_by_the_documents_own_header(spark):

@@ -72,7 +72,7 @@ def test_a_crowded_date_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(60_000).select(
         F.col("id").alias("log_id"), F.lit("2026-01-02 10:00").alias("timestamp"), F.lit("u").alias("username"),
         F.sha2(F.col("id").cast("string"), 512).alias("action"), F.lit("").alias("details"), F.lit("P").alias("record"),
-    )
+    )
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(size, "512k")
     try:
