@@ -63,29 +63,54 @@ def _conversation_roots(parents: DataFrame, links: DataFrame) -> DataFrame:
     return trees.select(F.col("message_id").alias("node"), "tree").join(least, "tree").select("node", "root")
 
 
+def _keys(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What messages can be quoted by, and what they quote: message_id, key and, for quotes, level and kind.
+
+    A message is known by its own text with the quotes below it, down to any level, as
+    replies may leave out the deepest. A quote's key is its whole level with all below
+    it (kind 0), or else a single passage (kind 1).
+    """
+    said = F.transform(F.array_sort(F.collect_list(F.struct("passage", "text"))), lambda x: x["text"])
+    levels = found.groupBy("message_id", "level").agg(F.sha2(_normal(F.array_join(said, " ")), 256).alias("said"))
+    whole = levels.groupBy("message_id").agg(F.array_sort(F.collect_list(F.struct("level", "said"))).alias("levels"))
+    digest = lambda part: F.sha2(F.array_join(F.transform(part, lambda x: x["said"]), " "), 256)
+    depths = F.sequence(F.lit(1), F.size("levels"))
+    own = whole.where(F.col("levels")[0]["level"] == 0).select("message_id", F.explode(F.transform(depths, lambda n: digest(F.slice("levels", 1, n)))).alias("key"))
+    below = F.transform(depths, lambda n: F.struct(F.element_at("levels", n)["level"].alias("level"), F.lit(0).alias("kind"), digest(F.slice("levels", n, F.size("levels"))).alias("key")))
+    quotes = whole.select("message_id", F.inline(below)).where("level > 0")
+    single = found.select("message_id", "level", F.lit(1).alias("kind"), F.concat(F.lit("passage "), "digest").alias("key")).distinct()
+    own = own.unionByName(single.where("level = 0").select("message_id", "key"))
+    return own, quotes.unionByName(single.where("level > 0"))
+
+
 def rebuild_conversations(messages: DataFrame) -> DataFrame:
     """Link messages to those that they quote and return each conversation in reply order.
 
     ``messages`` has message_id (bigint), mailbox, sent (anything that sorts) and text. A
-    quoted passage belongs to the first earlier message of the same mailbox that has it
-    as its own text. Returns per message: conversation_id (its smallest message_id), turn
-    from 0, message_id, parent_id (the message that it quotes at the lowest level, or
+    quote belongs to the latest earlier message of the same mailbox that has its text and
+    the deeper quotes below it, or, if there is none, to the latest one that has the quoted
+    passage as its own text. Only the lowest level with such a message counts: that
+    message's own quotes lead on. Returns per message: conversation_id (its smallest
+    message_id), turn from 0, message_id, parent_id (the latest message that it quotes, or
     null) and its text without quotes. Rows without a message_id are left out, those
     that repeat one count once, and a message without text of its own has an empty one.
-    Passages are first brought down to one original each, so a phrase that everybody
-    writes makes one link per quote and no pairs.
+    Quotes find their message in sorted order, so a phrase that everybody writes makes
+    one link per quote and no pairs.
     """
     once = messages.where("message_id is not null").groupBy("message_id").agg(F.min(F.struct("sent", "mailbox", "text")).alias("m"))
     once = checkpointed(once.select("message_id", "m.*"))
-    place = once.select("message_id", "mailbox", F.struct("sent", "message_id").alias("place"))
-    found = checkpointed(passages(once).join(place, "message_id"))
-    firsts = found.where("level = 0").groupBy("mailbox", "digest").agg(F.min("place").alias("first"))
-    quotes = found.where("level > 0").select("message_id", "mailbox", "digest", "level", "passage", "place")
-    same_box = quotes["mailbox"].eqNullSafe(firsts["mailbox"]) & (quotes["digest"] == firsts["digest"])
-    links = quotes.join(firsts, same_box).where("first < place").select("message_id", "level", "passage", F.col("first.message_id").alias("original"))
+    found = checkpointed(passages(once))
+    own, quotes = _keys(found)
+    both = quotes.withColumn("own", F.lit(False)).unionByName(own.withColumn("own", F.lit(True)), allowMissingColumns=True)
+    # A message's quotes sort before its own text, so none is linked to itself.
+    earlier = Window.partitionBy("mailbox", "key").orderBy("sent", "message_id", "own").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col("own"), F.struct("sent", "message_id"))
+    matched = both.join(once.select("message_id", "mailbox", "sent"), "message_id").withColumn("original", F.last(place, ignorenulls=True).over(earlier))
+    links = matched.where("not own and original is not null").groupBy("message_id", "level", "kind").agg(F.collect_set("original").alias("originals"))
+    links = links.groupBy("message_id").agg(F.min_by("originals", F.struct("level", "kind")).alias("originals"))
     links = checkpointed(links)
-    parents = links.groupBy("message_id").agg(F.min_by("original", F.struct("level", -F.col("passage"))).alias("parent_id"))
-    roots = _conversation_roots(parents, links)
+    parents = links.select("message_id", F.array_max("originals")["message_id"].alias("parent_id"))
+    roots = _conversation_roots(parents, links.select("message_id", F.explode("originals.message_id").alias("original")))
     own = F.transform(F.array_sort(F.collect_list(F.struct("passage", "text"))), lambda x: x["text"])
     texts = found.where("level = 0").groupBy("message_id").agg(F.array_join(own, "\n").alias("text"))
     joined = (

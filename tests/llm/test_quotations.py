@@ -41,8 +41,17 @@ def test_levels(spark):
 def test_a_common_phrase_makes_no_pairs(spark):
     rows = [(i, "m", i, "thanks" if i % 2 == 0 else "> thanks\nthanks") for i in range(400)]
     got = rebuilt(spark, rows)
-    assert {v[0] for k, v in got.items() if k % 2} == {0} and all(v[2] == 0 for k, v in got.items() if k % 2)
-    assert all(got[k][0] == k for k in got if k % 2 == 0 and k)
+    assert all(got[k][0] == got[k][2] == k - 1 for k in got if k % 2)
+    assert all(got[k][0] == k and got[k][2] is None for k in got if k % 2 == 0)
+
+
+def test_short_replies_that_recur_keep_their_conversations(spark):
+    rows = []
+    for i in range(20):  # invented; all the questions come first, then all the thanks, then the answers to these
+        rows += [(i, "m", i, f"question {i}"), (100 + i, "m", 100 + i, f"> question {i}\nthanks")]
+        rows.append((200 + i, "m", 200 + i, f"> > question {i}\n> thanks\nwelcome"))
+    got = rebuilt(spark, rows)
+    assert all([got[k + i][:3] for k in (0, 100, 200)] == [(i, 0, None), (i, 1, i), (i, 2, 100 + i)] for i in range(20))
 
 
 def test_odd_rows(spark):
