@@ -20,6 +20,7 @@ from cohortlens.llm.storage import checkpointed
 #: The split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = {"<|endoftext|>": 50256}
 #: Bins with at most this many free places are given out as they are.
 NEARLY_FULL = 4
 FAN_IN = 8
@@ -32,10 +33,10 @@ _PLACES = "sequence_id bigint, offset bigint, filled bigint"
 
 @lru_cache(maxsize=2)
 def encoding(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary in ``folder``; control strings in a text are plain text."""
+    """The byte-level BPE vocabulary in ``folder``, where the end-of-text mark is a token of its own."""
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -68,7 +69,7 @@ def _pieces(batch: pa.RecordBatch, folder: str, capacity: int, end_id: int, with
     out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}
     encode = encoding(folder).encode_to_numpy
     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-        ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+        ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
         cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
         for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             own = ids[a:b]

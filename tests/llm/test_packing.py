@@ -17,9 +17,7 @@ pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
 
 
 def reference():
-    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 def odd_texts() -> list[str | None]:
@@ -32,7 +30,12 @@ def odd_texts() -> list[str | None]:
 def test_ids_equal_those_of_the_published_tokenizer():
     tokenizer = reference()
     for text in odd_texts():
-        assert encoding(FOLDER).encode_ordinary(text or "") == tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert encoding(FOLDER).encode(text or "", allowed_special="all") == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_the_end_of_text_mark_is_one_token(spark):
+    docs = spark.createDataFrame([(1, "a<|endoftext|>b")], "doc_id long, text string")
+    assert pack_documents(docs, FOLDER, with_ids=True).first().ids[1] == 50256
 
 
 @pytest.mark.parametrize("capacity", [64, 2048])
