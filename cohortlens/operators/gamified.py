@@ -214,20 +214,20 @@ def behind_participants(summary: DataFrame, min_sessions_behind: float = 1) -> D
     return summary.filter(F.col("sessions_behind") >= F.lit(float(min_sessions_behind)))
 
 
+def with_status(summary: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+    """The participants still in their study weeks, with ``Behind by N`` or ``On Track``
+    (``Behind by 0`` can occur for behind below one half)."""
+    behind_n = round_half_even(F.col("sessions_behind"), 0).cast("long").cast("string")
+    status = F.when(F.col("sessions_behind") > 0, F.concat(F.lit("Behind by "), behind_n)).otherwise(F.lit("On Track"))
+    return summary.filter(F.col("current_week") <= protocol.study_weeks).withColumn("status", status)
+
+
 def gamified_status(summary: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
-    """Dashboard card: whole-number sessions expected and ``Behind by N`` /
-    ``On Track`` (``Behind by 0`` can occur for behind below one half)."""
+    """Dashboard card: whole-number sessions expected and a status line."""
     spw = protocol.sessions_per_week
-    cap = float(spw * protocol.study_weeks)
-    behind_n = round_half_even(F.col("sessions_behind"), 0).cast("long")
-    return summary.filter(F.col("current_week") <= protocol.study_weeks).select(
-        "id",
-        "current_week",
-        "total_sessions_completed",
-        F.least(round_half_even(F.col("weeks_from_start") * F.lit(float(spw)), 0), F.lit(cap)).cast("long").alias("expected"),
-        F.when(F.col("sessions_behind") > 0, F.concat(F.lit("Behind by "), behind_n.cast("string")))
-        .otherwise(F.lit("On Track"))
-        .alias("status"),
+    expected = F.least(round_half_even(F.col("weeks_from_start") * F.lit(float(spw)), 0), F.lit(float(spw * protocol.study_weeks)))
+    return with_status(summary, protocol).select(
+        "id", "current_week", "total_sessions_completed", expected.cast("long").alias("expected"), "status"
     )
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import AGE_BANDS, DEFAULT_PROTOCOL, StudyClock, StudyProtocol
 from cohortlens.functions.times import add_days, iso_date_prefix
 from cohortlens.operators import followups
+from cohortlens.operators.numbering import with_running_total
 from cohortlens.operators.screening import eligibility_flag
 
 
@@ -55,10 +56,11 @@ def training_adherence(
     )
 
 
-def work_list(name: str, rows: DataFrame, subject: str, line, *order) -> DataFrame:
-    """A list's rows with their place in ``order``; null ids come last."""
-    place = F.row_number().over(Window.partitionBy("list").orderBy(*order))
-    return rows.withColumn("list", F.lit(name)).select("list", place.alias("position"), F.col(subject).alias("subject"), line.alias("line"))
+def work_list(name: str, rows: DataFrame, subject: str, line: Column, *order: Column | str) -> DataFrame:
+    """A list's rows with their place in ``order``, from 1."""
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    placed = with_running_total(rows.withColumns({"__subject": F.col(subject), "__line": line}), order)
+    return placed.select(F.lit(name).alias("list"), F.col("position").cast("int").alias("position"), F.col("__subject").alias("subject"), F.col("__line").alias("line"))
 
 
 def demographic_report(summary: DataFrame, ages: DataFrame, categories: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import StudyClock
-from cohortlens.operators import demographics, oversight, surveys, traditional
+from cohortlens.operators import demographics, gamified, oversight, surveys, traditional
 from cohortlens.operators.followups import send_text
 from cohortlens.plans import compliance, documents, followups, records
-from cohortlens.plans.context import REPORT_CLOCK, prepare, run_folder
+from cohortlens.plans.context import REPORT_CLOCK, prepare, run_folder, work_root
 from cohortlens.sources import audit, batches
 from cohortlens.sources.tables import read_table
 
@@ -35,9 +35,8 @@ def training_adherence(spark: SparkSession, data_dir: str, clock: StudyClock = R
 def daily_worklist(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
     """Everyone and every appointment that staff should look at today, in order."""
     last = lambda c: F.asc_nulls_last(c)
-    games = compliance.participant_summary(spark, data_dir, clock).select("id", "sessions_behind")
-    cards = compliance.gamified_status(spark, data_dir, clock)
-    games = cards.join(games, cards["id"].eqNullSafe(games["id"])).select(cards["id"], "sessions_behind", "status")
+    work_root(spark)
+    games = gamified.with_status(compliance.participant_summary(spark, data_dir, clock))
     due = followups.upcoming_followups(spark, data_dir, clock)
     calls = documents.appointment_schedule(spark, data_dir, clock)
     places = documents.union_calendars(spark, data_dir).select("fetch_id", "item_pos", "source_pos")
