@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import classifier, decontaminate, lines, packing, quality, repeats, simhash, urls, warc
+from cohortlens.llm import classifier, decontaminate, lines, mixing, packing, quality, ranking, repeats, simhash, urls, warc
 from cohortlens.llm.storage import shared_folder
 from cohortlens.sources.tables import read_table
 
@@ -110,3 +110,18 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
         F.size(spans).cast("bigint").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return ranking.rank_documents(docs, items, most=50)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, beside its source's target."""
+    mixture = mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, most_passes=2)
+    taken = mixture.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return mixture.documents.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
+    )
