@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import classifier, decontaminate, lines, packing, simhash
-from cohortlens.llm.storage import shared_folder
+from cohortlens.llm.storage import shared_folder, written
 from cohortlens.sources.tables import read_table
 
 
@@ -31,10 +31,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; those without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest id; one without an id only if all are.
+
+    Rows have numbers of their own here, as ids can be missing or repeat.
+    """
+    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(numbered, shingle_words=3, max_bits=2, id_column="__row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = groups.join(numbered.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return numbered.join(first.select(F.col("first.__row").alias("__row")), "__row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
