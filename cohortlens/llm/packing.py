@@ -14,12 +14,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortlens.llm.storage import checkpointed
 
 #: The split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 END_OF_TEXT = {"<|endoftext|>": 50256}
 #: Bins with at most this many free places are given out as they are.
 NEARLY_FULL = 4
@@ -39,6 +40,19 @@ def encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """Ids of a text, the same from both libraries; the faster one has no room for a million blanks in a row."""
+    try:
+        return encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_tokenizer(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Put each item, largest first, into the fullest bin that still has room for it.
 
@@ -67,9 +81,8 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
 
 def _pieces(batch: pa.RecordBatch, folder: str, capacity: int, end_id: int, with_ids: bool) -> dict[str, list]:
     out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}
-    encode = encoding(folder).encode_to_numpy
     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-        ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+        ids = np.append(token_ids(text.as_py() or "", folder), end_id).astype("<u4")
         cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
         for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             own = ids[a:b]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cohortlens.llm.packing import best_fit, encoding, pack_documents, sequences
+from cohortlens.llm.packing import best_fit, encoding, pack_documents, sequences, token_ids
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
@@ -33,6 +33,12 @@ def test_ids_equal_those_of_the_published_tokenizer():
         assert encoding(FOLDER).encode(text or "", allowed_special="all") == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_millions_of_blanks_in_a_row():
+    tokenizer = reference()
+    for text in ("a" + " " * 2_000_000 + "b c", "\n" * 2_000_000):
+        assert token_ids(text, FOLDER).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_end_of_text_mark_is_one_token(spark):
     docs = spark.createDataFrame([(1, "a<|endoftext|>b")], "doc_id long, text string")
     assert pack_documents(docs, FOLDER, with_ids=True).first().ids[1] == 50256
@@ -73,5 +79,16 @@ def test_best_fit_prefers_the_fullest_bin():
     assert offsets.tolist() == [6, 0, 0, 7, 0]
 
 
+def test_best_fit_needs_few_more_bins_than_the_fewest_possible():
+    rng = random.Random(2)
+    for _ in range(60):
+        sizes = [rng.randint(1, 10) for _ in range(8)]
+        ways = {()}
+        for size in sizes:  # every way to fill bins, as sorted fill levels
+            ways = {tuple(sorted((*w[:i], w[i] + size, *w[i + 1 :]))) for w in ways for i in range(len(w)) if w[i] + size <= 10} | {tuple(sorted((*w, size))) for w in ways}
+        fewest = min(map(len, ways))
+        assert fewest <= best_fit(np.array(sizes), 10)[2] <= fewest + 1
+
+
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FOLDER).count() == 0

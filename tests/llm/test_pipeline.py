@@ -48,4 +48,14 @@ def test_empty_and_null_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder).count() == 0
     odd = [(1, None, None, None, None), (None, "a b", "en", "s", 3), (2, "", "en", "s", 0), (2, "", "en", "s", 0)]
     folder = tables(spark, tmp_path / "odd", odd, [(None, None, None), (1, 1, 0), (3, 1, 0)], [(None, "a b"), (1, None)])
-    corpus_pipeline.run(spark, folder).collect()
+    # One of the texts without a word stays, and what the benchmark holds goes.
+    assert {(r.doc_id, r.length) for r in corpus_pipeline.run(spark, folder).collect()} <= {(1, 1), (2, 1)}
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rows = [(5, "one two three four", "en"), (3, "one two three four", "de"), (3, "one two three four", "fr"), (None, "one two three four", None)]
+    rows += [(None, "other words are here", "en"), (None, "other words are here", "en"), (9, None, None), (8, "", None), (3, "quite another text now", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(3, "one two three four"), (3, "quite another text now"), (8, ""), (None, "other words are here")]
