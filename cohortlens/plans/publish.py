@@ -1,8 +1,10 @@
 """Daily rebuild: compute every dashboard report for one date.
 
-Each report is written in its reading order to the ``as_of_date=<date>`` folder
-of its own Parquet table, so a rerun for the same date replaces only that date,
-also when the report has become empty. Reports are isolated: a failing one is recorded in
+Each report is written in its reading order as the ``as_of_date=<date>`` part
+of its own table, so a rerun for the same date replaces only that date, also
+when the report has become empty. The new rows take the place of the earlier
+ones only once all are written, so a failed rerun leaves that date's earlier
+report readable (:func:`read_report`). Reports are isolated: a failing one is recorded in
 the status table and the others still publish. Row counts come from an
 ``Observation`` on the written data, not from a second pass. Intermediates
 that several reports share are computed once (:class:`SharedInputs`).
@@ -25,6 +27,7 @@ from cohortlens.operators import demographics, enrollment, gamified, ordering, s
 from cohortlens.operators import targets as tg
 from cohortlens.plans import compliance, documents, followups, records, targets
 from cohortlens.plans.context import REPORT_CLOCK, prepare, work_root
+from cohortlens.sources import versions
 from cohortlens.sources.records import detect_id_column
 from cohortlens.sources.tables import read_table
 
@@ -141,16 +144,20 @@ def run_stamp(clock: StudyClock, zone: str = "America/Chicago") -> str:
 
 
 def publish_report(df: DataFrame, path: str, clock: StudyClock) -> int:
-    """Write one report as its ``as_of_date`` partition; returns rows written.
-
-    The partition's own folder is overwritten, so that no rows replace old ones too.
-    """
+    """Write one report as its ``as_of_date`` part and make it current; returns rows written."""
+    part, version = f"as_of_date={clock.today.isoformat()}", versions.new_version()
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").parquet(f"{path}/as_of_date={clock.today.isoformat()}")
+    observed.write.parquet(f"{path}/version={version}/{part}")
+    versions.switch(df.sparkSession, path, version, [part])
     return int(obs.get["rows"])
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A published report of all dates, with ``as_of_date``."""
+    return versions.read_folders(spark, path, versions.current_folders(spark, path).values())
+
+
 def publish_reports(
     spark: SparkSession,
     data_dir: str,
@@ -186,9 +193,9 @@ def publish_reports(
         F.lit(run_stamp(clock)).alias("run_stamp"),
     )
     status_path = f"{out_root}/_status"
-    status.coalesce(1).write.mode("overwrite").parquet(f"{status_path}/as_of_date={clock.today.isoformat()}")
+    publish_report(status.coalesce(1), status_path, clock)
     return (
-        spark.read.parquet(status_path)
+        read_report(spark, status_path)
         .filter(F.col("as_of_date") == F.lit(clock.today))
         .select("report", "as_of_date", "status", "row_count", "error", "run_stamp")
     )

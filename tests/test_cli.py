@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cohortlens.cli import main
+from cohortlens.plans.publish import read_report
 
 
 def test_report_and_publish_commands(spark, sf001, tmp_path):
@@ -11,5 +12,5 @@ def test_report_and_publish_commands(spark, sf001, tmp_path):
     assert spark.read.parquet(out).count() > 0
     root = str(tmp_path / "reports")
     assert main(["publish", "--data", sf001, "--out", root, "--parallelism", "2"], spark) == 0
-    status = spark.read.parquet(f"{root}/_status")
+    status = read_report(spark, f"{root}/_status")
     assert status.filter("status = 'ok'").count() == status.count() == 17

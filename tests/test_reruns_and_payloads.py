@@ -22,9 +22,9 @@ DAY = StudyClock.parse("2026-01-05 12:00:00")
 def test_an_empty_rerun_empties_its_date_only(spark, tmp_path):
     path = str(tmp_path / "report")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
-    read = lambda: sorted((r.as_of_date.isoformat(), r.n) for r in spark.read.parquet(path).collect())
+    read = lambda: sorted((r.as_of_date.isoformat(), r.n) for r in publish.read_report(spark, path).collect())
     assert publish.publish_report(rows.limit(0), path, DAY) == 0
-    assert spark.read.parquet(path).columns == ["n", "s", "as_of_date"] and read() == []
+    assert publish.read_report(spark, path).columns == ["n", "s", "as_of_date"] and read() == []
     publish.publish_report(rows, path, DAY)
     publish.publish_report(rows, path, StudyClock.parse("2026-01-06 12:00:00"))
     assert publish.publish_report(rows.where("n > 5"), path, DAY) == 0
