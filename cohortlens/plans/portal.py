@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans.context import prepare, run_folder
-from cohortlens.sources import portal
+from cohortlens.sources import inference, portal
 from cohortlens.sources.tables import read_table
 
 
@@ -33,6 +33,15 @@ def embedded_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unpacked(spark, data_dir)[1]
 
 
+def scan_csv_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Read the CSVs in the download payloads without a declared schema: write their records
+    as a table with inferred column types, and return the types."""
+    records = portal.embedded_records(read_table(prepare(spark), data_dir, "portal_downloads"))
+    types = inference.column_types(records)
+    inference.typed_records(records, types, keep=("download_id",)).write.parquet(out_path or run_folder(spark, "csv_exports"))
+    return types
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the session table as headed CSV and read it back with declared types."""
     prepare(spark)

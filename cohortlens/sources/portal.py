@@ -130,6 +130,15 @@ def _decoded_payloads(downloads: DataFrame) -> DataFrame:
     )
 
 
+def embedded_records(downloads: DataFrame) -> DataFrame:
+    """The records of every CSV that can be decoded, their fields still as text:
+    ``download_id, header, fields``. A CSV that has only a header gives one row
+    with null ``fields``."""
+    good = _decoded_payloads(downloads).filter(F.col("reason").isNull()).select("download_id", csv_records(F.col("csv_text")).alias("recs"))
+    rest = F.slice(F.col("recs"), 2, F.greatest(F.size("recs") - 1, F.lit(0)))
+    return good.where(F.size("recs") > 0).select("download_id", F.col("recs")[0].alias("header"), F.explode_outer(rest).alias("fields"))
+
+
 def unpack_embedded_csv(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode the session CSVs carried base64-encoded in download responses.
 
