@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import StudyClock
-from cohortlens.operators import demographics, gamified, oversight, surveys, traditional
+from cohortlens.operators import demographics, gamified, oversight, screening, surveys, traditional
+from cohortlens.operators.asof import as_of_join
 from cohortlens.operators.followups import send_text
 from cohortlens.plans import compliance, documents, followups, records
 from cohortlens.plans.context import REPORT_CLOCK, prepare, run_folder, work_root
@@ -96,11 +97,23 @@ def unreadable_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_records(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the landed batches into the table of current records (a new one unless
     ``table_path`` names one) and return it."""
-    path = table_path or f"{run_folder(prepare(spark), 'current_records')}/table"
+    work_root(prepare(spark))
+    path = table_path or f"{run_folder(spark, 'current_records')}/table"
     current = batches.merge_record_batches(spark, read_table(spark, data_dir, "record_batches"), path)
     return current.select(*batches.RECORD_KEY, "exported_at", *(f for f in batches.RECORD_FIELDS if f not in batches.RECORD_KEY))
 
 
+def state_at_log_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest export before each audit-log entry said about the record's screening."""
+    work_root(prepare(spark))
+    exported = batches.scan_records_json(read_table(spark, data_dir, "record_batches"))
+    screened = screening.screening_rows(exported)
+    states = screened.select("record_id", "exported_at", "batch_id", "pos", "phq8score", screening.eligibility(screened).alias("eligible"))
+    entries = audit.with_log_time(read_table(spark, data_dir, "audit_log")).select("log_id", "record", "log_ts")
+    joined = as_of_join(entries, states, "record", "log_ts", "record_id", ["exported_at", "batch_id", "pos"])
+    return joined.select("log_id", "record", "log_ts", "state.exported_at", "state.phq8score", "state.eligible")
+
+
 def scan_report(
     spark: SparkSession,
     data_dir: str,

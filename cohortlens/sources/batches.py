@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.times import iso_date_prefix
+from cohortlens.sources import versions
 
 #: The fields of an exported record.
 RECORD_FIELDS = """
@@ -21,6 +22,8 @@ RECORD_FIELDS = """
 """.split()
 RECORD_KEY = ("record_id", "redcap_event_name")
 _ORDER = ("exported_at", "batch_id", "pos")
+#: Parts of the table of current records; one task writes a part.
+BUCKETS = 64
 
 
 def _objects(batches: DataFrame) -> DataFrame:
@@ -51,23 +54,28 @@ def latest_states(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*RECORD_KEY).agg(last).select(*RECORD_KEY, "last.*")
 
 
-def merge_record_batches(spark: SparkSession, batches: DataFrame, table_path: str) -> DataFrame:
+def merge_record_batches(spark: SparkSession, batches: DataFrame, table_path: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge batches into the table of current records at ``table_path`` and return it.
 
-    The table keeps one row per record and study event. A merge that changes something
-    writes the next version beside the last one, so readers are never disturbed;
-    merging in another order or again gives the same rows.
+    The table keeps one row per record and study event, in buckets of that key. A merge
+    reads the buckets of the records it brings and rewrites those in which a state is
+    newer; the others keep their files. Merging in another order or again gives the same
+    rows, and readers are never disturbed. ``buckets`` stays the same for a table.
     """
-    incoming = latest_states(scan_records_json(batches))
-    incoming.limit(0).withColumn("version", F.lit(0)).write.mode("append").partitionBy("version").parquet(table_path)
-    table = spark.read.schema(f"{incoming.schema.simpleString()[7:-1].replace(':', ' ')}, version int").parquet(table_path)
-    version = table.agg(F.max("version")).first()[0] or 0
-    current = table.where(F.col("version") == version).drop("version").select(*incoming.columns)
-    merged = latest_states(current.unionByName(incoming))
-    if not merged.join(current, [*RECORD_KEY, *_ORDER], "left_anti").isEmpty():
-        merged.write.mode("overwrite").parquet(f"{table_path}/version={version + 1}")
-        current = spark.read.schema(merged.schema).parquet(f"{table_path}/version={version + 1}")
-    return current
+    bucket = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(buckets)).cast("int").alias("bucket")
+    incoming = latest_states(scan_records_json(batches)).select("*", bucket).checkpoint()
+    folders = versions.current_folders(spark, table_path)
+    read = lambda numbers: versions.read_folders(spark, table_path, [folders[b] for b in numbers if b in folders], incoming.schema)
+    numbers_of = lambda rows: [f"bucket={r.bucket}" for r in rows.select("bucket").distinct().collect()]
+    known = read(numbers_of(incoming)).select(*RECORD_KEY, F.struct(*_ORDER).alias("known"))
+    newer = incoming.join(known, [*RECORD_KEY], "left").where(F.col("known").isNull() | (F.struct(*_ORDER) > F.col("known"))).drop("known").checkpoint()
+    if changed := numbers_of(newer):
+        merged = latest_states(read(changed).unionByName(newer)).repartition("bucket")
+        version = versions.new_version()
+        merged.write.partitionBy("bucket").parquet(f"{table_path}/version={version}")
+        versions.switch(spark, table_path, version, changed)
+        folders = versions.current_folders(spark, table_path)
+    return read(folders).drop("bucket")
 
 
 def scan_saved_report(

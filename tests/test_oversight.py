@@ -10,6 +10,7 @@ import pytest
 
 from cohortlens.operators import oversight as op
 from cohortlens.plans import compliance, documents, followups, oversight, records
+from cohortlens.sources import versions
 from cohortlens.sources.batches import RECORD_FIELDS, merge_record_batches
 
 NOW = dt.datetime(2026, 6, 30, 12)
@@ -57,6 +58,43 @@ def test_merging_in_any_order_and_again_changes_nothing(spark, sf001, tmp_path):
     assert len(list((tmp_path / "2").glob("version=*"))) == 2  # the last merge wrote nothing
 
 
+def test_a_merge_rewrites_only_the_buckets_it_changes(spark, sf001, tmp_path):
+    table = str(tmp_path / "t")
+    before_rows = merge_record_batches(spark, spark.read.parquet(f"{sf001}/record_batches.parquet"), table)
+    before, one = versions.current_folders(spark, table), before_rows.orderBy("record_id").first()
+    # A made-up edit of one known record, a made-up new one, and an old state that changes nothing.
+    edits = [(10**9, dt.datetime(2030, 1, 1), [{"record_id": one.record_id, "redcap_event_name": one.redcap_event_name, "guid": "G1"}, {"record_id": "Q1", "redcap_event_name": "x"}]),
+             (0, dt.datetime(2000, 1, 1), [{"record_id": r.record_id, "redcap_event_name": r.redcap_event_name} for r in before_rows.limit(200).collect()])]
+    batch = spark.createDataFrame([(i, at, json.dumps(found)) for i, at, found in edits], "batch_id long, exported_at timestamp, body string")
+    after_rows = merge_record_batches(spark, batch, table)
+    after = versions.current_folders(spark, table)
+    assert len(before) > 20 and 1 <= sum(before.get(part) != folder for part, folder in after.items()) <= 2
+    changed = {(r.record_id, r.guid) for r in after_rows.exceptAll(before_rows).collect()}
+    assert changed == {(one.record_id, "G1"), ("Q1", "")} and after_rows.count() == before_rows.count() + 1
+
+
+def test_state_at_log_entry(spark, folder):
+    states = defaultdict(list)
+    for b, i, o in sorted(objects(spark, folder), key=lambda x: (x[0].exported_at, x[0].batch_id, x[1])):
+        if o["redcap_event_name"] == "eligibility_screen_arm_1":
+            states[o["record_id"]].append((b.exported_at, o["phq8score"]))
+    expected = Counter()
+    for r in rows(spark, folder, "audit_log"):
+        try:
+            expected[r.log_id, dt.datetime.strptime(r.timestamp[:16], "%Y-%m-%d %H:%M")] += 1
+        except ValueError:
+            expected[r.log_id, None] += 1
+    got = oversight.state_at_log_entry(spark, folder).collect()
+    assert Counter((r.log_id, r.log_ts) for r in got) == expected
+    for r in got:
+        known = [s for s in states[r.record] if r.log_ts and s[0] <= r.log_ts]
+        assert (r.exported_at, r.phq8score) == (known[-1] if known else (None, None)) and (r.eligible is None) == (not known)
+    current = {r.record_id: r for r in oversight.current_records(spark, folder).where("redcap_event_name = 'eligibility_screen_arm_1'").collect()}
+    last = max((at for known in states.values() for at, _ in known), default=NOW)
+    late = [r for r in got if r.log_ts and r.log_ts >= last and r.record in current]
+    assert all(r.exported_at == current[r.record].exported_at for r in late)
+
+
 def test_study_flow(spark, folder):
     screened, days = set(), defaultdict(list)
     for r in rows(spark, folder, "record_export"):
