@@ -147,6 +147,13 @@ def distinct_flagged_records(spark: SparkSession, tagged: DataFrame) -> DataFram
     return counts.select(F.inline(F.array(*[F.struct(F.lit(t).alias("tag"), F.col(t).alias("records")) for t in TAGS])))
 
 
+def tagged_days(tagged: DataFrame) -> DataFrame:
+    """``tag, day, record``: one row for each tag of an entry that names a record and has a log time."""
+    timed = tagged.filter(F.col("log_ts").isNotNull() & _any_tag())
+    tags = F.filter(F.array(*[F.when(F.col(t), F.lit(t)) for t in TAGS]), lambda x: x.isNotNull())
+    return timed.select(F.explode(tags).alias("tag"), utc_date(F.col("log_ts")).alias("day"), "record")
+
+
 def approx_distinct_flagged_records(tagged: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct records per tag and log month over the whole log.
 
@@ -154,10 +161,5 @@ def approx_distinct_flagged_records(tagged: DataFrame, lg_k: int = 14) -> DataFr
     distinct values the sketch holds exact coupons, above that the relative
     error is about 1.04 / sqrt(2^lg_k) (0.8% at the default).
     """
-    timed = tagged.filter(F.col("log_ts").isNotNull() & _any_tag())
-    long = timed.select(
-        F.date_format(utc_date(F.col("log_ts")), "yyyy-MM").alias("month"),
-        "record",
-        F.explode(F.filter(F.array(*[F.when(F.col(t), F.lit(t)) for t in TAGS]), lambda x: x.isNotNull())).alias("tag"),
-    )
+    long = tagged_days(tagged).withColumn("month", F.date_format("day", "yyyy-MM"))
     return long.groupBy("tag", "month").agg(F.hll_sketch_estimate(F.hll_sketch_agg("record", lg_k)).cast("double").alias("records_est"))

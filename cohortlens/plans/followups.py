@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_PROTOCOL, StudyClock
 from cohortlens.operators import followups as fu
-from cohortlens.plans.context import REPORT_CLOCK, prepare
+from cohortlens.operators.sketches import merge_daily_sketches, trailing_weeks
+from cohortlens.plans.context import REPORT_CLOCK, prepare, run_folder
 from cohortlens.sources import audit
 from cohortlens.sources.tables import read_table
 
@@ -61,3 +62,10 @@ def distinct_flagged_records(spark: SparkSession, data_dir: str, clock: StudyClo
 def approx_distinct_flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct records per tag and month over the whole log."""
     return fu.approx_distinct_flagged_records(tag_log_events(spark, data_dir))
+
+
+def flagged_records_four_weeks(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Estimated distinct records per tag in the four weeks up to each Sunday, from a table of
+    daily sketches (a new one unless ``table_path`` names one) that the landed log is merged into."""
+    path = table_path or f"{run_folder(spark, 'flagged_records')}/sketches"
+    return trailing_weeks(merge_daily_sketches(spark, tag_log_events(spark, data_dir), path))

@@ -40,6 +40,20 @@ def test_weekly_max_stream_matches_batch_with_restart_and_late_rows(spark, sf01)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_readers_open_few_folders_however_many_batches_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gameplay_counts, "GROUP_BATCHES", 3)
+    sink, best = str(tmp_path / "table"), {}
+    write = gameplay_counts._write_batch(sink)
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 9, 10]:  # two batches come again after a stop
+        rows = [("a", 1.0, float(batch * 7 % 5)), (f"p{batch}", 2.0, 1.0)]
+        write(spark.createDataFrame(rows, gameplay_counts.SINK_SCHEMA), batch)
+        best |= {(i, w): max(n, best.get((i, w), 0)) for i, w, n in rows}
+        table = gameplay_counts.read_weekly_max(spark, sink)
+        if batch in (2, 3, 10):
+            assert {(r.id, r.week): r.sess_cnt for r in table.collect()} == best
+    assert len({os.path.dirname(f) for f in table.inputFiles()}) <= 3  # a base and two batches
+
+
 def test_audit_dedup_stream_drops_repeats_across_batches_and_restarts(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/audit_log.parquet")
     base = tempfile.mkdtemp(prefix="dedup-")
