@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_PROTOCOL, MICROS_PER_DAY, MICROS_PER_WEEK, StudyClock, StudyProtocol
@@ -50,13 +50,14 @@ def short_sessions(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOC
     )
 
 
-def participant_facts(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+def participant_facts(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL, also: tuple[Column, ...] = ()) -> DataFrame:
     """One aggregation of the gameplay rows by participant:
 
     * ``anchor_row`` / ``anchor_ts``: the first week-1, session-1 game by sheet
       row (any turns) and its time; the study starts there;
     * ``sess_1`` .. ``sess_N``: for each study week, the highest session
-      number among full games reporting that week (null when there is none).
+      number among full games reporting that week (null when there is none);
+    * whatever aggregates ``also`` names.
 
     Every gamified compliance figure derives from this single scan and single
     shuffle. All buffers are primitive (``max``, ``min``, ``min_by``), so it
@@ -71,6 +72,7 @@ def participant_facts(gameplay: DataFrame, protocol: StudyProtocol = DEFAULT_PRO
         # The event time is parsed only for week-1, session-1 games.
         F.min_by(F.when(first, F.col("ts")), F.when(first, F.col("sheet_row"))).alias("anchor_ts"),
         *[F.max(F.when(full & (week == float(w)), session)).alias(f"sess_{w}") for w in range(1, protocol.study_weeks + 1)],
+        *also,
     )
 
 
@@ -149,16 +151,23 @@ def weekly_compliance(
     grid = week_grid(anchors, protocol, carry=("done",)).select(
         "id", "week", "start", "end", F.coalesce(F.element_at(F.col("done"), F.col("week")), F.lit(0.0)).alias("sess_cnt")
     )
+    weeks = _scored(grid, clock, protocol).filter(_active(protocol)).withColumn("late", _late())
+    return ComplianceReport(weeks=weeks, short_sessions=short_sessions(gameplay, protocol))
+
+
+def _scored(grid: DataFrame, clock: StudyClock, protocol: StudyProtocol) -> DataFrame:
     elapsed = clock.micros_since(F.col("start")).cast("double")
     tfs = round_half_even(elapsed / F.lit(float(MICROS_PER_WEEK)), 2)
     expect = round_half_even(elapsed / F.lit(float(MICROS_PER_DAY)) * F.lit(protocol.sessions_per_week / 7), 2)
-    scored = grid.select(
-        "id", "week", "start", "end", "sess_cnt", tfs.alias("time_from_start"), expect.alias("expect_cnt")
-    )
-    weeks = scored.filter(
-        (F.col("time_from_start") > 0) & (F.col("time_from_start") < F.lit(protocol.gamified_active_weeks))
-    ).withColumn("late", (F.col("sess_cnt") + 1) < F.col("expect_cnt"))
-    return ComplianceReport(weeks=weeks, short_sessions=short_sessions(gameplay, protocol))
+    return grid.select("*", tfs.alias("time_from_start"), expect.alias("expect_cnt"))
+
+
+def _active(protocol: StudyProtocol) -> Column:
+    return (F.col("time_from_start") > 0) & (F.col("time_from_start") < F.lit(protocol.gamified_active_weeks))
+
+
+def _late() -> Column:
+    return (F.col("sess_cnt") + 1) < F.col("expect_cnt")
 
 
 def late_weeks(weeks: DataFrame) -> DataFrame:
@@ -166,14 +175,14 @@ def late_weeks(weeks: DataFrame) -> DataFrame:
     return weeks.filter(F.col("late"))
 
 
-def participant_summary(weeks: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+def participant_summary(weeks: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOCOL, also: dict[str, Column] | None = None) -> DataFrame:
     """Roll-up per participant of the active weeks.
 
     The week with the greatest ``time_from_start`` (lowest week on ties)
     gives ``w``: ``current_week = min(ceil(w), weeks)``, ``expected_sessions =
     min(round(w * spw, 2), spw * weeks)``, ``sessions_behind = round(expected
     - completed, 2)`` and ``start_date`` = that week's start less
-    ``current_week - 1`` weeks.
+    ``current_week - 1`` weeks. ``also`` names further aggregates of the weeks.
     """
     spw = protocol.sessions_per_week
     cap = float(spw * protocol.study_weeks)
@@ -186,6 +195,7 @@ def participant_summary(weeks: DataFrame, protocol: StudyProtocol = DEFAULT_PROT
         F.max(key).alias("top_key"),
         F.max_by("start", key).alias("top_start"),
         F.sum("sess_cnt").alias("total_sessions_completed"),
+        *(aggregate.alias(name) for name, aggregate in (also or {}).items()),
     )
     w = F.floor(F.col("top_key") / F.lit(slots)).cast("double") / F.lit(100.0)
     current = F.least(F.ceil(w), F.lit(protocol.study_weeks)).cast("int")
@@ -197,6 +207,7 @@ def participant_summary(weeks: DataFrame, protocol: StudyProtocol = DEFAULT_PROT
         F.col("total_sessions_completed").cast("double").alias("total_sessions_completed"),
         expected.alias("expected_sessions"),
         F.col("top_start").alias("_start"),
+        *(also or ()),
     )
     return out.select(
         "id",
@@ -206,6 +217,7 @@ def participant_summary(weeks: DataFrame, protocol: StudyProtocol = DEFAULT_PROT
         "expected_sessions",
         round_half_even(F.col("expected_sessions") - F.col("total_sessions_completed"), 2).alias("sessions_behind"),
         F.date_format(utc_date(add_days(F.col("_start"), -(F.col("current_week") - 1) * 7)), "yyyy-MM-dd").alias("start_date"),
+        *(also or ()),
     )
 
 
@@ -231,27 +243,34 @@ def gamified_status(summary: DataFrame, protocol: StudyProtocol = DEFAULT_PROTOC
     )
 
 
-def compliance_counters(report: ComplianceReport, summary: DataFrame) -> DataFrame:
-    """Headline counts of one compliance run, as one row.
+def compliance_counters(gameplay: DataFrame, clock: StudyClock, protocol: StudyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+    """Headline counts of one compliance run, as one row, from a single scan of the games.
 
-    The three inputs are stacked with a kind tag and counted in a single
-    aggregation, so the row comes out of one partial/final aggregate.
+    The aggregation by participant also counts short games. Each participant then has a
+    row per study week and one for week 0, which stands for the participant, so that short
+    games count without any active week. Weeks that aren't active hold nulls, which the
+    roll-up passes over.
     """
-    stacked = (
-        report.weeks.select(F.lit(1).alias("kind"), F.col("late").alias("a"), F.lit(False).alias("b"))
-        .unionByName(report.short_sessions.select(F.lit(2).alias("kind"), F.lit(False).alias("a"), F.lit(False).alias("b")))
-        .unionByName(
-            summary.select(
-                F.lit(3).alias("kind"), (F.col("sessions_behind") > 0).alias("a"), (F.col("sessions_behind") <= 0).alias("b")
-            )
-        )
+    short = F.count_if(F.col("turns").isin([float(t) for t in protocol.short_game_turns])).alias("short")
+    facts = participant_facts(gameplay, protocol, also=(short,))
+    done = F.array(*[F.col(f"sess_{w}") for w in range(1, protocol.study_weeks + 1)])
+    each = facts.select("id", "anchor_ts", "short", done.alias("done"), F.explode(F.sequence(F.lit(0), F.lit(protocol.study_weeks))).alias("week"))
+    grid = each.select(
+        "id", "week", F.when(F.col("week") == 0, F.col("short")).alias("short"),
+        F.when(F.col("week") > 0, add_days(F.col("anchor_ts"), (F.col("week") - 1) * 7)).alias("start"),
+        F.coalesce(F.get("done", F.col("week") - 1), F.lit(0.0)).alias("sess_cnt"),
     )
-    kind = F.col("kind")
-    return stacked.agg(
-        F.count_if(kind == 1).cast("long").alias("active_weeks"),
-        F.count_if((kind == 1) & F.col("a")).cast("long").alias("late_weeks"),
-        F.count_if(kind == 2).cast("long").alias("short_sessions"),
-        F.count_if(kind == 3).cast("long").alias("participants"),
-        F.count_if((kind == 3) & F.col("a")).cast("long").alias("behind"),
-        F.count_if((kind == 3) & F.col("b")).cast("long").alias("on_schedule"),
+    scored = _scored(grid, clock, protocol).withColumn("active", F.coalesce(_active(protocol), F.lit(False)))
+    shown = {c: F.when(F.col("active"), F.col(c)) for c in ("start", "sess_cnt", "time_from_start")}
+    counts = {"weeks": F.count_if("active"), "late": F.count_if("late"), "short": F.sum("short")}
+    per_person = participant_summary(scored.withColumn("late", F.col("active") & _late()).withColumns(shown), protocol, also=counts)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long")
+    behind = F.col("sessions_behind")  # null without an active week
+    return per_person.agg(
+        total("weeks").alias("active_weeks"),
+        total("late").alias("late_weeks"),
+        total("short").alias("short_sessions"),
+        F.count_if(behind.isNotNull()).alias("participants"),
+        F.count_if(behind > 0).alias("behind"),
+        F.count_if(behind <= 0).alias("on_schedule"),
     )

@@ -84,8 +84,7 @@ def behind_participants(
 
 def compliance_counters(spark: SparkSession, data_dir: str, clock: StudyClock = REPORT_CLOCK) -> DataFrame:
     """Headline counts of the gamified compliance run."""
-    report = compliance_report(spark, data_dir, clock)
-    return gamified.compliance_counters(report, gamified.participant_summary(report.weeks))
+    return gamified.compliance_counters(_gameplay(spark, data_dir, DEFAULT_PROTOCOL), clock)
 
 
 def typed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_game_summary_status_and_counters(spark):
     rows = {r.id: r for r in summary.collect()}
     assert rows["R-07"].sessions_behind == pytest.approx(1.93 * 4 - 3) and rows["R-08"].sessions_behind == pytest.approx(0.43 * 4 - 1)
     assert values(gamified.behind_participants(summary, 1), "id") == [("R-07",)]
-    counted = gamified.compliance_counters(report, summary).first().asDict()
+    counted = gamified.compliance_counters(games(spark), NOW).first().asDict()
     assert counted == {"active_weeks": 3, "late_weeks": 2, "short_sessions": 1, "participants": 2, "behind": 2, "on_schedule": 0}
 
 

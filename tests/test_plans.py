@@ -66,6 +66,10 @@ def test_scan_prunes_to_the_columns_used(spark, sf001):
     assert schemas and all("test_data" not in s and "score" not in s for s in schemas)
 
 
+def test_counters_scan_the_games_once(spark, sf001):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(compliance.compliance_counters(spark, sf001)), re.M)) == 1
+
+
 def test_audit_window_bound_reaches_the_scan(spark, sf001):
     plan = _plan(followups.upcoming_followups(spark, sf001))
     assert "GreaterThanOrEqual(timestamp," in plan
