@@ -10,17 +10,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.passes import bounded_parts
 from cohortlens.llm.storage import checkpointed
 from cohortlens.llm.words import Words, blocks, mix, separator_table, split_words
 
 #: Letters, digits and everything beyond ASCII make words.
 WORD_BYTES = bytes([*range(48, 58), *range(97, 123), *range(128, 256)])
 SHINGLE_WORDS = 3
-#: Benchmark texts whose windows one pass over the documents looks for.
-ITEMS_PER_PASS = 100_000
+#: Bytes of benchmark text whose windows one pass over the documents looks for; the windows take about ten times that.
+PASS_BYTES = 1 << 23
 
 _TABLE = separator_table(WORD_BYTES)
 _FILTER_BITS = 20
+#: Windows of an item that are looked for together.
+PART_WORDS = 50_000
 _FOUND = "n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>"
 
 
@@ -181,21 +184,35 @@ def benchmark_overlap(
     one window, and rows that repeat an item id count as one item. Rows of ``docs``
     stay as they are.
 
-    A pass looks for ``ITEMS_PER_PASS`` benchmark texts, whose windows are sent to
-    every task; a larger benchmark takes more passes, not more memory.
+    A pass looks for the windows of ``PASS_BYTES`` of benchmark text, which are sent to
+    every task; a larger benchmark takes more passes, not more memory. Long items are cut
+    into overlapping parts for this, so no item is too long either.
     """
     items = benchmark.where(F.col(item_column).isNotNull() & F.col(item_text_column).isNotNull()).select(
         F.col(item_column).cast("string").alias("item"), F.col(item_text_column).cast("binary").alias("text")
     )
-    n_passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    parts = checkpointed(_parts(items, window))
     text, found = F.col(text_column), []
-    for i in range(n_passes):
-        own = items.where(F.pmod(F.xxhash64("item"), F.lit(n_passes)) == i) if n_passes > 1 else items
-        windows = _index(docs, text, [(r.item, bytes(r.text)) for r in own.collect()], window)
-        found.append(f"{into}_{i}" if n_passes > 1 else into)
-        docs = docs.withColumn(found[-1], find_passages(windows, text))
-        docs = checkpointed(docs) if n_passes > 1 else docs
-    return docs if n_passes == 1 else _merge(docs, found, into)
+    for own in bounded_parts(parts, "part", F.octet_length("text") + 16, PASS_BYTES):
+        windows = _index(docs, text, [(r.item, bytes(r.text)) for r in own.toLocalIterator()], window)
+        found.append(f"__{into}_{len(found)}")
+        docs = checkpointed(docs.withColumn(found[-1], find_passages(windows, text))) if found[1:] else docs.withColumn(found[-1], find_passages(windows, text))
+    return docs.withColumn(into, F.col(found[0])).drop(found[0]) if len(found) == 1 else _merge(docs, found, into)
+
+
+def _parts(items: DataFrame, window: int) -> DataFrame:
+    """Items as parts of ``PART_WORDS`` words; a part ends with the words that the next one's first windows share."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for item, text in zip(batch["item"], batch["text"], strict=True):
+                words = text.translate(_TABLE).split()
+                for at in range(0, max(1, len(words) - window + 1), PART_WORDS):
+                    rows.append((item, f"{item} {at}", b" ".join(words[at : at + PART_WORDS + window - 1])))
+            yield pd.DataFrame(rows, columns=["item", "part", "text"])
+
+    return items.mapInPandas(cut, "item string, part string, text binary")
 
 
 def _merge(docs: DataFrame, found: list[str], into: str) -> DataFrame:

@@ -13,6 +13,8 @@ from cohortlens.operators.numbering import with_running_total
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block, and blocks in an output shard.
 BLOCK_WORDS, SHARD_BLOCKS = 64, 1 << 16
+#: Blocks of one source and shard that one task looks up at a time.
+RUN_BLOCKS = 1 << 10
 #: Rounds of the pseudorandom permutations; each moves about half of the indexes.
 ROUNDS = 24
 #: Sources that are sent to all tasks for a join; a longer list is shuffled.
@@ -130,11 +132,15 @@ def mix_sources(
     within = Window.partitionBy("shard")
     place = F.coalesce(F.sum("n").over(within.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     taken = taken.withColumn("place", place).withColumn("shard_blocks", F.sum("n").over(within))
-    each = taken.join(sources.select("position", "blocks"), "position").select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("i"))
+    taken = taken.join(sources.select("position", "blocks"), "position")
+    # Runs of blocks are dealt out before they become a row per block.
+    runs = taken.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(RUN_BLOCKS).cast("bigint"))).alias("from"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.least(F.col("from") + RUN_BLOCKS, F.col("n")) - 1
+    each = runs.repartition(tasks, "position", "shard", "from").select("*", F.explode(F.sequence("from", last)).alias("i"))
     index = F.col("begin") + F.col("i")
     passed = F.floor(index / F.col("blocks"))
-    each = each.where(passed < most_passes).repartition("position", "shard", F.col("i") % 64)
-    slots = each.select(
+    slots = each.where(passed < most_passes).select(
         "shard", "position",
         permuted(F.col("place") + F.col("i"), F.col("shard_blocks"), F.xxhash64(F.lit(seed), F.lit("slot"), "shard")).alias("slot"),
         permuted(index % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "position", passed)).alias("block"),

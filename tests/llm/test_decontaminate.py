@@ -58,7 +58,8 @@ def test_every_window_is_found(spark):
 
 
 def test_a_large_benchmark_takes_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 7)
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 150)
+    monkeypatch.setattr(decontaminate, "PART_WORDS", 3)
     check(spark)
 
 
