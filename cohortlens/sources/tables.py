@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.sources.packaging import send_package
+
 
 class SchemaError(ValueError):
     """A required input column is missing; raised while the plan is built."""
@@ -18,6 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` landed under ``data_dir``."""
+    send_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
