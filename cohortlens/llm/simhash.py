@@ -15,7 +15,9 @@ from cohortlens.llm.components import connected_components
 from cohortlens.llm.storage import checkpointed
 from cohortlens.llm.words import separator_table
 
-BITS, SEGMENTS = 64, 4
+BITS = 64
+#: Fingerprints that may share the value of one half and still be compared one by one.
+CROWD = 8
 _CHUNK = 1 << 15
 _LOWER_WORDS = separator_table()
 
@@ -58,25 +60,61 @@ def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints at up to 2 differing bits.
 
     ``fingerprints`` has a distinct bigint column ``fingerprint``. Each one is cut
-    into segments; for each segment the Hamming ball of radius 1 is enumerated and
-    the fingerprint is entered in the table under every member of it, with its
-    other segments as they are. Two fingerprints at up to 2 bits always meet under
-    a key, and a key holds 65 fingerprints at most, however many near copies there
-    are. Those that meet are linked in a chain, each link with its complete
-    distance verified, rather than in all pairs.
+    into a lower and an upper half and entered in a table under the value of either.
+    Of two fingerprints at up to 2 bits, the lower halves differ in 1 bit at most or
+    the upper halves are equal. So a fingerprint looks up the Hamming ball of radius
+    1 around its lower half, and its upper half as it is, and complete distances are
+    verified. Of two lower halves that differ in one bit, the one that has it set
+    looks up the other.
+
+    A value that more than ``CROWD`` fingerprints share, as large groups of near
+    copies do, is split by the other half: see :func:`_crowded_links`.
     """
-    width = BITS // SEGMENTS
-    balls = [F.lit(_signed(1 << (s * width + i))) for s in range(SEGMENTS) for i in range(width)]
     fingerprint = F.col("fingerprint")
-    table = fingerprints.select(
-        fingerprint, F.explode(F.array(fingerprint, *(fingerprint.bitwiseXOR(b) for b in balls))).alias("key")
-    )
-    before = F.lag("fingerprint").over(Window.partitionBy("key").orderBy("fingerprint"))
-    return (
-        table.select(fingerprint.alias("a"), before.alias("b"))
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, 2))
-        .distinct()
-    )
+    table = _by_half(fingerprints.withColumn("point", fingerprint))
+    cleared = F.array(fingerprint, *(F.when(fingerprint.bitwiseAND(b) != 0, fingerprint.bitwiseXOR(b)) for b in _bits(0)))
+    lower = fingerprints.select(fingerprint, F.explode(cleared).alias("point")).where("point is not null")
+    lookups = lower.select("fingerprint", "point", *_half(0)).unionByName(table.where("half = 1"))
+
+    crowded = table.groupBy("half", "value").count().where(F.col("count") > CROWD).select("half", "value")
+    quiet = table.join(crowded, ["half", "value"], "left_anti").select("half", "value", fingerprint.alias("b"))
+    found = lookups.withColumnRenamed("fingerprint", "a").join(quiet, ["half", "value"])
+    found = found.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, 2)).select("a", "b")
+    return found.unionByName(_crowded_links(table, lookups, crowded)).distinct()
+
+
+def _crowded_links(table: DataFrame, lookups: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Links among the fingerprints that are entered under, or look up, a crowded value of a half.
+
+    The value is joined by the other half to a point of 64 bits. An entry goes to all
+    points in the ball of radius 1 around its other half, a lookup to its own. All
+    that meet at a point are 1 bit from it at most, so they are 65 at most, and a
+    chain with verified distances connects them without listing all pairs.
+    """
+    fingerprint = F.col("fingerprint")
+    around = [F.array(fingerprint, *(fingerprint.bitwiseXOR(b) for b in _bits(1 - half))) for half in (0, 1)]
+    entries = table.join(crowded, ["half", "value"], "left_semi")
+    entries = entries.select("fingerprint", F.explode(F.when(F.col("half") == 0, around[0]).otherwise(around[1])).alias("point"))
+    asked = lookups.where("point <> fingerprint").join(crowded, ["half", "value"], "left_semi").select("fingerprint", "point")
+    before = F.lag("fingerprint").over(Window.partitionBy("point").orderBy("fingerprint"))
+    links = entries.unionByName(asked).select(fingerprint.alias("a"), before.alias("b"))
+    return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, 2))
+
+
+def _half(half: int) -> list[Column]:
+    """Number and value of one half of the column ``point``."""
+    value = F.shiftrightunsigned("point", BITS // 2) if half else F.col("point").bitwiseAND(F.lit((1 << BITS // 2) - 1))
+    return [F.lit(half).alias("half"), value.alias("value")]
+
+
+def _by_half(points: DataFrame) -> DataFrame:
+    return points.select("*", *_half(0)).unionByName(points.select("*", *_half(1)))
+
+
+def _bits(half: int) -> list[Column]:
+    """Each single bit of one half, as signed bigint."""
+    width = BITS // 2
+    return [F.lit(_signed(1 << i)) for i in range(half * width, (half + 1) * width)]
 
 
 def _signed(x: int) -> int:

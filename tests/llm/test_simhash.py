@@ -54,6 +54,11 @@ def test_links_connect_what_two_bits_connect(spark):
             for _ in range(rng.randint(0, 4)):
                 x ^= 1 << rng.randrange(64)
             values.add(x)
+    for half in (0, 32):  # a crowd that shares one half, and neighbours one bit outside it
+        centre = rng.getrandbits(64)
+        for _ in range(60):
+            values.add(centre ^ 1 << half + rng.randrange(32) ^ 1 << half + rng.randrange(32) ^ rng.choice((0, 1 << (32 - half) + rng.randrange(32))))
+    values |= {rng.getrandbits(64) for _ in range(50)}
     ordered = sorted(values)
     signed = [(v - (1 << 64) if v >> 63 else v,) for v in ordered]
     links = near_fingerprints(spark.createDataFrame(signed, "fingerprint long")).collect()
