@@ -81,6 +81,27 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     return rules.join(spare, ["antecedent", "verdict"], "left_anti").join(anchors, ["antecedent", "verdict"])
 
 
+def inseparable_tokens(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Frequent tokens that occur in exactly the same rows: ``token`` and ``first``, the one that stands for all.
+
+    Their combinations all say the same, and 30 of them would make a billion. Rows are
+    compared by sums of two hashes, so that a token in most rows is as small as any other.
+    """
+    sets = labelled.groupBy("tokens").agg(F.count("*").alias("n"))
+    marks = [F.xxhash64("tokens").alias("mark"), F.xxhash64(F.lit(1), "tokens").alias("check")]
+    seen = sets.select("n", *marks, F.explode("tokens").alias("token")).groupBy("token")
+    seen = seen.agg(F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"), F.bit_xor("check").alias("check"))
+    frequent = checkpointed(seen.where(F.col("n") >= min_support * labelled.count()))
+    firsts = frequent.groupBy("n", "mark", "check").agg(F.min("token").alias("first"))
+    return frequent.join(firsts, ["n", "mark", "check"]).where("token <> first").select("token", "first")
+
+
+def merged_tokens(sets: DataFrame, inseparable: DataFrame) -> DataFrame:
+    """Add ``merged`` to distinct token sets: their tokens, each replaced by the one that stands for it."""
+    named = sets.select("tokens", F.explode_outer("tokens").alias("token")).join(inseparable, "token", "left")
+    return named.groupBy("tokens").agg(F.array_sort(F.collect_set(F.coalesce("first", "token"))).alias("merged"))
+
+
 def match_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
     """The surest rule for each distinct token set (column ``tokens``) that contains one's antecedent."""
     index = rules.select(F.col("anchor").alias("token"), "antecedent", "verdict", "confidence", "support")
@@ -95,7 +116,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url_column:
 
     Curated ``rules`` decide first. What they decide labels the URLs from which
     association rules are learnt, and those judge the rest; a URL that no rule of
-    either kind fits gets ``default``. Null and odd URLs have an empty host and path.
+    either kind fits gets ``default``. Tokens that always occur together where rules
+    are learnt count as one, which any of them shows: that is what rules over each of
+    their combinations would decide. Null and odd URLs have an empty host and path.
     Columns of these four names are replaced.
     """
     host, path = host_of(F.col(url_column)), path_of(F.col(url_column))
@@ -105,8 +128,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url_column:
     parts = named.select("*", fitting.alias("__fit"), tokens(F.col("host"), F.col("path")).alias("__tokens"))
     urls = pages.select(host.alias("host"), path.alias("path"))
     urls = urls.select(longest_rule(F.col("host"), F.col("path"), rules)["verdict"].alias("verdict"), tokens(F.col("host"), F.col("path")).alias("tokens"))
-    sets = urls.where("verdict is null").select("tokens").distinct()
-    learnt = match_rules(sets, mine_rules(urls.where("verdict is not null"))).withColumnRenamed("tokens", "__tokens")
+    labelled = urls.where("verdict is not null")
+    inseparable = checkpointed(inseparable_tokens(labelled))
+    known = merged_tokens(labelled.select("tokens").distinct(), inseparable)
+    mined = mine_rules(labelled.join(known, "tokens").select(F.col("merged").alias("tokens"), "verdict"))
+    sets = merged_tokens(urls.where("verdict is null").select("tokens").distinct(), inseparable)
+    learnt = match_rules(sets.select(F.col("merged").alias("tokens")).distinct(), mined).withColumnRenamed("tokens", "merged")
+    learnt = sets.join(learnt, "merged").select(F.col("tokens").alias("__tokens"), "learnt")
     return parts.join(learnt, "__tokens", "left").select(
         *kept.columns,
         "host",

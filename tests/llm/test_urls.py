@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from urllib.parse import quote
 
 from pyspark.sql import functions as F
@@ -49,5 +50,32 @@ def test_rules_are_exact_counts(spark):
     assert urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string").where(F.lit(False))).count() == 0
 
 
+def test_many_tokens_that_always_occur_together(spark):
+    shared = [a + b for a in "pqrstu" for b in "abcde"]
+    pages = [f"http://big.com/de/{'/'.join(shared)}/{i}" for i in range(40)] + [f"http://c.com/fr/{x}" for x in "abcdefgh" * 5]
+    pages += ["http://x.net/pa", "http://x.net/ue/other", "http://x.net/a"]
+    got = {r.url: r.verdict for r in urls.judge_urls(spark.createDataFrame([(p,) for p in pages], "url string"), RULES).collect()}
+    assert [got[p] for p in pages[-3:]] == ["block", "block", "allow"]
+
+
+def test_merging_tokens_changes_no_verdict(spark):
+    rng = random.Random(3)
+    together = {"a": ["a", "b", "c"], "d": ["d", "e"], "f": ["f"], "g": ["g"]}
+    picks = [sorted(k for k in together if rng.random() < 0.5) for _ in range(60)]
+    rows = [(sorted(t for k in ks for t in together[k]), "block" if "a" in ks and rng.random() < 0.9 else "allow") for ks in picks]
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    asked = [(sorted(rng.sample("abcdefgx", rng.randint(1, 5))),) for _ in range(40)]
+    sets = spark.createDataFrame(asked, "tokens array<string>").distinct()
+    as_it_is = {tuple(r.tokens): r.learnt for r in urls.match_rules(sets, urls.mine_rules(labelled)).collect()}
+
+    inseparable = urls.inseparable_tokens(labelled)
+    assert {(r.token, r.first) for r in inseparable.collect()} == {("b", "a"), ("c", "a"), ("e", "d")}
+    known = urls.merged_tokens(labelled.select("tokens").distinct(), inseparable)
+    mined = urls.mine_rules(labelled.join(known, "tokens").select(F.col("merged").alias("tokens"), "verdict"))
+    merged = urls.merged_tokens(sets, inseparable)
+    learnt = urls.match_rules(merged.select(F.col("merged").alias("tokens")).distinct(), mined).withColumnRenamed("tokens", "merged")
+    assert {tuple(r.tokens): r.learnt for r in merged.join(learnt, "merged").collect()} == as_it_is
+
+
 def test_no_pages(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
