@@ -155,4 +155,5 @@ def mix_sources(
     start = F.greatest(F.col("block") * BLOCK_WORDS - F.col("begin"), F.lit(0))
     end = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("begin"), F.col("size"))
     parts = parts.select("row", "doc_id", "position", "block", start.alias("start"), (end - start).alias("words"))
-    return Mixture(documents, slots.join(parts, ["position", "block"]).select("shard", "slot", "row", "doc_id", "start", "words"))
+    # Spark sizes both sides as they were before the explode, and would send one with all blocks to every task.
+    return Mixture(documents, slots.hint("merge").join(parts, ["position", "block"]).select("shard", "slot", "row", "doc_id", "start", "words"))
