@@ -16,16 +16,21 @@ from cohortlens.llm.words import SpanHash, Words, blocks, mix, separator_table,
 #: Digits, letters and everything beyond ASCII count in a line; A-Z as a-z.
 _TABLE = separator_table(bytes([*range(48, 58), *range(97, 123), *range(128, 256)]))
 SIMILARITY = 0.8
-#: Blocks of a line, and the words that must agree in one for two lines to meet there.
-BLOCKS, SAMPLED = 6, 2
-#: Further words of a block order the lines that meet in it.
-ORDERING = 5
-_SAMPLE_BITS, _ORDER_BITS = 22, 4
+#: Blocks of a line; two lines meet in one if both of its sampled words agree.
+BLOCKS = 6
 #: Differing bits of 64 beyond which two lines are not compared; 1 in 1,000 similar pairs of real lines has more.
 MOST_BITS = 20
 #: A line of fewer words is not similar to any other.
 LEAST_WORDS = 4
+#: Lines of a block that are compared in one piece; a larger block is divided, and each part compared with each.
+CROWD = 1 << 13
+#: The lower bits of a place hold the line's number of words, so that lines of about the same length lie together.
+_LENGTH_BITS = 20
+_LENGTH = (1 << _LENGTH_BITS) - 1
+#: A byte more makes a word twice as likely to be sampled, up to this length: long words are rare, and few lines share two.
+_LONG = 8
 _CHUNK_LINES = 1 << 18
+_SALTS = np.random.default_rng(3).integers(0, 1 << 63, BLOCKS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _lines(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -61,30 +66,31 @@ def _majority(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _sketches(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """SimHash of each line's distinct words, and its place in the order of each block, a column per block.
+    """SimHash of each line's distinct words, and its place in each block, a column per block.
 
-    A block hashes all words anew and takes those of least hash, so an edit leaves the
+    A block hashes all words anew and takes the two of least hash, so an edit leaves the
     samples of most blocks as they are, wherever in the line it is. The upper bits of a
-    place hold the first ``SAMPLED`` words, the others the next ``ORDERING``.
+    place stand for these two words.
     """
-    after = np.append(first[1:], len(words.code))
-    prints, out = np.zeros(len(first), np.uint64), np.zeros((len(first), BLOCKS), np.uint64)
+    n = np.diff(np.append(first, len(words.code)))
+    prints, places = np.zeros(len(first), np.uint64), np.zeros((len(first), BLOCKS), np.uint64)
     for at in range(0, len(first), _CHUNK_LINES):
-        a, b = first[at : at + _CHUNK_LINES], after[at : at + _CHUNK_LINES]
-        line = np.repeat(np.arange(len(a), dtype=np.uint64), b - a)
-        each = np.unique(line << np.uint64(44) | words.code[a[0] : b[-1]] >> np.uint64(20))
-        line, word = each >> np.uint64(44), each & np.uint64((1 << 44) - 1)
-        begin = np.searchsorted(line, np.arange(len(a) + 1, dtype=np.uint64))
-        prints[at : at + len(a)] = _majority(mix(word), begin[:-1])
-        for block in range(BLOCKS):
-            hashes = mix(word + np.uint64((block + 1) << 44))
-            ordered = np.sort(line << np.uint64(46) | hashes >> np.uint64(18))
-            for k in range(SAMPLED + ORDERING):
-                bits = _SAMPLE_BITS if k < SAMPLED else _ORDER_BITS
-                own = np.minimum(begin[:-1] + k, len(ordered) - 1)
-                value = np.where(begin[:-1] + k < begin[1:], ordered[own] & np.uint64((1 << bits) - 1), np.uint64(0))
-                out[at : at + len(a), block] = out[at : at + len(a), block] << np.uint64(bits) | value
-    return prints, out
+        a, own = first[at : at + _CHUNK_LINES], n[at : at + _CHUNK_LINES]
+        line = np.repeat(np.arange(len(a), dtype=np.uint64), own)
+        each = np.sort(line << np.uint64(44) | words.code[a[0] : a[-1] + own[-1]] >> np.uint64(20))
+        each = each[np.append(True, each[1:] != each[:-1])]
+        begin = np.searchsorted(each >> np.uint64(44), np.arange(len(a), dtype=np.uint64))
+        prints[at : at + len(a)] = _majority(mix(each & np.uint64((1 << 44) - 1)), begin)
+
+    weight = np.minimum(words.end - words.start, _LONG).astype(np.uint64)
+    length = np.minimum(n, _LENGTH).astype(np.uint64)
+    for block, salt in enumerate(_SALTS):
+        hashes = words.code * salt >> weight
+        least = np.minimum.reduceat(hashes, first)
+        hashes[hashes == np.repeat(least, n)] = np.iinfo(np.uint64).max
+        sample = mix(least + mix(np.minimum.reduceat(hashes, first)))
+        places[:, block] = sample & ~np.uint64(_LENGTH) | length
+    return prints, places
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
@@ -104,15 +110,14 @@ def _line_table(docs: DataFrame) -> DataFrame:
                 _, row, n = np.unique(own, return_index=True, return_counts=True)
                 shown = np.zeros(len(codes), bool)
                 shown[np.unique(codes, return_index=True)[1]] = True
-                length = np.diff(np.append(first, len(words.code)))
-                shown &= length >= LEAST_WORDS
+                shown &= np.diff(np.append(first, len(words.code))) >= LEAST_WORDS
                 found = pd.DataFrame({"doc": keys[at + text[row]], "code": codes[row], "n": n})
                 prints, places = (x.view(np.int64) for x in _sketches(words, first))
-                sketch = {"words": np.where(shown, length, 0), "fingerprint": np.where(shown, prints, 0)}
+                sketch = {"fingerprint": np.where(shown, prints, 0)}
                 sketch |= {c: np.where(shown, places[:, i], 0) for i, c in enumerate(columns)}
                 yield found.assign(**{c: values[row] for c, values in sketch.items()})
 
-    schema = ", ".join(f"{c} bigint" for c in ("doc", "code", "n", "words", "fingerprint", *columns))
+    schema = ", ".join(f"{c} bigint" for c in ("doc", "code", "n", "fingerprint", *columns))
     return docs.select("doc", F.col("text").cast("binary").alias("text")).mapInPandas(parse, schema)
 
 
@@ -147,51 +152,70 @@ def similar(a: bytes, b: bytes, least: float = SIMILARITY) -> bool:
     """Whether two lines share enough words in order: 1 less their edit distance over the longer one's words."""
     x, y = a.split(), b.split()
     longer = max(len(x), len(y))
-    return min(len(x), len(y)) >= least * longer and edit_distance(x, y) <= (1 - least) * longer + 1e-9
-
-
-def _compared_neighbours(placed: DataFrame) -> DataFrame:
-    """Neighbours of a sorted table that share a block, have near fingerprints and about as many words, as ``a`` and ``b``.
-
-    The first and last row of each partition come along without ``b``, so that
-    neighbours in different partitions can be compared as well.
+    most = (1 - least) * longer + 1e-9
+    if min(len(x), len(y)) < least * longer:
+        return False
+    # An edit removes and adds one word at most, so lines with more words of their own need no full comparison.
+    return len(set(x).difference(y)) <= most and len(set(y).difference(x)) <= most and edit_distance(x, y) <= most
+
+
+def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of a table sorted by ``place``, in pieces that never divide a block."""
+    held: list[pd.DataFrame] = []
+    for rows in batches:
+        if not len(rows):
+            continue
+        held.append(rows)
+        last = rows["place"].iloc[-1] >> _LENGTH_BITS
+        if held[0]["place"].iloc[0] >> _LENGTH_BITS != last:
+            rows = pd.concat(held, ignore_index=True)
+            whole = int(np.searchsorted(rows["place"].to_numpy() >> _LENGTH_BITS, last))
+            yield rows.iloc[:whole]
+            held = [rows.iloc[whole:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _near_pairs(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that share a block, have near fingerprints and about as many words.
+
+    Rows are sorted by place, so each is held against the one before it, the second one
+    before it and so on, until the block ends or lines get too short.
     """
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for rows in batches:
-            if not len(rows):
-                continue
-            if last is None:
-                yield rows.iloc[:1].rename(columns={"code": "a"}).assign(b=pd.NA)
-            rows = rows if last is None else pd.concat([last, rows])
-            last = rows.iloc[-1:]
-            place, code, print_ = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("place", "code", "fingerprint"))
-            met = (place[1:] ^ place[:-1]) >> np.uint64(_ORDER_BITS * ORDERING) == 0
-            met &= (code[1:] != code[:-1]) & (np.bitwise_count(print_[1:] ^ print_[:-1]) <= MOST_BITS)
-            n = rows["words"].to_numpy()
-            met &= np.minimum(n[1:], n[:-1]) >= SIMILARITY * np.maximum(n[1:], n[:-1])
-            codes = rows["code"].to_numpy()
-            yield pd.DataFrame({"place": 0, "a": codes[1:][met], "fingerprint": 0, "words": 0, "b": codes[:-1][met]})
-        if last is not None:
-            yield last.rename(columns={"code": "a"}).assign(b=pd.NA)
-
-    return placed.sortWithinPartitions("place", "code").mapInPandas(compare, "place bigint, a bigint, fingerprint bigint, words bigint, b bigint")
+    place, prints = rows["place"].to_numpy(), rows["fingerprint"].to_numpy()
+    block, length = place >> _LENGTH_BITS, place & _LENGTH
+    at, back = np.arange(len(rows)), 0
+    while len(at):
+        back += 1
+        at = at[np.searchsorted(at, back) :]
+        at = at[(block[at] == block[at - back]) & (length[at - back] >= SIMILARITY * length[at])]
+        near = at[np.bitwise_count((prints[at] ^ prints[at - back]).view(np.uint64)) <= MOST_BITS]
+        yield near, near - back
+
+
+def _met(placed: DataFrame) -> DataFrame:
+    """The rows of lines that have another one to be compared with in the same block; all rows of a crowded block."""
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_blocks(batches):
+            place, code = rows["place"].to_numpy(), rows["code"].to_numpy()
+            rows = rows[np.append(True, (place[1:] != place[:-1]) | (code[1:] != code[:-1]))]
+            _, block, n = np.unique(rows["place"].to_numpy() >> _LENGTH_BITS, return_inverse=True, return_counts=True)
+            crowded = n[block] > CROWD
+            quiet = rows[~crowded]
+            met = np.zeros(len(quiet), bool)
+            for a, b in _near_pairs(quiet):
+                met[a] = met[b] = True
+            yield pd.concat([rows[crowded], quiet[met]])
+
+    dealt = placed.repartition(F.shiftright("place", _LENGTH_BITS)).sortWithinPartitions("place", "code")
+    return dealt.mapInPandas(meet, placed.schema)
 
 
 def _candidates(table: DataFrame) -> DataFrame:
-    """Pairs of lines to compare: each line with the one before it in each block, if both share the block.
-
-    So there are at most ``BLOCKS`` pairs for each line, however many lines share a
-    block, and lines that share more words lie closer together. The table is dealt out
-    by range, which also divides a block that very many lines share.
-    """
+    """Lines to compare, with a row for each block in which they meet others: at most ``BLOCKS`` rows a line."""
     places = F.explode(F.array(*(f"place_{i}" for i in range(BLOCKS)))).alias("place")
-    placed = table.where("words > 0").select(places, "code", "fingerprint", "words")
-    found = written(_compared_neighbours(placed.repartitionByRange("place", "code")))
-    edges = found.where("b is null").select("place", F.col("a").alias("code"), "fingerprint", "words")
-    pairs = found.unionByName(_compared_neighbours(edges.coalesce(1))).where("b is not null")
-    return written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return written(_met(table.where("place_0 <> 0").select(places, "code", "fingerprint")))
 
 
 def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -215,24 +239,44 @@ def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return written(texts.mapInPandas(read, "code bigint, line binary").dropDuplicates(["code"]))
 
 
-def _verified(links: DataFrame, texts: DataFrame) -> DataFrame:
-    """The links whose lines are similar."""
+def _linked(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar lines that meet in a block.
 
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similar(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
+    Lines that are connected already are not compared again, so a block has fewer links
+    than lines. Two lines that meet in several blocks are compared in one of them.
+    A crowded block is dealt out in parts, and each two parts are compared by themselves.
+    """
+    block = F.shiftright("place", _LENGTH_BITS)
+    crowded = met.groupBy(block.alias("block")).agg(F.ceil(F.count("*") / CROWD).alias("parts")).where("parts > 1")
+    lines = met.groupBy("code").agg(F.first("fingerprint").alias("fingerprint"), F.collect_set(block).alias("blocks"), F.first(F.col("place").bitwiseAND(_LENGTH)).alias("length"))
+    rows = lines.join(texts, "code").withColumn("block", F.explode("blocks")).join(F.broadcast(crowded), "block", "left")
+    part, other = F.expr("pmod(code, coalesce(parts, 1))"), F.col("other")
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, coalesce(parts, 1) - 1)")))
+    dealt = F.xxhash64("block", F.least(part, other), F.greatest(part, other))
+    place = F.shiftleft(dealt, _LENGTH_BITS).bitwiseOR(F.col("length")).alias("place")
 
-    pairs = links.join(texts.select(F.col("code").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("code").alias("b"), F.col("line").alias("line_b")), "b"
-    )
-    return pairs.where(alike("line_a", "line_b")).select("a", "b")
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_blocks(batches):
+            block, code, line = (rows[c].tolist() for c in ("block", "code", "line"))
+            blocks = [frozenset(b.tolist()) for b in rows["blocks"]]
+            group, links = np.arange(len(rows)), []
+            for a, b in _near_pairs(rows):
+                apart = group[a] != group[b]
+                for i, j in zip(a[apart].tolist(), b[apart].tolist(), strict=True):
+                    if group[i] != group[j] and min(blocks[i] & blocks[j], default=None) == block[i] and similar(line[i], line[j]):
+                        group[group == group[j]] = group[i]
+                        links.append((code[i], code[j]))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    rows = rows.select(place, "fingerprint", "code", "block", "blocks", "line")
+    dealt = rows.repartition(F.shiftright("place", _LENGTH_BITS)).sortWithinPartitions("place", "code")
+    return dealt.mapInPandas(compare, "a bigint, b bigint")
 
 
 def _similar_lines(docs: DataFrame, table: DataFrame, lines: DataFrame) -> DataFrame:
     """Links between similar lines that connect nearly all of them, directly or through others."""
-    pairs = _candidates(table)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
-    return _verified(pairs, _texts(docs, lines, wanted))
+    met = _candidates(table)
+    return _linked(met, _texts(docs, lines, met.select("code").distinct()))
 
 
 def _without(text: Column, codes: Column, groups: Column) -> Column:
@@ -270,11 +314,10 @@ def drop_repeated_lines(
 
     Lines are compared by their words, whatever their case and punctuation. Two lines are
     similar if 80 % of their words agree in order. To find such lines, six blocks of each
-    one hold a sample of its words; lines are sorted by block, and neighbours that share
-    one and have near SimHash fingerprints are compared. A group is what these links
-    connect. Of lines that are only just similar, about three pairs in a hundred are
-    missed. In a block that very many lines share, two similar ones can also miss each
-    other, if others lie between them in every block.
+    one hold a sample of its words; all lines that share a block, however many, are
+    compared if their SimHash fingerprints are near. A group is what these links connect.
+    Of lines that are only just similar, about three pairs in a hundred share no block
+    and are missed.
 
     The group's first line in the document with the smallest id stays. Lines without a
     word always stay, and so do documents, even where no line is left. Rows with the same

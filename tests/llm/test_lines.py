@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from cohortlens.llm import lines
 from cohortlens.llm.lines import drop_repeated_lines, edit_distance, similar
 
@@ -149,16 +151,32 @@ def test_pairs_grow_with_the_lines(spark):
 
 
 def test_neighbours_in_different_partitions_are_compared(spark):
-    rows = [(k // 2 << 20, k, 0, 9) for k in range(40)]
+    rows = [((k // 2 << 20) + 9, k, 0) for k in range(40)]
     found = []
     for parts in (1, 7):
-        placed = spark.createDataFrame(rows, "place long, code long, fingerprint long, words long").coalesce(1).repartitionByRange(parts, "code")
-        first = lines._compared_neighbours(placed).cache()
-        edges = first.where("b is null").selectExpr("place", "a as code", "fingerprint", "words")
-        found.append(sorted((r.b, r.a) for r in first.unionByName(lines._compared_neighbours(edges.coalesce(1))).where("b is not null").distinct().collect()))
+        placed = spark.createDataFrame(rows, "place long, code long, fingerprint long").coalesce(1).repartitionByRange(parts, "code")
+        met = lines._met(placed).groupBy("place").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        found.append(sorted(tuple(r.codes) for r in met.collect()))
     assert found[0] == found[1] == [(k, k + 1) for k in range(0, 40, 2)]
 
 
+def test_similar_lines_meet_in_crowded_blocks(spark, monkeypatch):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    base, texts = [word() for _ in range(40)], []
+    for _ in range(400):  # copies of one line of which most are similar to one or two others at most
+        changed = rng.sample(range(40), 6)
+        texts.append(" ".join(word() if k in changed else w for k, w in enumerate(base)))
+    root = groups_by_all_pairs(texts)
+    spare = {i for i in range(400) if root[i] != i}
+    found = []
+    for crowd in (lines.CROWD, 100):
+        monkeypatch.setattr(lines, "CROWD", crowd)
+        found.append({doc for doc, _, n in cleaned(spark, list(enumerate(texts))) if n})
+    assert len(spare) > 100 and found[0] <= spare and len(found[0]) >= 0.9 * len(spare)
+    assert found[0] <= found[1] <= spare  # a divided block loses no link
+
+
 def test_lines_with_near_fingerprints_but_other_words_stay(spark):
     assert sorted(cleaned(spark, [(1, "one"), (2, "two"), (3, "one two"), (4, "two one")])) == [
         (1, "one", 0), (2, "two", 0), (3, "one two", 0), (4, "two one", 0),
