@@ -160,15 +160,19 @@ def test_neighbours_in_different_partitions_are_compared(spark):
     assert found[0] == found[1] == [(k, k + 1) for k in range(0, 40, 2)]
 
 
-def test_similar_lines_meet_in_crowded_blocks(spark, monkeypatch):
+def loose_copies() -> tuple[list[str], set[int]]:
+    """Made-up copies of one line, most of them similar to one or two others at most, and those that a similar one precedes."""
     rng = random.Random(13)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))
     base, texts = [word() for _ in range(40)], []
-    for _ in range(400):  # copies of one line of which most are similar to one or two others at most
+    for _ in range(400):
         changed = rng.sample(range(40), 6)
         texts.append(" ".join(word() if k in changed else w for k, w in enumerate(base)))
-    root = groups_by_all_pairs(texts)
-    spare = {i for i in range(400) if root[i] != i}
+    return texts, {i for i, root in enumerate(groups_by_all_pairs(texts)) if root != i}
+
+
+def test_similar_lines_meet_in_crowded_blocks(spark, monkeypatch):
+    texts, spare = loose_copies()
     found = []
     for crowd in (lines.CROWD, 100):
         monkeypatch.setattr(lines, "CROWD", crowd)

@@ -8,6 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from tests.llm.test_lines import loose_copies
 
 pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 
@@ -19,6 +20,14 @@ def tables(spark, folder, docs, labels, benchmark) -> str:
     return str(folder)
 
 
+def test_line_stage_empties_loose_copies(spark):
+    texts, spare = loose_copies()
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars int")
+    rows = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    emptied = {r.doc_id for r in rows if r.n_chars == 0}
+    assert len(rows) == 400 and emptied <= spare and len(emptied) >= 0.9 * len(spare)
+
+
 def test_every_decision_takes_effect(spark, tmp_path):
     rng = random.Random(3)
     sentence = lambda n: " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 8))) for _ in range(n))
