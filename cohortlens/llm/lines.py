@@ -18,8 +18,8 @@ _TABLE = separator_table(bytes([*range(48, 58), *range(97, 123), *range(128, 256
 SIMILARITY = 0.8
 #: Blocks of a line; two lines meet in one if both of its sampled words agree.
 BLOCKS = 6
-#: Differing bits of 64 beyond which two lines are not compared; 1 in 1,000 similar pairs of real lines has more.
-MOST_BITS = 20
+#: Lines whose SimHashes differ in at most this many of 64 bits are compared first; they are the likeliest to be similar.
+NEAR_BITS = 20
 #: A line of fewer words is not similar to any other.
 LEAST_WORDS = 4
 #: Lines of a block that are compared in one piece; a larger block is divided, and each part compared with each.
@@ -30,6 +30,7 @@ _LENGTH = (1 << _LENGTH_BITS) - 1
 #: A byte more makes a word twice as likely to be sampled, up to this length: long words are rare, and few lines share two.
 _LONG = 8
 _CHUNK_LINES = 1 << 18
+_PARITIES = ["fingerprint_0", "fingerprint_1"]
 _SALTS = np.random.default_rng(3).integers(0, 1 << 63, BLOCKS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,21 +67,28 @@ def _majority(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _sketches(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """SimHash of each line's distinct words, and its place in each block, a column per block.
+    """Parity fingerprint of each line's distinct words, in two columns, and its place in each block, a column per block.
+
+    Each distinct word flips one of the fingerprint's 128 bits. An edit removes a word and
+    adds one at most, so it changes two bits at most, and fingerprints that differ in more
+    prove that lines are not similar.
 
     A block hashes all words anew and takes the two of least hash, so an edit leaves the
     samples of most blocks as they are, wherever in the line it is. The upper bits of a
     place stand for these two words.
     """
     n = np.diff(np.append(first, len(words.code)))
-    prints, places = np.zeros(len(first), np.uint64), np.zeros((len(first), BLOCKS), np.uint64)
+    prints, places = np.zeros((len(first), len(_PARITIES)), np.uint64), np.zeros((len(first), BLOCKS), np.uint64)
     for at in range(0, len(first), _CHUNK_LINES):
         a, own = first[at : at + _CHUNK_LINES], n[at : at + _CHUNK_LINES]
         line = np.repeat(np.arange(len(a), dtype=np.uint64), own)
         each = np.sort(line << np.uint64(44) | words.code[a[0] : a[-1] + own[-1]] >> np.uint64(20))
         each = each[np.append(True, each[1:] != each[:-1])]
         begin = np.searchsorted(each >> np.uint64(44), np.arange(len(a), dtype=np.uint64))
-        prints[at : at + len(a)] = _majority(mix(each & np.uint64((1 << 44) - 1)), begin)
+        hashes = mix(each & np.uint64((1 << 44) - 1))
+        bit, column = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(63)
+        for i in range(len(_PARITIES)):
+            prints[at : at + len(a), i] = np.bitwise_xor.reduceat(bit * (column == i), begin)
 
     weight = np.minimum(words.end - words.start, _LONG).astype(np.uint64)
     length = np.minimum(n, _LENGTH).astype(np.uint64)
@@ -96,7 +104,7 @@ def _sketches(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _line_table(docs: DataFrame) -> DataFrame:
     """Distinct lines of each document with how often each is there.
 
-    The first of equal lines in a run of texts also has its SimHash and its places; lines
+    The first of equal lines in a run of texts also has its fingerprint and its places; lines
     too short for an edit have zeros there.
     """
     columns = [f"place_{i}" for i in range(BLOCKS)]
@@ -113,11 +121,11 @@ def _line_table(docs: DataFrame) -> DataFrame:
                 shown &= np.diff(np.append(first, len(words.code))) >= LEAST_WORDS
                 found = pd.DataFrame({"doc": keys[at + text[row]], "code": codes[row], "n": n})
                 prints, places = (x.view(np.int64) for x in _sketches(words, first))
-                sketch = {"fingerprint": np.where(shown, prints, 0)}
+                sketch = {c: np.where(shown, prints[:, i], 0) for i, c in enumerate(_PARITIES)}
                 sketch |= {c: np.where(shown, places[:, i], 0) for i, c in enumerate(columns)}
                 yield found.assign(**{c: values[row] for c, values in sketch.items()})
 
-    schema = ", ".join(f"{c} bigint" for c in ("doc", "code", "n", "fingerprint", *columns))
+    schema = ", ".join(f"{c} bigint" for c in ("doc", "code", "n", *_PARITIES, *columns))
     return docs.select("doc", F.col("text").cast("binary").alias("text")).mapInPandas(parse, schema)
 
 
@@ -176,21 +184,28 @@ def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
-def _near_pairs(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows that share a block, have near fingerprints and about as many words.
+def _differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
+def _possible_pairs(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that share a block, but for those whose lengths or fingerprints prove that they are not similar.
 
     Rows are sorted by place, so each is held against the one before it, the second one
     before it and so on, until the block ends or lines get too short.
     """
-    place, prints = rows["place"].to_numpy(), rows["fingerprint"].to_numpy()
+    place = rows["place"].to_numpy()
+    prints = [rows[c].to_numpy() for c in rows.columns if c.startswith("fingerprint")]
     block, length = place >> _LENGTH_BITS, place & _LENGTH
+    most = 2 * np.floor((1 - SIMILARITY) * length + 1e-9)
     at, back = np.arange(len(rows)), 0
     while len(at):
         back += 1
         at = at[np.searchsorted(at, back) :]
         at = at[(block[at] == block[at - back]) & (length[at - back] >= SIMILARITY * length[at])]
-        near = at[np.bitwise_count((prints[at] ^ prints[at - back]).view(np.uint64)) <= MOST_BITS]
-        yield near, near - back
+        changed = sum(_differing_bits(p[at], p[at - back]) for p in prints)
+        possible = at[changed <= most[at]]
+        yield possible, possible - back
 
 
 def _met(placed: DataFrame) -> DataFrame:
@@ -204,7 +219,7 @@ def _met(placed: DataFrame) -> DataFrame:
             crowded = n[block] > CROWD
             quiet = rows[~crowded]
             met = np.zeros(len(quiet), bool)
-            for a, b in _near_pairs(quiet):
+            for a, b in _possible_pairs(quiet):
                 met[a] = met[b] = True
             yield pd.concat([rows[crowded], quiet[met]])
 
@@ -215,7 +230,7 @@ def _met(placed: DataFrame) -> DataFrame:
 def _candidates(table: DataFrame) -> DataFrame:
     """Lines to compare, with a row for each block in which they meet others: at most ``BLOCKS`` rows a line."""
     places = F.explode(F.array(*(f"place_{i}" for i in range(BLOCKS)))).alias("place")
-    return written(_met(table.where("place_0 <> 0").select(places, "code", "fingerprint")))
+    return written(_met(table.where("place_0 <> 0").select(places, "code", *_PARITIES)))
 
 
 def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -243,12 +258,13 @@ def _linked(met: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar lines that meet in a block.
 
     Lines that are connected already are not compared again, so a block has fewer links
-    than lines. Two lines that meet in several blocks are compared in one of them.
+    than lines; those with near SimHashes come first, so that few of the others are left
+    to compare. Two lines that meet in several blocks are compared in one of them.
     A crowded block is dealt out in parts, and each two parts are compared by themselves.
     """
     block = F.shiftright("place", _LENGTH_BITS)
     crowded = met.groupBy(block.alias("block")).agg(F.ceil(F.count("*") / CROWD).alias("parts")).where("parts > 1")
-    lines = met.groupBy("code").agg(F.first("fingerprint").alias("fingerprint"), F.collect_set(block).alias("blocks"), F.first(F.col("place").bitwiseAND(_LENGTH)).alias("length"))
+    lines = met.groupBy("code").agg(*(F.first(c).alias(c) for c in _PARITIES), F.collect_set(block).alias("blocks"), F.first(F.col("place").bitwiseAND(_LENGTH)).alias("length"))
     rows = lines.join(texts, "code").withColumn("block", F.explode("blocks")).join(F.broadcast(crowded), "block", "left")
     part, other = F.expr("pmod(code, coalesce(parts, 1))"), F.col("other")
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, coalesce(parts, 1) - 1)")))
@@ -259,16 +275,18 @@ def _linked(met: DataFrame, texts: DataFrame) -> DataFrame:
         for rows in _whole_blocks(batches):
             block, code, line = (rows[c].tolist() for c in ("block", "code", "line"))
             blocks = [frozenset(b.tolist()) for b in rows["blocks"]]
+            words = split_words(line, _TABLE)
+            prints = _majority(mix(words.code), words.first[:-1])
             group, links = np.arange(len(rows)), []
-            for a, b in _near_pairs(rows):
-                apart = group[a] != group[b]
+            for near, (a, b) in ((near, pair) for near in (True, False) for pair in _possible_pairs(rows)):
+                apart = (group[a] != group[b]) & ((_differing_bits(prints[a], prints[b]) <= NEAR_BITS) == near)
                 for i, j in zip(a[apart].tolist(), b[apart].tolist(), strict=True):
                     if group[i] != group[j] and min(blocks[i] & blocks[j], default=None) == block[i] and similar(line[i], line[j]):
                         group[group == group[j]] = group[i]
                         links.append((code[i], code[j]))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    rows = rows.select(place, "fingerprint", "code", "block", "blocks", "line")
+    rows = rows.select(place, *_PARITIES, "code", "block", "blocks", "line")
     dealt = rows.repartition(F.shiftright("place", _LENGTH_BITS)).sortWithinPartitions("place", "code")
     return dealt.mapInPandas(compare, "a bigint, b bigint")
 
@@ -315,7 +333,8 @@ def drop_repeated_lines(
     Lines are compared by their words, whatever their case and punctuation. Two lines are
     similar if 80 % of their words agree in order. To find such lines, six blocks of each
     one hold a sample of its words; all lines that share a block, however many, are
-    compared if their SimHash fingerprints are near. A group is what these links connect.
+    compared, unless their numbers of words or their fingerprints prove that they are not
+    similar. A group is what these links connect.
     Of lines that are only just similar, about three pairs in a hundred share no block
     and are missed.
 

@@ -181,6 +181,20 @@ def test_similar_lines_meet_in_crowded_blocks(spark, monkeypatch):
     assert found[0] <= found[1] <= spare  # a divided block loses no link
 
 
+def test_all_similar_lines_of_a_block_are_linked(spark):
+    texts, _ = loose_copies()
+    words, _, _, first, codes = lines._lines([t.encode() for t in texts])
+    blocks = [set(row) for row in (lines._sketches(words, first)[1] >> lines._LENGTH_BITS).tolist()]
+    root = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if root[i] != root[j] and blocks[i] & blocks[j] and similar(a.encode(), texts[j].encode()):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    spare = {i for i, r in enumerate(root) if r != i}
+    assert len(spare) > 100 and {doc for doc, _, n in cleaned(spark, list(enumerate(texts))) if n} == spare
+
+
 def test_lines_with_near_fingerprints_but_other_words_stay(spark):
     assert sorted(cleaned(spark, [(1, "one"), (2, "two"), (3, "one two"), (4, "two one")])) == [
         (1, "one", 0), (2, "two", 0), (3, "one two", 0), (4, "two one", 0),
