@@ -234,7 +234,7 @@ def _candidates(table: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of each wanted line, read once from its first document."""
+    """The words of each wanted line and their SimHash, read once from its first document."""
     owners = wanted.join(lines, "code").groupBy(F.col("owner").alias("doc")).agg(F.collect_set("code").alias("codes"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -243,15 +243,16 @@ def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
                 words, text, _, first, codes = _lines(run)
                 end = np.append(first[1:], len(words.code))
                 chosen = [set(c.tolist()) for c in batch["codes"].iloc[at : at + len(run)]]
+                prints = _majority(mix(words.code), first).view(np.int64).tolist()
                 found = {
-                    int(code): words.data[words.start[a] : words.end[b - 1]]
-                    for t, code, a, b in zip(text, codes.tolist(), first, end, strict=True)
+                    code: (code, words.data[words.start[a] : words.end[b - 1]], simhash)
+                    for t, code, a, b, simhash in zip(text, codes.tolist(), first, end, prints, strict=True)
                     if code in chosen[t]
                 }
-                yield pd.DataFrame({"code": list(found.keys()), "line": list(found.values())})
+                yield pd.DataFrame(list(found.values()), columns=["code", "line", "simhash"])
 
     texts = docs.select("doc", F.col("text").cast("binary").alias("text")).join(owners, "doc")
-    return written(texts.mapInPandas(read, "code bigint, line binary").dropDuplicates(["code"]))
+    return written(texts.mapInPandas(read, "code bigint, line binary, simhash bigint").dropDuplicates(["code"]))
 
 
 def _linked(met: DataFrame, texts: DataFrame) -> DataFrame:
@@ -275,8 +276,7 @@ def _linked(met: DataFrame, texts: DataFrame) -> DataFrame:
         for rows in _whole_blocks(batches):
             block, code, line = (rows[c].tolist() for c in ("block", "code", "line"))
             blocks = [frozenset(b.tolist()) for b in rows["blocks"]]
-            words = split_words(line, _TABLE)
-            prints = _majority(mix(words.code), words.first[:-1])
+            prints = rows["simhash"].to_numpy()
             group, links = np.arange(len(rows)), []
             for near, (a, b) in ((near, pair) for near in (True, False) for pair in _possible_pairs(rows)):
                 apart = (group[a] != group[b]) & ((_differing_bits(prints[a], prints[b]) <= NEAR_BITS) == near)
@@ -286,7 +286,7 @@ def _linked(met: DataFrame, texts: DataFrame) -> DataFrame:
                         links.append((code[i], code[j]))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    rows = rows.select(place, *_PARITIES, "code", "block", "blocks", "line")
+    rows = rows.select(place, *_PARITIES, "code", "block", "blocks", "line", "simhash")
     dealt = rows.repartition(F.shiftright("place", _LENGTH_BITS)).sortWithinPartitions("place", "code")
     return dealt.mapInPandas(compare, "a bigint, b bigint")
 
